@@ -1,0 +1,90 @@
+"""Exact per-group median that never gathers a group into one task.
+
+A group-wise percentile aggregate keeps every distinct value of a group in one
+buffer, and a window ranks a whole group in one task; both break when one key holds
+a large share of the data. Here the values are sorted globally with range
+partitioning, which splits a heavy group over many partitions. Each partition
+reports, per group, how many values it holds; running sums of those small counts
+give every value its exact rank within its group, and only the one or two middle
+ranks are kept. The sorted, numbered values are checkpointed so every later step
+sees the same numbering.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from headway.storage import ensure_checkpoint_dir
+
+
+def group_medians(
+    df: DataFrame, group: str, values: list[str], partitions: int | None = None
+) -> DataFrame:
+    """Median of each value column per group, each column taken on its own.
+
+    NULL values are ignored; the median of an even count is the mean of the two
+    middle values; a group with no non-NULL value gives NULL. Repeated rows count
+    each time. Returns ``group`` plus one column per value column.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    stacked = df.select(
+        F.col(group).alias("_g"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_axis"), F.col(v).cast("double").alias("_v"))
+                    for i, v in enumerate(values)
+                ]
+            )
+        ).alias("_p"),
+    ).select("_g", "_p._axis", "_p._v")
+    present = stacked.where(F.col("_v").isNotNull())
+
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (
+        present.repartitionByRange(n_parts, "_g", "_axis", "_v")
+        .sortWithinPartitions("_g", "_axis", "_v")
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+
+    # Per partition and group: how many values, and where they start. At most one
+    # row per (partition, group), so these are small.
+    segments = numbered.groupBy("_g", "_axis", "_part").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_start")
+    )
+    by_group = Window.partitionBy("_g", "_axis").orderBy("_part")
+    segments = segments.select(
+        "*",
+        F.coalesce(
+            F.sum("_cnt").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+        F.sum("_cnt").over(Window.partitionBy("_g", "_axis")).alias("_n"),
+    )
+    # The middle ranks (0-based) and the exact position holding each of them.
+    middle = segments.select(
+        "*",
+        F.explode(
+            F.array_distinct(
+                F.array(
+                    F.floor((F.col("_n") - 1) / 2).cast("long"),
+                    F.floor(F.col("_n") / 2).cast("long"),
+                )
+            )
+        ).alias("_rank"),
+    ).where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_cnt")))
+    targets = middle.select(
+        "_part", (F.col("_start") + F.col("_rank") - F.col("_before")).alias("_pos")
+    )
+    picked = numbered.join(targets, ["_part", "_pos"], "left_semi")
+    medians = picked.groupBy("_g", "_axis").agg(F.avg("_v").alias("_median"))
+
+    groups = df.select(F.col(group).alias("_g")).distinct()
+    wide = medians.groupBy("_g").pivot("_axis", list(range(len(values)))).agg(F.first("_median"))
+    out = groups.join(wide, "_g", "left")
+    return out.select(
+        F.col("_g").alias(group), *[F.col(str(i)).alias(v) for i, v in enumerate(values)]
+    )
