@@ -44,14 +44,31 @@ CITY_COLUMNS = [name for name, _ in CITY_FIELDS]
 REGIONAL_COLUMNS = [name for name, _ in REGIONAL_FIELDS]
 
 
-def city_positions(pings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The fifteen columns the bunching steps use, copied unchanged; times stay text."""
-    return pings.select(*[F.col(path).alias(name) for name, path in CITY_FIELDS], *keep)
+def _pick(fields, columns):
+    return [(n, p) for n, p in fields if columns is None or n in columns]
 
 
-def regional_positions(pings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def city_fields(columns=None) -> list[str]:
+    """Ping paths behind the given city columns (all fifteen by default)."""
+    return [path for _, path in _pick(CITY_FIELDS, columns)]
+
+
+def regional_fields(columns=None) -> list[str]:
+    """Ping paths behind the given regional columns (all nine by default)."""
+    return [path for _, path in _pick(REGIONAL_FIELDS, columns)]
+
+
+def city_positions(pings: DataFrame, keep: tuple[str, ...] = (), columns=None) -> DataFrame:
+    """The fifteen columns the bunching steps use, copied unchanged; times stay text.
+
+    ``columns`` selects a subset, for pings decoded with only those fields.
+    """
+    return pings.select(*[F.col(p).alias(n) for n, p in _pick(CITY_FIELDS, columns)], *keep)
+
+
+def regional_positions(pings: DataFrame, keep: tuple[str, ...] = (), columns=None) -> DataFrame:
     """The nine columns used by the shared-stop and dwell checks."""
-    return pings.select(*[F.col(path).alias(name) for name, path in REGIONAL_FIELDS], *keep)
+    return pings.select(*[F.col(p).alias(n) for n, p in _pick(REGIONAL_FIELDS, columns)], *keep)
 
 
 def scheduled_dwells(regional: DataFrame) -> DataFrame:

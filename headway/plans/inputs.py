@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.bunching import followers, leaders
-from headway.operators.positions import city_positions, regional_positions
+from headway.operators.positions import city_fields, city_positions, regional_fields, regional_positions
 from headway.operators.stops import stop_names
 from headway.sources.catalog import read_stop_catalog
 from headway.sources.feeds import FeedPaths, decode_pings, flat_pings, read_feed
@@ -33,13 +33,29 @@ def feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City positions straight from the feed (decoded on the fly, fields pruned)."""
-    return city_positions(decode_pings(city_records(spark, data_dir)))
+# Position columns each bunching side reads; decoding is limited to these.
+LEADER_INPUT = ("bus_number", "bus_registr_num", "trip_id", "last_stop_id", "delay", "observed_at", "bus_state")
+FOLLOWER_INPUT = (
+    "bus_number",
+    "bus_registr_num",
+    "trip_id",
+    "next_stop_id",
+    "delay",
+    "bus_state",
+    "observed_at",
+    "schedule_next_stop_departure",
+)
 
 
-def regional(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regional_positions(decode_pings(regional_records(spark, data_dir)))
+def city(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """City positions straight from the feed, decoding only ``columns`` (default all)."""
+    pings = decode_pings(city_records(spark, data_dir), fields=city_fields(columns))
+    return city_positions(pings, columns=columns)
+
+
+def regional(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    pings = decode_pings(regional_records(spark, data_dir), fields=regional_fields(columns))
+    return regional_positions(pings, columns=columns)
 
 
 def city_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +69,9 @@ def regional_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaders_followers(
     spark: SparkSession, data_dir: str, leader_keep: tuple[str, ...] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    positions = city(spark, data_dir)
-    return leaders(positions, keep=leader_keep), followers(positions)
+    """Both bunching sides, each decoding only the fields it reads."""
+    lead = leaders(city(spark, data_dir, LEADER_INPUT + leader_keep), keep=leader_keep)
+    return lead, followers(city(spark, data_dir, FOLLOWER_INPUT))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,12 +50,17 @@ def preview_city_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_dwells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional pings whose scheduled last-stop arrival and departure differ."""
-    return P.scheduled_dwells(I.regional(spark, data_dir))
+    columns = ("regbus_number", "regbus_stop_id", "regbus_arrival_time", "regbus_departure_time", "regbus_delay")
+    return P.scheduled_dwells(I.regional(spark, data_dir, columns))
 
 
 # ---- the two feeds together -----------------------------------------------------
 
 
+def _stop_ids(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return I.city(spark, data_dir, ("last_stop_id",)), I.regional(spark, data_dir, ("regbus_stop_id",))
+
+
 def shared_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``buses``: every city ping x every regional ping at the same last stop."""
     return save_table(P.shared_stops(I.city(spark, data_dir), I.regional(spark, data_dir)), "buses")
@@ -63,12 +68,12 @@ def shared_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_stop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shared stop: both ping counts and the size of their join."""
-    return P.shared_stop_counts(I.city(spark, data_dir), I.regional(spark, data_dir))
+    return P.shared_stop_counts(*_stop_ids(spark, data_dir))
 
 
 def shared_stop_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the shared-stop join, without building it."""
-    return P.shared_stop_row_count(I.city(spark, data_dir), I.regional(spark, data_dir))
+    return P.shared_stop_row_count(*_stop_ids(spark, data_dir))
 
 
 # ---- bunching -------------------------------------------------------------------
@@ -226,9 +231,13 @@ def named_pairs_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.named_counts(B.pair_counts(lead, follow, ("stop_id",)), I.names(spark, data_dir))
 
 
+def _positions_of(spark: SparkSession, data_dir: str, named: DataFrame) -> DataFrame:
+    city = I.city(spark, data_dir, ("last_stop_id", "bus_geo"))
+    return save_table(H.hotspot_positions(city, named), "df_geo_table")
+
+
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    named = _named(spark, data_dir)
-    return save_table(H.hotspot_positions(I.city(spark, data_dir), named), "df_geo_table")
+    return _positions_of(spark, data_dir, _named(spark, data_dir))
 
 
 def hotspot_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,8 +263,7 @@ def hotspot_markers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named hotspot with its name, count and marker."""
     named = _named(spark, data_dir)
-    positions = save_table(H.hotspot_positions(I.city(spark, data_dir), named), "df_geo_table")
-    return H.dashboard(named, H.hotspot_markers(positions))
+    return H.dashboard(named, H.hotspot_markers(_positions_of(spark, data_dir, named)))
 
 
 # ---- feed checks ----------------------------------------------------------------

@@ -137,3 +137,21 @@ FLAT_PING_COLUMNS = [flat_name(path) for path, _ in PING_LEAVES]
 FLAT_PING_SCHEMA = T.StructType(
     [T.StructField(flat_name(path), dtype, True) for path, dtype in PING_LEAVES]
 )
+
+
+def prune_schema(schema: T.StructType, paths: list[tuple[str, ...]]) -> T.StructType:
+    """The part of ``schema`` that holds the given paths (a struct path keeps its subtree).
+
+    Parsing JSON with only the fields a query reads skips building the others;
+    the kept fields decode exactly as with the full schema.
+    """
+    fields = []
+    for field in schema.fields:
+        below = [p[1:] for p in paths if p and p[0] == field.name]
+        if not below:
+            continue
+        if any(len(p) == 0 for p in below) or not isinstance(field.dataType, T.StructType):
+            fields.append(field)
+        else:
+            fields.append(T.StructField(field.name, prune_schema(field.dataType, below), True))
+    return T.StructType(fields)

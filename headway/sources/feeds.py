@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.functions.json import decode_json
-from headway.schema import FEED_RECORD_SCHEMA, PING_LEAVES, PING_SCHEMA, flat_name
+from headway.schema import FEED_RECORD_SCHEMA, PING_LEAVES, PING_SCHEMA, flat_name, prune_schema
 
 RECORD_COLUMNS = [f.name for f in FEED_RECORD_SCHEMA.fields]
 
@@ -110,18 +110,21 @@ def read_kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame
     return spark.readStream.format("kafka").options(**options).load().select(*RECORD_COLUMNS)
 
 
-def decode_pings(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_pings(
+    records: DataFrame, keep: tuple[str, ...] = (), fields: list[str] | None = None
+) -> DataFrame:
     """Records to nested pings: ``geometry, properties, type`` plus ``keep`` columns.
 
     One row per record, retries included; an unreadable value gives NULL fields.
+    ``fields`` (dotted ping paths such as ``properties.trip.gtfs.trip_id``) limits
+    decoding to what the caller reads; only the top-level columns holding them are
+    returned. Decoding runs inside a generator, so filters on the decoded fields
+    stay above it and each record is parsed once.
     """
-    ping = decode_json("value", PING_SCHEMA).alias("_ping")
-    return records.select(ping, *keep).select(
-        F.col("_ping.geometry").alias("geometry"),
-        F.col("_ping.properties").alias("properties"),
-        F.col("_ping.type").alias("type"),
-        *keep,
+    schema = PING_SCHEMA if fields is None else prune_schema(
+        PING_SCHEMA, [tuple(f.split(".")) for f in fields]
     )
+    return records.select(F.inline(F.array(decode_json("value", schema))), *keep)
 
 
 def _leaf(path: tuple[str, ...]) -> Column:
