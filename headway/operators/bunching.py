@@ -26,6 +26,7 @@ from headway.operators.band_join import band_join
 
 AT_STOP = "at_stop"
 MAX_GAP_SECONDS = 180
+HOUR_MICROS = 3600 * MICROS_PER_SECOND
 
 LEADER_COLUMNS = [
     "bus_number",
@@ -203,17 +204,21 @@ def pair_counts(
 ) -> DataFrame:
     """Number of bunching pairs per group, without building the pairs.
 
-    Grouping keys may be ``stop_id``, ``bus_number`` and ``bus`` (the leader's
-    vehicle type). Identical (stop, line, instant) pings on each side are counted
+    Grouping keys may be ``stop_id``, ``bus_number``, ``bus`` (the leader's
+    vehicle type) and ``hour`` (the UTC hour of day of the leader's time). Identical (stop, line, instant) pings on each side are counted
     first, with a map-side partial aggregate, so retried copies and hot groups
     shrink before any shuffle; a matching leader group of m and follower group of
     n then adds m x n. The result equals counting ``bunching_pairs`` rows.
     """
-    leader_extra = [c for c in by if c == "bus"]
+    leader_extra = [F.col("bus")] if "bus" in by else []
+    if "hour" in by:
+        hour_of_day = F.pmod(F.call_function("div", epoch_micros("expected_departure1"), F.lit(HOUR_MICROS)), F.lit(24))
+        leader_extra.append(hour_of_day.cast("int").alias("hour"))
+    extra_names = [c for c in ("bus", "hour") if c in by]
     left = (
         _leader_side(lead, leader_extra)
         .where(F.col("_t1").isNotNull() & F.col("_stop1").isNotNull())
-        .groupBy("_stop1", "_line1", "_t1", *leader_extra)
+        .groupBy("_stop1", "_line1", "_t1", *extra_names)
         .agg(F.count(F.lit(1)).alias("_m"))
     )
     right = (
@@ -223,7 +228,12 @@ def pair_counts(
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     matched = _join(left, right, same_line, max_gap_seconds)
-    names = {"stop_id": F.col("_stop1"), "bus_number": F.col("_line1"), "bus": F.col("bus")}
+    names = {
+        "stop_id": F.col("_stop1"),
+        "bus_number": F.col("_line1"),
+        "bus": F.col("bus"),
+        "hour": F.col("hour"),
+    }
     weight = F.col("_m") * F.col("_n")
     aggs = [F.sum(weight).alias(count_name)]
     if with_diff_sum:
@@ -295,3 +305,10 @@ def bunching_report(
         lead, follow, ("stop_id", "bus", "bus_number"), max_gap_seconds, count_name="pairs"
     )
     return counts.select("stop_id", "bus", "bus_number", "pairs")
+
+
+def bunching_by_hour(
+    lead: DataFrame, follow: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS
+) -> DataFrame:
+    """Same-line pairs per stop and UTC hour of day (0-23) of the leader's time."""
+    return pair_counts(lead, follow, ("stop_id", "hour"), max_gap_seconds)

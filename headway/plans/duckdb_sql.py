@@ -202,6 +202,11 @@ SELECT stop_id, bus, bus_number1 AS bus_number, count(*) AS pairs
 FROM ({_PAIRS}) p GROUP BY stop_id, bus, bus_number1
 """
 
+BUNCHING_BY_HOUR_SQL = f"""
+SELECT stop_id, CAST((t1 // 3600000000) % 24 AS INTEGER) AS hour, count(*) AS collision_count
+FROM ({_PAIRS}) p GROUP BY 1, 2
+"""
+
 BUNCHING_INCIDENTS_SQL = f"""
 SELECT DISTINCT stop_id, bus_number1 AS bus_number, trip_id1, trip_id2
 FROM ({_PAIRS}) p WHERE NOT coalesce(bus_registr_num1 = bus_registr_num2, false)

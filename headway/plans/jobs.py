@@ -144,6 +144,12 @@ def bunching_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.bunching_report(lead, follow)
 
 
+def bunching_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-line pairs per stop and UTC hour of day: when bunching happens."""
+    lead, follow = I.leaders_followers(spark, data_dir)
+    return B.bunching_by_hour(lead, follow)
+
+
 def bunching_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct meetings of two trips at a stop, independent of the ping rate."""
     lead, follow = I.leaders_followers(spark, data_dir)

@@ -27,6 +27,7 @@ CASES = [
     ("top_hotspots", SQL.TOP_HOTSPOTS_SQL, True),
     ("bunching_report", SQL.BUNCHING_REPORT_SQL, False),
     ("bunching_incidents", SQL.BUNCHING_INCIDENTS_SQL, False),
+    ("bunching_by_hour", SQL.BUNCHING_BY_HOUR_SQL, False),
     ("pair_count", SQL.PAIR_COUNT_SQL, False),
     ("top_hotspots_any_line", SQL.TOP_HOTSPOTS_ANY_LINE_SQL, True),
     ("top_incident_hotspots", SQL.TOP_INCIDENT_HOTSPOTS_SQL, True),
