@@ -310,9 +310,24 @@ SELECT stop_id, x, y FROM ({HOTSPOT_POSITIONS_SQL}) p
 ORDER BY stop_id NULLS FIRST, x NULLS FIRST, y NULLS FIRST LIMIT 300
 """
 
+def _middle(values: str) -> str:
+    # Mean of the two middle values (the middle one for an odd count).
+    return f"({values}[(len({values}) + 1) // 2] + {values}[len({values}) // 2 + 1]) / 2"
+
+
+def _round6(expr: str) -> str:
+    # Halves away from zero on the shortest decimal text of the double.
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 15)), 6) AS DOUBLE)"
+
+
 HOTSPOT_MARKERS_SQL = f"""
-SELECT stop_id, round(median(x), 6) AS x, round(median(y), 6) AS y
-FROM ({HOTSPOT_POSITIONS_SQL}) p GROUP BY stop_id
+SELECT stop_id,
+       CASE WHEN len(xs) > 0 THEN {_round6(_middle('xs'))} END AS x,
+       CASE WHEN len(ys) > 0 THEN {_round6(_middle('ys'))} END AS y
+FROM (SELECT stop_id,
+             list_sort(list(x) FILTER (WHERE x IS NOT NULL)) AS xs,
+             list_sort(list(y) FILTER (WHERE y IS NOT NULL)) AS ys
+      FROM ({HOTSPOT_POSITIONS_SQL}) p GROUP BY stop_id) g
 """
 
 HOTSPOT_DASHBOARD_SQL = f"""

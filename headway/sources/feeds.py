@@ -41,9 +41,19 @@ class FeedPaths:
         )
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a replayed feed with the fixed record schema (no inference)."""
-    return spark.read.schema(FEED_RECORD_SCHEMA).parquet(path)
+def read_feed(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """Batch read of a replayed feed with the fixed record schema (no inference).
+
+    Decoding JSON is the costly step. When the files give fewer input splits than
+    the cluster has cores (a few large row groups), the records are dealt out
+    round-robin so every core decodes; a feed with many splits is left as it is.
+    """
+    records = spark.read.schema(FEED_RECORD_SCHEMA).parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if records.rdd.getNumPartitions() < cores:
+            records = records.repartition(cores)
+    return records
 
 
 def _exact_glob(path: str) -> str:

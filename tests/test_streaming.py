@@ -123,3 +123,12 @@ def test_empty_feed_gives_empty_outputs(spark):
     assert jobs.shared_stop_row_count(spark, empty_dir).collect()[0].joined_rows == 0
     counts = sorted(tuple(r) for r in jobs.feed_row_counts(spark, empty_dir).collect())
     assert counts == [("city_feed", 0), ("regional_feed", 0)]
+
+
+def test_live_counts_follow_the_latest_run(spark, sf001, sf0001):
+    from headway.streaming import jobs as live_jobs
+
+    bigger = dict(tuple(r) for r in live_jobs.live_feed_counts(spark, sf001).collect())
+    smaller = dict(tuple(r) for r in live_jobs.live_feed_counts(spark, sf0001).collect())
+    want = dict(tuple(r) for r in jobs.feed_row_counts(spark, sf0001).collect())
+    assert smaller == want and bigger != smaller
