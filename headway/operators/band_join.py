@@ -46,7 +46,12 @@ def band_join(
     left_keyed = left.where(lt.isNotNull()).withColumn(
         _BUCKET, F.explode(F.array(own, neighbour))
     )
-    right_keyed = right.where(rt.isNotNull()).withColumn(_BUCKET, F.floor(rt / width))
+    # Generated like the left bucket, so the filters Spark infers from the join key
+    # stay above the generator on both sides; two sides read from one shared input
+    # then keep identical plans below it and Spark computes that input once.
+    right_keyed = right.where(rt.isNotNull()).withColumn(
+        _BUCKET, F.explode(F.array(F.floor(rt / width)))
+    )
 
     for lcol, rcol in on:
         left_keyed = left_keyed.where(F.col(lcol).isNotNull())

@@ -193,6 +193,35 @@ def bunching_pairs(
     )
 
 
+def _hour_of_day(micros: F.Column) -> F.Column:
+    return F.pmod(F.call_function("div", micros, F.lit(HOUR_MICROS)), F.lit(24)).cast("int")
+
+
+def _count_matches(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    same_line: bool,
+    max_gap_seconds: int,
+    count_name: str,
+    with_diff_sum: bool,
+) -> DataFrame:
+    """Band-join counted sides (``_m`` leaders, ``_n`` followers) and sum m x n per group."""
+    matched = _join(left, right, same_line, max_gap_seconds)
+    names = {
+        "stop_id": F.col("_stop1"),
+        "bus_number": F.col("_line1"),
+        "bus": F.col("bus"),
+        "hour": _hour_of_day(F.col("_t1")),
+    }
+    weight = F.col("_m") * F.col("_n")
+    aggs = [F.sum(weight).alias(count_name)]
+    if with_diff_sum:
+        gap = truncated_seconds(F.col("_t2") - F.col("_t1"))
+        aggs.append(F.sum(weight * gap).alias("diff_seconds_sum"))
+    return matched.groupBy(*[names[c].alias(c) for c in by]).agg(*aggs)
+
+
 def pair_counts(
     lead: DataFrame,
     follow: DataFrame,
@@ -202,23 +231,21 @@ def pair_counts(
     count_name: str = "collision_count",
     with_diff_sum: bool = False,
 ) -> DataFrame:
-    """Number of bunching pairs per group, without building the pairs.
+    """Number of bunching pairs per group, from leader and follower tables, without
+    building the pairs.
 
     Grouping keys may be ``stop_id``, ``bus_number``, ``bus`` (the leader's
-    vehicle type) and ``hour`` (the UTC hour of day of the leader's time). Identical (stop, line, instant) pings on each side are counted
-    first, with a map-side partial aggregate, so retried copies and hot groups
-    shrink before any shuffle; a matching leader group of m and follower group of
-    n then adds m x n. The result equals counting ``bunching_pairs`` rows.
+    vehicle type) and ``hour`` (the UTC hour of day of the leader's time).
+    Identical (stop, line, instant) pings on each side are counted first, with a
+    map-side partial aggregate, so retried copies and hot groups shrink before
+    any shuffle; a matching leader group of m and follower group of n then adds
+    m x n. The result equals counting ``bunching_pairs`` rows.
     """
-    leader_extra = [F.col("bus")] if "bus" in by else []
-    if "hour" in by:
-        hour_of_day = F.pmod(F.call_function("div", epoch_micros("expected_departure1"), F.lit(HOUR_MICROS)), F.lit(24))
-        leader_extra.append(hour_of_day.cast("int").alias("hour"))
-    extra_names = [c for c in ("bus", "hour") if c in by]
+    extra = ["bus"] if "bus" in by else []
     left = (
-        _leader_side(lead, leader_extra)
+        _leader_side(lead, extra)
         .where(F.col("_t1").isNotNull() & F.col("_stop1").isNotNull())
-        .groupBy("_stop1", "_line1", "_t1", *extra_names)
+        .groupBy("_stop1", "_line1", "_t1", *extra)
         .agg(F.count(F.lit(1)).alias("_m"))
     )
     right = (
@@ -227,22 +254,97 @@ def pair_counts(
         .groupBy("_stop2", "_line2", "_t2")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    matched = _join(left, right, same_line, max_gap_seconds)
-    names = {
-        "stop_id": F.col("_stop1"),
-        "bus_number": F.col("_line1"),
-        "bus": F.col("bus"),
-        "hour": F.col("hour"),
-    }
-    weight = F.col("_m") * F.col("_n")
-    aggs = [F.sum(weight).alias(count_name)]
-    if with_diff_sum:
-        aggs.append(
-            F.sum(weight * truncated_seconds(F.col("_t2") - F.col("_t1"))).alias(
-                "diff_seconds_sum"
-            )
-        )
-    return matched.groupBy(*[names[c].alias(c) for c in by]).agg(*aggs)
+    return _count_matches(left, right, by, same_line, max_gap_seconds, count_name, with_diff_sum)
+
+
+def ping_roles(
+    city: DataFrame,
+    state: str = AT_STOP,
+    leader_keys: Sequence[str] = (),
+    shared_keys: Sequence[str] = (),
+) -> DataFrame:
+    """The roles each city ping plays, one row per role.
+
+    A ping standing at a stop is a leader there at its observation time; every
+    ping is a follower at its next stop at its expected departure. Rows carry
+    ``_stop, _line, _t`` (epoch microseconds), ``_lead`` / ``_follow`` flags, the
+    ``shared_keys`` of the ping and the ``leader_keys`` (NULL on follower rows).
+    Both roles come from one pass over the pings, so the feed is decoded once.
+    """
+    t1 = epoch_micros(parse_instant("observed_at"))
+    departure = parse_instant("schedule_next_stop_departure")
+    t2 = epoch_micros(add_seconds(departure, F.col("delay")))
+
+    def role(stop: str, t: F.Column, lead: int, condition: F.Column) -> F.Column:
+        fields = [
+            F.col(stop).alias("_stop"),
+            F.col("bus_number").alias("_line"),
+            t.alias("_t"),
+            F.lit(lead).alias("_lead"),
+            F.lit(1 - lead).alias("_follow"),
+            *[F.col(k).alias(k) for k in shared_keys],
+            *[(F.col(k) if lead else F.lit(None).cast(city.schema[k].dataType)).alias(k) for k in leader_keys],
+        ]
+        return F.when(condition & t.isNotNull() & F.col(stop).isNotNull(), F.struct(*fields))
+
+    roles = F.array(
+        role("last_stop_id", t1, 1, F.col("bus_state") == state),
+        role("next_stop_id", t2, 0, F.lit(True)),
+    )
+    return city.select(F.inline(F.filter(roles, lambda r: r.isNotNull())))
+
+
+def _role_sides(
+    city: DataFrame,
+    state: str,
+    leader_keys: Sequence[str],
+    shared_keys: Sequence[str],
+) -> tuple[DataFrame, DataFrame]:
+    """Counted leader and follower sides from one aggregate over the ping roles.
+
+    Identical (stop, line, instant, keys) role rows are counted once per role;
+    both sides read that single aggregate (Spark reuses its shuffle), and the
+    role tests are on aggregated counts, so they stay above it.
+    """
+    keys = [*shared_keys, *leader_keys]
+    # Both counts live in one struct column, so the aggregate is the same for the
+    # two sides (column pruning cannot trim it per side) and its shuffle is shared.
+    counted = (
+        ping_roles(city, state, leader_keys, shared_keys)
+        .groupBy("_stop", "_line", "_t", *keys)
+        .agg(F.struct(F.sum("_lead").alias("m"), F.sum("_follow").alias("n")).alias("_c"))
+    )
+    left = counted.where(F.col("_c.m") > 0).select(
+        F.col("_stop").alias("_stop1"), F.col("_line").alias("_line1"), F.col("_t").alias("_t1"),
+        *[F.col(k).alias(f"{k}1" if k in shared_keys else k) for k in keys], F.col("_c.m").alias("_m"),
+    )
+    right = counted.where(F.col("_c.n") > 0).select(
+        F.col("_stop").alias("_stop2"), F.col("_line").alias("_line2"), F.col("_t").alias("_t2"),
+        *[F.col(k).alias(f"{k}2") for k in shared_keys], F.col("_c.n").alias("_n"),
+    )
+    return left, right
+
+
+def pair_counts_from_positions(
+    city: DataFrame,
+    by: Sequence[str] = ("stop_id",),
+    max_gap_seconds: int = MAX_GAP_SECONDS,
+    same_line: bool = True,
+    count_name: str = "collision_count",
+    with_diff_sum: bool = False,
+    state: str = AT_STOP,
+) -> DataFrame:
+    """``pair_counts`` straight from city positions, in one pass over the pings."""
+    extra = ["bus"] if "bus" in by else []
+    left, right = _role_sides(city, state, extra, ())
+    return _count_matches(left, right, by, same_line, max_gap_seconds, count_name, with_diff_sum)
+
+
+def _totals(per_stop: DataFrame) -> DataFrame:
+    return per_stop.agg(
+        F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs"),
+        F.sum("diff_seconds_sum").cast("long").alias("diff_seconds_sum"),
+    )
 
 
 def total_pairs(
@@ -252,13 +354,37 @@ def total_pairs(
 
     With no pairs the count is 0 and the sum NULL.
     """
-    per_stop = pair_counts(
-        lead, follow, ("stop_id",), max_gap_seconds, count_name="pairs", with_diff_sum=True
+    return _totals(
+        pair_counts(lead, follow, ("stop_id",), max_gap_seconds, count_name="pairs", with_diff_sum=True)
     )
-    return per_stop.agg(
-        F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs"),
-        F.sum("diff_seconds_sum").cast("long").alias("diff_seconds_sum"),
+
+
+def total_pairs_from_positions(city: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """``total_pairs`` straight from city positions, in one pass over the pings."""
+    return _totals(
+        pair_counts_from_positions(
+            city, ("stop_id",), max_gap_seconds, count_name="pairs", with_diff_sum=True
+        )
+    )
+
+
+def _incidents(left: DataFrame, right: DataFrame, max_gap_seconds: int) -> DataFrame:
+    pairs = _join(left, right, True, max_gap_seconds).where(
+        ~F.coalesce(F.col("_veh1") == F.col("_veh2"), F.lit(False))
     )
+    return pairs.select(
+        F.col("_stop1").alias("stop_id"),
+        F.col("_line1").alias("bus_number"),
+        "trip_id1",
+        "trip_id2",
+    ).distinct()
+
+
+def incidents_from_positions(city: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """``bunching_incidents`` straight from city positions, in one pass over the pings."""
+    keyed = city.withColumn("_veh", F.col("bus_registr_num"))
+    left, right = _role_sides(keyed, AT_STOP, (), ("trip_id", "_veh"))
+    return _incidents(left, right, max_gap_seconds)
 
 
 def bunching_incidents(
@@ -286,15 +412,7 @@ def bunching_incidents(
         .where(F.col("_t2").isNotNull())
         .distinct()
     )
-    pairs = _join(left, right, True, max_gap_seconds).where(
-        ~F.coalesce(F.col("_veh1") == F.col("_veh2"), F.lit(False))
-    )
-    return pairs.select(
-        F.col("_stop1").alias("stop_id"),
-        F.col("_line1").alias("bus_number"),
-        "trip_id1",
-        "trip_id2",
-    ).distinct()
+    return _incidents(left, right, max_gap_seconds)
 
 
 def bunching_report(

@@ -47,6 +47,10 @@ FOLLOWER_INPUT = (
 )
 
 
+# Columns for counting from both roles of each ping in one pass.
+ROLE_INPUT = tuple(dict.fromkeys(LEADER_INPUT + FOLLOWER_INPUT + ("schedule_next_stop_departure", "bus")))
+
+
 def city(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """City positions straight from the feed, decoding only ``columns`` (default all)."""
     pings = decode_pings(city_records(spark, data_dir), fields=city_fields(columns))
@@ -74,6 +78,11 @@ def leaders_followers(
     return lead, followers(city(spark, data_dir, FOLLOWER_INPUT))
 
 
+def roles_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City positions with the columns the one-pass counts read."""
+    return city(spark, data_dir, ROLE_INPUT)
+
+
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stop_catalog(spark, paths(data_dir).stop_catalog)
 

@@ -79,6 +79,11 @@ def shared_stop_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- bunching -------------------------------------------------------------------
 
 
+def _counts(spark: SparkSession, data_dir: str, by=("stop_id",), **kwargs) -> DataFrame:
+    """Pair counts by ``by`` from one pass over the city feed."""
+    return B.pair_counts_from_positions(I.roles_input(spark, data_dir), by, **kwargs)
+
+
 def leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``first_buses``: buses standing at a stop, with their departure time."""
     return save_table(B.leaders(I.city(spark, data_dir)), "first_buses")
@@ -109,57 +114,48 @@ def bunching_pairs_any_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: how many same-line pairs, and the sum of their gaps."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return B.total_pairs(lead, follow)
+    return B.total_pairs_from_positions(I.roles_input(spark, data_dir))
 
 
 def pairs_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-line pairs per stop."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return B.pair_counts(lead, follow, ("stop_id",))
+    return _counts(spark, data_dir)
 
 
 def top_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``top_collision_places``: the ten stops with most same-line pairs."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    top = H.top_k(B.pair_counts(lead, follow, ("stop_id",)))
-    return _ranked(save_table(top, "top_collision_places"))
+    return _ranked(save_table(H.top_k(_counts(spark, data_dir)), "top_collision_places"))
 
 
 def top_hotspots_any_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stops with most pairs when lines are ignored."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return H.top_k(B.pair_counts(lead, follow, ("stop_id",), same_line=False))
+    return H.top_k(_counts(spark, data_dir, same_line=False))
 
 
 def top_bunching_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lines with most same-line pairs over all their stops."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return H.top_k(B.pair_counts(lead, follow, ("bus_number",)), key="bus_number")
+    return H.top_k(_counts(spark, data_dir, ("bus_number",)), key="bus_number")
 
 
 def bunching_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs per place, leader vehicle type and line."""
-    lead, follow = I.leaders_followers(spark, data_dir, leader_keep=("bus",))
-    return B.bunching_report(lead, follow)
+    by = ("stop_id", "bus", "bus_number")
+    return _counts(spark, data_dir, by, count_name="pairs").select(*by, "pairs")
 
 
 def bunching_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-line pairs per stop and UTC hour of day: when bunching happens."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return B.bunching_by_hour(lead, follow)
+    return _counts(spark, data_dir, ("stop_id", "hour"))
 
 
 def bunching_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct meetings of two trips at a stop, independent of the ping rate."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return B.bunching_incidents(lead, follow)
+    return B.incidents_from_positions(I.roles_input(spark, data_dir))
 
 
 def top_incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stops with most incidents."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    per_stop = B.bunching_incidents(lead, follow).groupBy("stop_id").agg(
+    per_stop = B.incidents_from_positions(I.roles_input(spark, data_dir)).groupBy("stop_id").agg(
         F.count(F.lit(1)).alias("incident_count")
     )
     return H.top_k(per_stop, by="incident_count")
@@ -171,8 +167,8 @@ def hotspot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     The ten stops come from the counts; only pings at those stops then enter the
     pair join, so the pairs elsewhere are never built.
     """
+    top = H.top_k(_counts(spark, data_dir))
     lead, follow = I.leaders_followers(spark, data_dir)
-    top = H.top_k(B.pair_counts(lead, follow, ("stop_id",)))
     lead_here = H.pairs_at(lead, top, "last_stop_id")
     follow_here = H.pairs_at(follow, top, "next_stop_id")
     return B.bunching_pairs(lead_here, follow_here)
@@ -202,8 +198,7 @@ def catalog_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top(spark: SparkSession, data_dir: str) -> DataFrame:
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return save_table(H.top_k(B.pair_counts(lead, follow, ("stop_id",))), "top_collision_places")
+    return save_table(H.top_k(_counts(spark, data_dir)), "top_collision_places")
 
 
 def _ranked(df: DataFrame) -> DataFrame:
@@ -226,15 +221,12 @@ def named_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnamed_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-ten stops the catalogue cannot name."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    top = H.top_k(B.pair_counts(lead, follow, ("stop_id",)))
-    return H.unnamed_hotspots(top, I.names(spark, data_dir))
+    return H.unnamed_hotspots(H.top_k(_counts(spark, data_dir)), I.names(spark, data_dir))
 
 
 def named_pairs_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counts of every stop, with catalogue names where known."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return H.named_counts(B.pair_counts(lead, follow, ("stop_id",)), I.names(spark, data_dir))
+    return H.named_counts(_counts(spark, data_dir), I.names(spark, data_dir))
 
 
 def _positions_of(spark: SparkSession, data_dir: str, named: DataFrame) -> DataFrame:

@@ -66,3 +66,15 @@ def test_decoding_parses_each_record_once(spark, sf001):
     assert "Generate" in physical
     # The state filter sits above the decoding generator, not inside the scan filter.
     assert text.count("from_json(") == 1
+
+
+def test_one_pass_counts_decode_the_feed_once(spark, sf001, large_plans):
+    df = B.pair_counts_from_positions(I.roles_input(spark, sf001))
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    final = out.getvalue().split("Initial Plan")[0]
+    # Both sides read one aggregate of the ping roles: its shuffle is reused.
+    assert "ReusedExchange" in final
+    assert final.count("from_json(") == 1

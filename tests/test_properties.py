@@ -129,3 +129,18 @@ def test_band_join_generic_keys(spark):
     right = spark.createDataFrame([(1, 4), (1, 14), (1, 20), (2, 5), (2, None)], "rk int, rt long")
     got = sorted((r.k, r.lt, r.rt) for r in band_join(left, right, [("k", "rk")], "lt", "rt", 5).collect())
     assert got == [(1, 0, 4), (1, 10, 14), (2, 5, 5)]
+
+
+@pytest.mark.parametrize("seed", [12, 13])
+def test_one_pass_counts_equal_two_input_counts(spark, seed):
+    city = random_city(spark, seed)
+    lead, follow = B.leaders(city, keep=("bus",)), B.followers(city)
+    for by, same_line in [(["stop_id"], True), (["stop_id"], False), (["bus_number"], True),
+                          (["stop_id", "bus", "bus_number"], True), (["stop_id", "hour"], True)]:
+        two = sorted((tuple(r) for r in B.pair_counts(lead, follow, by, same_line=same_line).collect()), key=str)
+        one = sorted((tuple(r) for r in B.pair_counts_from_positions(city, by, same_line=same_line).collect()), key=str)
+        assert one == two and one
+    assert B.total_pairs(lead, follow).collect() == B.total_pairs_from_positions(city).collect()
+    two = sorted(B.bunching_incidents(B.leaders(city), follow).collect(), key=str)
+    one = sorted(B.incidents_from_positions(city).collect(), key=str)
+    assert one == two and one
