@@ -10,8 +10,6 @@ planned on the top-ten ids instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,9 +130,3 @@ def pairs_at(pairs: DataFrame, top: DataFrame, stop_col: str = "stop_id") -> Dat
     ids = top.select(F.col("stop_id").alias("_tid"))
     return pairs.join(F.broadcast(ids), F.col(stop_col) == F.col("_tid"), "left_semi")
 
-
-def restrict_to_stops(df: DataFrame, top: DataFrame, stop_cols: Sequence[str]) -> DataFrame:
-    """Keep rows whose stop column (any of ``stop_cols`` in turn) is a ranked stop."""
-    for col in stop_cols:
-        df = pairs_at(df, top, col)
-    return df

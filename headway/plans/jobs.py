@@ -16,6 +16,7 @@ from headway.operators import hotspots as H
 from headway.operators import positions as P
 from headway.operators import quality as Q
 from headway.operators import stops as S
+from headway.operators.inspect import preview
 from headway.plans import inputs as I
 from headway.sources.feeds import nested_pings
 from headway.sources.tables import replace_table, save_table
@@ -45,7 +46,7 @@ def regional_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_city_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five flattened city pings, for a first look."""
-    return I.city(spark, data_dir).limit(5)
+    return preview(I.city(spark, data_dir), 5)
 
 
 def scheduled_dwells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,3 +90,14 @@ def test_map_points_order_and_bound(spark):
     df = spark.createDataFrame(rows, "stop_id string, x double, y double")
     got = [tuple(r) for r in H.map_points(df).collect()]
     assert got == sorted(rows, key=_nulls_first)[:300]
+
+
+def test_row_count_and_preview(spark):
+    from headway.operators.inspect import preview, row_count
+
+    df = spark.createDataFrame([(i % 3, i) for i in range(20)] + [(None, 99)], "k int, v int")
+    assert row_count(df).collect()[0].rows == 21
+    assert row_count(df.where("false")).collect()[0].rows == 0
+    assert preview(df, 3).count() == 3
+    first = [tuple(r) for r in preview(df, 4, ["k", "v"]).collect()]
+    assert first == [(None, 99), (0, 0), (0, 3), (0, 6)]
