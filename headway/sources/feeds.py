@@ -50,8 +50,13 @@ def read_feed(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """
     records = spark.read.schema(FEED_RECORD_SCHEMA).parquet(path)
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if records.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = records.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without RDD access (Spark Connect) read the splits as they are.
+            return records
+        if splits < cores:
             records = records.repartition(cores)
     return records
 
