@@ -132,3 +132,20 @@ def test_live_counts_follow_the_latest_run(spark, sf001, sf0001):
     smaller = dict(tuple(r) for r in live_jobs.live_feed_counts(spark, sf0001).collect())
     want = dict(tuple(r) for r in jobs.feed_row_counts(spark, sf0001).collect())
     assert smaller == want and bigger != smaller
+
+
+def test_streaming_jobs_on_an_empty_feed(spark):
+    from headway.streaming import jobs as live_jobs
+
+    empty_dir = tempfile.mkdtemp(prefix="empty-stream-")
+    for table in ("city_feed", "regional_feed"):
+        spark.createDataFrame([], FEED_RECORD_SCHEMA).write.parquet(os.path.join(empty_dir, f"{table}.parquet"))
+    assert live_jobs.live_bunching_pairs(spark, empty_dir).count() == 0
+    assert live_jobs.live_bunching_pairs(spark, empty_dir).columns == B.PAIR_COLUMNS
+    assert live_jobs.live_pairs_per_stop(spark, empty_dir).count() == 0
+    assert live_jobs.live_top_hotspots(spark, empty_dir).count() == 0
+    assert live_jobs.live_city_positions(spark, empty_dir).count() == 0
+    assert live_jobs.ingest_city_feed(spark, empty_dir).count() == 0
+    assert live_jobs.kafka_feed_subscription(spark, empty_dir).count() == 0
+    counts = sorted(tuple(r) for r in live_jobs.live_feed_counts(spark, empty_dir).collect())
+    assert counts == [("city_feed", 0), ("regional_feed", 0)]
