@@ -1,6 +1,6 @@
 """Schemas of the position feed, its Kafka-shaped records and the stop catalogue.
 
-Declaring them up front means no inference scan and one fixed contract for every
+Declaring them up front means no inference scan and one fixed shape for every
 reader: batch, stream, Parquet replay or a live broker.
 """
 
