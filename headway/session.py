@@ -2,6 +2,12 @@
 
 The library never changes a caller's session by itself; these are the settings to
 put in the cluster or job configuration.
+
+Sizing: with adaptive execution on, set ``spark.sql.shuffle.partitions`` high
+enough that the largest shuffle (the role rows of the feed, a few per cent of the
+raw JSON) gives partitions of a few hundred MB at most; AQE merges the small ones.
+Set ``spark.checkpoint.dir`` to shared storage: streams, their state and lineage
+cuts are written there.
 """
 
 from __future__ import annotations
@@ -17,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Decode only the ping fields a query uses.
     "spark.sql.optimizer.enableJsonExpressionOptimization": "true",
+    # Live join state spills to local disk instead of living on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

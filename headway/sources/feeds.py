@@ -92,12 +92,14 @@ def kafka_options(
     mechanism: str = "SCRAM-SHA-512",
     protocol: str = "SASL_SSL",
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source with a SASL/SCRAM login.
 
     Credentials come from the caller (a secret store, an environment the job
     owns); nothing is built in. ``earliest`` replays the retained log, so an
-    ingest started late still sees every record.
+    ingest started late still sees every record; ``max_offsets_per_trigger``
+    bounds each micro-batch, so that replay does not arrive as one huge batch.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -105,6 +107,8 @@ def kafka_options(
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
     }
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if username is not None:
         login = (
             "org.apache.kafka.common.security.scram.ScramLoginModule required "

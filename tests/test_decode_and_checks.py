@@ -85,3 +85,16 @@ def test_counts_cover_empty_feeds(spark):
     assert sorted((r.source, r.records) for r in counts) == [("city_feed", 1), ("regional_feed", 0)]
     late = Q.late_ping_counts({"regional_feed": empty}).collect()
     assert [(r.timed, r.late, r.max_lag_seconds) for r in late] == [(0, 0, None)]
+
+
+def test_kafka_options_carry_the_login_and_bounds():
+    from headway.sources.feeds import kafka_options
+
+    # Made-up broker and credentials for the test.
+    opts = kafka_options("broker:9096", "buses", "user", "secret", max_offsets_per_trigger=1000)
+    assert opts["subscribe"] == "buses" and opts["startingOffsets"] == "earliest"
+    assert opts["kafka.security.protocol"] == "SASL_SSL"
+    assert opts["kafka.sasl.mechanism"] == "SCRAM-SHA-512"
+    assert 'username="user" password="secret";' in opts["kafka.sasl.jaas.config"]
+    assert opts["maxOffsetsPerTrigger"] == "1000"
+    assert "kafka.sasl.jaas.config" not in kafka_options("broker:9092", "buses")
