@@ -87,12 +87,12 @@ def _counts(spark: SparkSession, data_dir: str, by=("stop_id",), **kwargs) -> Da
 
 def leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``first_buses``: buses standing at a stop, with their departure time."""
-    return save_table(B.leaders(I.city(spark, data_dir)), "first_buses")
+    return save_table(B.leaders(I.city(spark, data_dir, I.LEADER_INPUT)), "first_buses")
 
 
 def followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``following_buses``: every ping with its expected next-stop departure."""
-    return save_table(B.followers(I.city(spark, data_dir)), "following_buses")
+    return save_table(B.followers(I.city(spark, data_dir, I.FOLLOWER_INPUT)), "following_buses")
 
 
 def bunching_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
