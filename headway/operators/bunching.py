@@ -22,6 +22,7 @@ from headway.functions.time import (
     parse_instant,
     truncated_seconds,
 )
+from headway.operators.band_count import band_counts
 from headway.operators.band_join import band_join
 
 AT_STOP = "at_stop"
@@ -333,11 +334,43 @@ def pair_counts_from_positions(
     count_name: str = "collision_count",
     with_diff_sum: bool = False,
     state: str = AT_STOP,
+    method: str = "bucket",
 ) -> DataFrame:
-    """``pair_counts`` straight from city positions, in one pass over the pings."""
+    """``pair_counts`` straight from city positions, in one pass over the pings.
+
+    ``method="bucket"`` (the default) band-joins time buckets and sums m x n over
+    the matching instants. ``method="sorted"`` counts from running sums over one
+    global sort instead (``band_count.band_counts``): it never lists matching
+    instants, so a stop and line flooded with distinct instants costs a sort, not
+    a product; it cannot give the gap sum. Groups without a match are dropped in
+    both, so the results are equal.
+    """
     extra = ["bus"] if "bus" in by else []
     left, right = _role_sides(city, state, extra, ())
-    return _count_matches(left, right, by, same_line, max_gap_seconds, count_name, with_diff_sum)
+    if method == "bucket":
+        return _count_matches(left, right, by, same_line, max_gap_seconds, count_name, with_diff_sum)
+    if method != "sorted" or with_diff_sum:
+        raise ValueError("method must be 'bucket', or 'sorted' without the gap sum")
+    on = [("_stop1", "_stop2")] + ([("_line1", "_line2")] if same_line else [])
+    names = {
+        "stop_id": F.col("_stop1"),
+        "bus_number": F.col("_line1"),
+        "bus": F.col("bus"),
+        "hour": _hour_of_day(F.col("_t1")),
+    }
+    counted = band_counts(
+        left,
+        right,
+        on,
+        "_t1",
+        "_t2",
+        _gap_micros(max_gap_seconds),
+        F.col("_m"),
+        F.col("_n"),
+        [(c, names[c]) for c in by],
+        count_name,
+    )
+    return counted.where(F.col(count_name) > 0)
 
 
 def _totals(per_stop: DataFrame) -> DataFrame:

@@ -80,9 +80,15 @@ def shared_stop_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- bunching -------------------------------------------------------------------
 
 
+# Session setting choosing how counting jobs count: "bucket" (default) or "sorted"
+# for feeds where one stop and line is flooded with distinct instants.
+COUNT_METHOD_SETTING = "spark.headway.countMethod"
+
+
 def _counts(spark: SparkSession, data_dir: str, by=("stop_id",), **kwargs) -> DataFrame:
     """Pair counts by ``by`` from one pass over the city feed."""
-    return B.pair_counts_from_positions(I.roles_input(spark, data_dir), by, **kwargs)
+    method = spark.conf.get(COUNT_METHOD_SETTING, "bucket")
+    return B.pair_counts_from_positions(I.roles_input(spark, data_dir), by, method=method, **kwargs)
 
 
 def leaders(spark: SparkSession, data_dir: str) -> DataFrame:

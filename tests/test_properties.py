@@ -144,3 +144,62 @@ def test_one_pass_counts_equal_two_input_counts(spark, seed):
     two = sorted(B.bunching_incidents(B.leaders(city), follow).collect(), key=str)
     one = sorted(B.incidents_from_positions(city).collect(), key=str)
     assert one == two and one
+
+
+def hot_city(spark, seed: int):
+    """A third of the pings on one stop and line inside one minute, all distinct instants."""
+    rng = random.Random(seed)
+    rows = []
+    for i in range(450):
+        micro = rng.randint(0, 59_999_999)
+        obs = f"2024-01-01T08:00:{micro // 1_000_000:02d}.{micro % 1_000_000:06d}Z"
+        hot = i % 3 == 0
+        rows.append(
+            {
+                "bus_number": "9" if hot else rng.choice(["1", "2"]),
+                "bus_registr_num": rng.randint(1, 5),
+                "bus_state": rng.choice(["at_stop", "on_track"]),
+                "last_stop_id": "HOT" if hot else rng.choice(["A", "B"]),
+                "next_stop_id": "HOT" if hot else rng.choice(["A", "B"]),
+                "observed_at": obs,
+                "schedule_next_stop_departure": obs,
+                "delay": rng.choice([0, 100, -100, 181, None]),
+                "bus": rng.choice(["bus", None]),
+            }
+        )
+    return city_rows(spark, rows)
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_sorted_counting_equals_bucket_counting(spark, seed):
+    for city in (random_city(spark, seed), hot_city(spark, seed)):
+        for by, same_line in [(["stop_id"], True), (["stop_id"], False), (["bus_number"], True),
+                              (["stop_id", "bus", "bus_number"], True), (["stop_id", "hour"], True)]:
+            bucket = sorted((tuple(r) for r in B.pair_counts_from_positions(city, by, same_line=same_line).collect()), key=str)
+            ranked = sorted(
+                (tuple(r) for r in B.pair_counts_from_positions(city, by, same_line=same_line, method="sorted").collect()),
+                key=str,
+            )
+            assert ranked == bucket and bucket
+
+
+def test_band_counts_generic(spark):
+    from headway.operators.band_count import band_counts
+
+    left = spark.createDataFrame([(1, 0, 2), (1, 10, 1), (2, 5, 1), (None, 5, 1), (1, 100, 1)], "k int, lt long, m long")
+    right = spark.createDataFrame([(1, 4, 3), (1, 14, 1), (1, 15, 1), (1, -5, 1), (2, 5, 2), (2, None, 9)], "rk int, rt long, n long")
+    got = band_counts(left, right, [("k", "rk")], "lt", "rt", 5, F.col("m"), F.col("n"), [("t", F.col("lt"))], partitions=3)
+    # lt=0 (m=2): rt in (-5, 5) -> 4 (n=3) -> 6; lt=10: rt in (5, 15) -> 14 -> 1; lt=5 key 2: 5 -> 2; lt=100: 0.
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 6), (5, 2), (10, 1), (100, 0)]
+
+
+def test_count_jobs_follow_the_method_setting(spark, sf001):
+    from headway.plans import jobs
+
+    bucket = sorted(tuple(r) for r in jobs.pairs_per_stop(spark, sf001).collect())
+    spark.conf.set(jobs.COUNT_METHOD_SETTING, "sorted")
+    try:
+        ranked = sorted(tuple(r) for r in jobs.pairs_per_stop(spark, sf001).collect())
+    finally:
+        spark.conf.unset(jobs.COUNT_METHOD_SETTING)
+    assert ranked == bucket and bucket
