@@ -13,7 +13,8 @@ The running sums come from one global sort. Range partitioning splits even a
 single hot key by time over many partitions; a window inside each (partition,
 key) gives the running sum there, and small per-partition totals give each
 partition the sum of all earlier ones. No group is ever held in one task, and
-the work is a sort, not a product.
+the work is a sort, not a product. The partitioned rows are checkpointed (a
+lineage cut in the shared checkpoint folder) so every branch sees one split.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from headway.storage import ensure_checkpoint_dir
+
 # Order of rows that share an instant: a query at t + gap counts only right
 # points before it, a query at t - gap also counts right points at that instant.
 _BEFORE, _POINT, _AFTER = 0, 1, 2
@@ -81,10 +84,15 @@ def band_counts(
     )
 
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Two branches read these rows (running sums and partition totals). Each would
+    # plan its own range partitioning, with bounds sampled separately, so the
+    # partitioned rows are checkpointed once and both branches read the same split.
+    ensure_checkpoint_dir(spark)
     ordered = (
         queries.unionByName(points)
         .repartitionByRange(n_parts, *keys, "_time", "_tie")
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     inside = Window.partitionBy("_part", *keys).orderBy("_time", "_tie").rowsBetween(
         Window.unboundedPreceding, -1
