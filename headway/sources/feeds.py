@@ -93,6 +93,7 @@ def kafka_options(
     protocol: str = "SASL_SSL",
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source with a SASL/SCRAM login.
 
@@ -100,6 +101,8 @@ def kafka_options(
     owns); nothing is built in. ``earliest`` replays the retained log, so an
     ingest started late still sees every record; ``max_offsets_per_trigger``
     bounds each micro-batch, so that replay does not arrive as one huge batch.
+    ``min_partitions`` splits offset ranges so decoding uses more cores than the
+    topic has partitions.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -109,6 +112,8 @@ def kafka_options(
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     if username is not None:
         login = (
             "org.apache.kafka.common.security.scram.ScramLoginModule required "
