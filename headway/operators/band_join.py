@@ -26,12 +26,19 @@ def band_join(
     left_micros: str,
     right_micros: str,
     gap_micros: int,
+    left_when: Column | None = None,
+    right_when: Column | None = None,
 ) -> DataFrame:
     """Rows of ``left`` x ``right`` with equal keys and ``|right - left| < gap``.
 
     ``on`` pairs a left column with a right column; column names of the two sides
     must be distinct. The instants are epoch-microsecond longs; NULL keys or
     instants never match. The result has the columns of both sides.
+
+    ``left_when`` / ``right_when`` keep only rows meeting a condition. They are
+    applied inside the bucket generator rather than as filters, so when both
+    sides are projections of one shared input, Spark cannot push them below that
+    input and computes it (and its shuffle) once for both sides.
     """
     if gap_micros <= 0:
         raise ValueError("gap_micros must be positive")
@@ -43,15 +50,17 @@ def band_join(
     # The band (t - gap, t + gap) spans one bucket width, so it reaches exactly one
     # neighbour: the previous bucket in the bucket's first half, else the next.
     neighbour = F.when(lt - own * width < gap_micros, own - 1).otherwise(own + 1)
-    left_keyed = left.where(lt.isNotNull()).withColumn(
-        _BUCKET, F.explode(F.array(own, neighbour))
-    )
+    left_buckets = F.array(own, neighbour)
+    if left_when is not None:
+        left_buckets = F.when(left_when, left_buckets).otherwise(F.array().cast("array<bigint>"))
+    left_keyed = left.where(lt.isNotNull()).withColumn(_BUCKET, F.explode(left_buckets))
     # Generated like the left bucket, so the filters Spark infers from the join key
     # stay above the generator on both sides; two sides read from one shared input
     # then keep identical plans below it and Spark computes that input once.
-    right_keyed = right.where(rt.isNotNull()).withColumn(
-        _BUCKET, F.explode(F.array(F.floor(rt / width)))
-    )
+    right_buckets = F.array(F.floor(rt / width))
+    if right_when is not None:
+        right_buckets = F.when(right_when, right_buckets).otherwise(F.array().cast("array<bigint>"))
+    right_keyed = right.where(rt.isNotNull()).withColumn(_BUCKET, F.explode(right_buckets))
 
     for lcol, rcol in on:
         left_keyed = left_keyed.where(F.col(lcol).isNotNull())

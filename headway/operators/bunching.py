@@ -194,6 +194,70 @@ def bunching_pairs(
     )
 
 
+def pairs_from_positions(
+    city: DataFrame,
+    max_gap_seconds: int = MAX_GAP_SECONDS,
+    same_line: bool = True,
+    exclude_self: bool = False,
+    state: str = AT_STOP,
+    only_stops: DataFrame | None = None,
+) -> DataFrame:
+    """``bunching_pairs`` straight from city positions, decoding each ping once.
+
+    The role rows of all pings are dealt out once (round-robin); the leader and
+    follower sides are both read from that one shuffle, and each keeps its own
+    role inside the band join's bucket generator. ``only_stops`` (a small table
+    with a ``stop_id`` column, broadcast) limits the pairs to those stops before
+    anything is shuffled.
+    """
+    spread = int(city.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    roles = ping_roles(city, state, (), ("bus_registr_num",))
+    if only_stops is not None:
+        ids = F.broadcast(only_stops.select(F.col("stop_id").alias("_only")))
+        roles = roles.join(ids, F.col("_stop") == F.col("_only"), "left_semi")
+    roles = roles.repartition(spread)
+
+    def side(suffix: str) -> DataFrame:
+        return roles.select(
+            F.col("_stop").alias(f"_stop{suffix}"),
+            F.col("_line").alias(f"_line{suffix}"),
+            F.col("_t").alias(f"_t{suffix}"),
+            F.col("bus_registr_num").alias(f"bus_registr_num{suffix}"),
+            F.col("_lead").alias(f"_lead{suffix}"),
+        )
+
+    left, right = side("1"), side("2")
+    on = [("_stop1", "_stop2")] + ([("_line1", "_line2")] if same_line else [])
+    pairs = band_join(
+        left,
+        right,
+        on,
+        "_t1",
+        "_t2",
+        _gap_micros(max_gap_seconds),
+        left_when=F.col("_lead1") == 1,
+        right_when=F.col("_lead2") == 0,
+    )
+    if exclude_self:
+        pairs = pairs.where(
+            ~F.coalesce(F.col("bus_registr_num1") == F.col("bus_registr_num2"), F.lit(False))
+        )
+    lines = (
+        [F.col("_line1").alias("bus_number")]
+        if same_line
+        else [F.col("_line1").alias("bus_number1"), F.col("_line2").alias("bus_number2")]
+    )
+    return pairs.select(
+        *lines,
+        "bus_registr_num1",
+        "bus_registr_num2",
+        F.col("_stop1").alias("stop_id"),
+        F.timestamp_micros("_t1").alias("expected_departure1"),
+        F.timestamp_micros("_t2").alias("expected_departure2"),
+        truncated_seconds(F.col("_t2") - F.col("_t1")).alias("diff_seconds"),
+    )
+
+
 def _hour_of_day(micros: F.Column) -> F.Column:
     return F.pmod(F.call_function("div", micros, F.lit(HOUR_MICROS)), F.lit(24)).cast("int")
 

@@ -103,20 +103,17 @@ def followers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bunching_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table ``collisions``: same-line pairs within three minutes at a stop."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return save_table(B.bunching_pairs(lead, follow), "collisions")
+    return save_table(B.pairs_from_positions(I.roles_input(spark, data_dir)), "collisions")
 
 
 def bunching_pairs_distinct_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-line pairs without a bus meeting its own approach to the stop."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return B.bunching_pairs(lead, follow, exclude_self=True)
+    return B.pairs_from_positions(I.roles_input(spark, data_dir), exclude_self=True)
 
 
 def bunching_pairs_any_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of buses of any lines within three minutes at a stop."""
-    lead, follow = I.leaders_followers(spark, data_dir)
-    return B.bunching_pairs(lead, follow, same_line=False)
+    return B.pairs_from_positions(I.roles_input(spark, data_dir), same_line=False)
 
 
 def pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,10 +172,7 @@ def hotspot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pair join, so the pairs elsewhere are never built.
     """
     top = H.top_k(_counts(spark, data_dir))
-    lead, follow = I.leaders_followers(spark, data_dir)
-    lead_here = H.pairs_at(lead, top, "last_stop_id")
-    follow_here = H.pairs_at(follow, top, "next_stop_id")
-    return B.bunching_pairs(lead_here, follow_here)
+    return B.pairs_from_positions(I.roles_input(spark, data_dir), only_stops=top)
 
 
 # ---- names, positions and markers ---------------------------------------------

@@ -78,3 +78,14 @@ def test_one_pass_counts_decode_the_feed_once(spark, sf001, large_plans):
     # Both sides read one aggregate of the ping roles: its shuffle is reused.
     assert "ReusedExchange" in final
     assert final.count("from_json(") == 1
+
+
+def test_one_pass_pairs_decode_the_feed_once(spark, sf001, large_plans):
+    df = B.pairs_from_positions(I.roles_input(spark, sf001))
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    final = out.getvalue().split("Initial Plan")[0]
+    assert "ReusedExchange" in final
+    assert final.count("from_json(") == 1

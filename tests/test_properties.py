@@ -203,3 +203,13 @@ def test_count_jobs_follow_the_method_setting(spark, sf001):
     finally:
         spark.conf.unset(jobs.COUNT_METHOD_SETTING)
     assert ranked == bucket and bucket
+
+
+@pytest.mark.parametrize("seed", [31, 32])
+def test_one_pass_pairs_equal_two_input_pairs(spark, seed):
+    for city in (random_city(spark, seed), hot_city(spark, seed)):
+        lead, follow = B.leaders(city), B.followers(city)
+        for kwargs in ({}, {"same_line": False}, {"exclude_self": True}):
+            one = Counter(tuple(r) for r in B.pairs_from_positions(city, **kwargs).collect())
+            two = Counter(tuple(r) for r in B.bunching_pairs(lead, follow, **kwargs).collect())
+            assert one == two and one
