@@ -101,3 +101,9 @@ def test_row_count_and_preview(spark):
     assert preview(df, 3).count() == 3
     first = [tuple(r) for r in preview(df, 4, ["k", "v"]).collect()]
     assert first == [(None, 99), (0, 0), (0, 3), (0, 6)]
+
+
+def test_pairs_at_keeps_rows_of_ranked_stops(spark):
+    pairs = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "stop_id string, n int")
+    top = spark.createDataFrame([("a", 9)], "stop_id string, collision_count long")
+    assert sorted(r.n for r in H.pairs_at(pairs, top).collect()) == [1, 3]
