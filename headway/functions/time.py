@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
-# ISO 8601 date and time with a mandatory offset: Z, +hh, +hhmm or +hh:mm.
+# ISO 8601 date and time to the second, optional fraction, and a mandatory
+# offset: Z, +hh, +hhmm or +hh:mm.
 ISO_INSTANT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
 )
 
 
