@@ -83,8 +83,14 @@ def group_medians(
     medians = picked.groupBy("_g", "_axis").agg(F.avg("_v").alias("_median"))
 
     groups = df.select(F.col(group).alias("_g")).distinct()
-    wide = medians.groupBy("_g").pivot("_axis", list(range(len(values)))).agg(F.first("_median"))
-    out = groups.join(wide, "_g", "left")
+    wide = (
+        medians.groupBy("_g")
+        .pivot("_axis", list(range(len(values))))
+        .agg(F.first("_median"))
+        .withColumnRenamed("_g", "_wg")
+    )
+    # Null-safe, so a NULL group key keeps its medians too.
+    out = groups.join(wide, groups["_g"].eqNullSafe(wide["_wg"]), "left")
     return out.select(
         F.col("_g").alias(group), *[F.col(str(i)).alias(v) for i, v in enumerate(values)]
     )

@@ -72,8 +72,10 @@ def test_exact_median_matches_brute_force(spark):
         for _ in range(rng.randint(1, 60)):
             rows.append((f"g{g}", rng.choice([None, float(rng.randint(0, 9))]), rng.random()))
     rows.append(("nothing", None, None))
+    rows.extend([(None, 1.0, 2.0), (None, 3.0, None)])
     df = spark.createDataFrame(rows, "stop_id string, x double, y double").repartition(5)
     got = {r.stop_id: (r.x, r.y) for r in group_medians(df, "stop_id", ["x", "y"], partitions=7).collect()}
+    assert len(got) == len({r[0] for r in rows})
     for group in {r[0] for r in rows}:
         xs = [r[1] for r in rows if r[0] == group and r[1] is not None]
         ys = [r[2] for r in rows if r[0] == group and r[2] is not None]
