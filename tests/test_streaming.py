@@ -149,3 +149,17 @@ def test_streaming_jobs_on_an_empty_feed(spark):
     assert live_jobs.kafka_feed_subscription(spark, empty_dir).count() == 0
     counts = sorted(tuple(r) for r in live_jobs.live_feed_counts(spark, empty_dir).collect())
     assert counts == [("city_feed", 0), ("regional_feed", 0)]
+
+
+def test_live_pairs_decode_each_batch_once(spark, sf001):
+    import contextlib
+    import io
+
+    run = StreamRun(tempfile.mkdtemp(prefix="live-plan-"))
+    query = start_append(live.live_pairs(read_feed_stream(spark, os.path.join(sf001, "city_feed.parquet"))), run)
+    run_to_end(query)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
+    plan = out.getvalue()
+    assert "ReusedExchange" in plan and plan.count("from_json(") == 1
