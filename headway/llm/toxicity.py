@@ -66,12 +66,12 @@ def fit_logistic(rows, columns, values, target, width: int, penalty: float = 2.0
     return weights, bias
 
 
-def fit_chain(texts: list[Counter], targets: np.ndarray, telling: list[bytes], folds: int = 3) -> list[Link]:
-    """Fit a model per column of ``targets``, feeding each the earlier categories."""
-    place = {mark: k for k, mark in enumerate(telling)}
-    found = [(r, place[m], n) for r, marks in enumerate(texts) for m, n in marks.items() if m in place]
-    rows, columns, counts = np.array(found, dtype=np.int64).reshape(-1, 3).T
-    values = np.log1p(counts)
+def fit_chain(rows, columns, counts, targets: np.ndarray, telling: list[bytes], folds: int = 3) -> list[Link]:
+    """Fit a model per column of ``targets``, feeding each the earlier categories.
+
+    Text ``rows[i]`` has the mark ``telling[columns[i]]`` in ``counts[i]`` words.
+    """
+    texts, values = range(len(targets)), np.log1p(counts)
     fold = np.arange(len(texts)) % folds
     earlier = np.zeros((len(texts), 0))
     chain = []
@@ -117,7 +117,7 @@ def train_chain(
     id_col: str = "doc_id",
     text_col: str = "text",
     sample: int = 20_000,
-    telling: int = 4_000,
+    telling: int = 2_000,
     seed: int = 11,
 ) -> list[Link]:
     """Fit the chain on about ``sample`` labelled texts, chosen by a hash of their id.
@@ -161,18 +161,22 @@ def train_chain(
         surprise = F.abs(F.col(f"n{k}") - expected) / F.sqrt(expected + 1)
         rows = counted.where(surprise > 4).orderBy(F.desc(surprise), "mark").limit(telling).collect()
         chosen_marks.update((bytes(row["mark"]), None) for row in rows)
-    wanted = set(chosen_marks)
+    place = {mark: k for k, mark in enumerate(chosen_marks)}
 
     def found(batches):
         for batch in batches:
-            marks = [{m: n for m, n in text_marks(t).items() if m in wanted} for t in batch.column("_text").to_pylist()]
-            maps = pa.array([list(m.items()) for m in marks], pa.map_(pa.binary(), pa.int64()))
+            columns, counts = [], []
+            for text in batch.column("_text").to_pylist():
+                marks = {place[m]: n for m, n in text_marks(text).items() if m in place}
+                columns.append(np.array(list(marks), dtype=np.int32).tobytes())
+                counts.append(np.array(list(marks.values()), dtype=np.int32).tobytes())
             flags = pa.array(list(zip(*[batch.column(n).to_pylist() for n in names])), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([maps, flags], names=["marks", "flags"])
+            yield pa.RecordBatch.from_arrays([pa.array(columns), pa.array(counts), flags], names=["columns", "counts", "flags"])
 
-    rows = texts.mapInArrow(found, "marks map<binary,long>, flags array<long>").collect()  # at most the sample
-    counters = [Counter({bytes(m): n for m, n in row["marks"].items()}) for row in rows]
-    return fit_chain(counters, np.array([row["flags"] for row in rows]), list(chosen_marks))
+    used = texts.mapInArrow(found, "columns binary, counts binary, flags array<long>").collect()  # at most the sample
+    columns, counts = (np.frombuffer(b"".join([row[k] for row in used]), dtype=np.int32) for k in (0, 1))
+    rows = np.repeat(np.arange(len(used)), [len(row["columns"]) // 4 for row in used])
+    return fit_chain(rows, columns, counts, np.array([row["flags"] for row in used]), list(chosen_marks))
 
 
 def score_toxicity(
