@@ -9,6 +9,7 @@ is reached, the fullest one closes.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.scratch import Scratch
+from headway.llm.text import slices
 
 #: Words whose ids a worker remembers; a full memory is emptied and starts again.
 _REMEMBERED_WORDS = 300_000
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that drops white space.
+    """Token ids of texts for a lower-casing tokenizer that drops white space.
 
     Such a tokenizer never joins text across white space, so the ids of a text are
     those of its words in a row, and each distinct word is encoded once.
@@ -40,21 +42,28 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        for text in texts:
-            words = (text or "").encode().split()
-            known = self._known
-            try:
-                yield b"".join([known[w] for w in words])
-            except KeyError:
-                self._learn(set(words))
-                yield b"".join([self._known[w] for w in words])
+        split = [(text or "").encode().split() for text in texts]
+        self._learn(set().union(*split))
+        known = self._known
+        for words in split:
+            yield b"".join([known[w] for w in words])
 
     def _learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self._known]
         if len(self._known) + len(new) > _REMEMBERED_WORDS:
             self._known, new = {}, list(words)
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded))
+        # Plain ASCII words need neither normalising nor splitting, only the merges.
+        plain = [w for w in new if w.isalpha()]
+        merge = self._tokenizer.model.tokenize
+        for w in plain:
+            self._known[w] = _packed([token.id for token in merge(w.decode().lower())])
+        other = [w for w in new if not w.isalpha()]
+        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        self._known.update((w, _packed(e.ids)) for w, e in zip(other, encoded))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(
@@ -70,8 +79,8 @@ def token_pieces(
 
     Returns doc_id, piece (from 0), start (ids of the document before it), length and
     ids (little-endian unsigned 32-bit numbers). A null or empty text is one piece
-    with ``end_id`` alone. ``tokenizer_file`` must define a tokenizer that drops white
-    space; it is read once and sent to the tasks. Null and repeated ids pass through.
+    with ``end_id`` alone. ``tokenizer_file`` must define a tokenizer that
+    lower-cases and drops white space; it is read once and sent to the tasks. Null and repeated ids pass through.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -79,7 +88,7 @@ def token_pieces(
 
     def pieces(batches):
         tokenizer = WordTokenizer(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             out = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
             doc_ids = batch.column(0).to_pylist()
             for doc_id, ids in zip(doc_ids, tokenizer.encode(batch.column(1).to_pylist())):

@@ -6,7 +6,10 @@ lower-casing A-Z. ``bytes.split()`` and ``bytes.lower()`` do exactly that.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
@@ -17,6 +20,13 @@ _powers = np.ones(1, dtype=np.uint64)
 _inverse_powers = np.ones(1, dtype=np.uint64)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few whole texts are held at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def words(text: str | None) -> list[bytes]:
     """The lower-cased words of a text; no words for a null text."""
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
