@@ -30,7 +30,7 @@ def exact_groups(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    digit_bytes: int = 64,
+    digit_bytes: int = 256,
     growth: int = 16,
 ) -> DataFrame:
     """One row per document row with the group of equal texts it belongs to.
@@ -84,7 +84,8 @@ def _split(scratch: Scratch, level: int, rows: DataFrame, width: int) -> DataFra
     )
     parts = scratch.save(f"parts_{level}", parts)
     goes_on = F.col("next_part").isNotNull() & (F.length("rest") > width)
-    split = rows.join(parts, ["part", "digit"], "left").select(
+    # The parts grow with the input, so the join is a sorted one at every size.
+    split = rows.join(parts.hint("merge"), ["part", "digit"], "left").select(
         "doc_id",
         "sha",
         F.when(F.col("next_part").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
