@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from headway.llm.blocks import map_groups
 from headway.llm.components import connected_components
 from headway.llm.scratch import Scratch
-from headway.llm.text import mix64, shingle_set
+from headway.llm.text import mix64, shingle_set, slices
 
 _U = np.uint32
 
@@ -64,7 +64,7 @@ def _signatures(shingle_words: int, bands: int, rows: int):
     """A task that turns id and text into set size, two halves of a set digest, buckets."""
 
     def sign(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sizes, first, second, keys = [], [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = shingle_set(text, shingle_words)
@@ -86,7 +86,7 @@ def _shingles(shingle_words: int):
     """A task that turns id and text into the sorted set of shingle hashes."""
 
     def make(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(text, shingle_words).view(np.int64) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["rep", "shingles"]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.mixing import uniform
 from headway.llm.scratch import Scratch
+from headway.llm.text import slices
 
 _PUNCTUATION = string.punctuation.encode()
 _REMEMBERED_WORDS = 200_000
@@ -50,7 +51,7 @@ class Link:
     bias: float
 
 
-def fit_logistic(rows, columns, values, target, width: int, penalty: float = 2.0, steps: int = 300):
+def fit_logistic(rows, columns, values, target, width: int, penalty: float = 2.0, steps: int = 200):
     """Weights and bias of a ridge logistic regression on sparse counts, by Adam."""
     weights, bias = np.zeros(width), 0.0
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
@@ -116,7 +117,7 @@ def train_chain(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    sample: int = 20_000,
+    sample: int = 8_000,
     telling: int = 2_000,
     seed: int = 11,
 ) -> list[Link]:
@@ -139,7 +140,7 @@ def train_chain(
 
     def count(batches):
         total: dict[bytes, np.ndarray] = {}
-        for batch in batches:
+        for batch in slices(batches):
             flags = np.array([[1, *row] for row in zip(*[batch.column(n).to_pylist() for n in names])])
             for text, flag in zip(batch.column("_text").to_pylist(), flags):
                 for mark in text_marks(text):
@@ -164,7 +165,7 @@ def train_chain(
     place = {mark: k for k, mark in enumerate(chosen_marks)}
 
     def found(batches):
-        for batch in batches:
+        for batch in slices(batches):
             columns, counts = [], []
             for text in batch.column("_text").to_pylist():
                 marks = {place[m]: n for m, n in text_marks(text).items() if m in place}
@@ -196,22 +197,23 @@ def score_toxicity(
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         links = shared.value
-        known: dict[bytes, list[bytes]] = {}
         wanted = set().union(*[link.marks for link in links])
+        seen: set[bytes] = set()
+        telling: dict[bytes, list[bytes]] = {}
+        telling_words: set[bytes] = set()
         for batch in texts:
             out = []
             for text in batch:
                 distinct = set((text or "").lower().encode().split())
-                marks: Counter = Counter()
-                for word in distinct:
-                    own = known.get(word)
-                    if own is None:
-                        own = [m for m in word_marks(word) if m in wanted]
-                        if len(known) < _REMEMBERED_WORDS:
-                            known[word] = own
-                    if own:
-                        marks.update(own)
+                for word in distinct - seen:
+                    if own := [m for m in word_marks(word) if m in wanted]:
+                        telling[word] = own
+                        telling_words.add(word)
+                marks = Counter([m for word in distinct & telling_words for m in telling[word]])
                 out.append(chain_probabilities(links, marks) if links and distinct else [0.0] * len(categories))
+                seen |= distinct
+                if len(seen) > _REMEMBERED_WORDS:
+                    seen, telling, telling_words = set(), {}, set()
             yield pd.Series(out)
 
     scores = F.pandas_udf(score, "array<double>")
