@@ -10,20 +10,25 @@ from pyspark.sql import types as T
 def decode_json(value: Column | str, schema: T.StructType) -> Column:
     """Parse UTF-8 JSON bytes or text against a fixed schema, permissively.
 
-    Broken, empty or non-object input gives NULL fields; a field whose JSON type
+    Input that is not one complete object (see :func:`is_json_object`) gives NULL
+    fields whatever the schema, also where a parser could read its beginning; a field whose JSON type
     does not fit is NULL while its siblings survive; a JSON number in a string
     field keeps its text; undeclared fields are ignored. Catalyst prunes the
     schema to the fields a query actually uses.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value.cast("string"), schema)
+    return F.when(is_json_object(value), F.from_json(value.cast("string"), schema))
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when the bytes or text hold one well-formed JSON object.
+    """True when the bytes or text hold one well-formed JSON object and nothing else.
 
-    NULL, empty text, cut-off text and JSON that is not an object (an array, a
-    number, ``null``) give False. Field types are not checked here.
+    NULL, empty text, cut-off text, JSON that is not an object (an array, a number,
+    ``null``) and an object followed by other text give False. Field types are not
+    checked here. As an array's first element of two, the text has to be read to its
+    end and must be one value.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.json_object_keys(value.cast("string")).isNotNull(), F.lit(False))
+    text = value.cast("string")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))

@@ -41,24 +41,13 @@ class FeedPaths:
         )
 
 
-def read_feed(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a replayed feed with the fixed record schema (no inference).
 
-    Decoding JSON is the costly step. When the files give fewer input splits than
-    the cluster has cores (a few large row groups), the records are dealt out
-    round-robin so every core decodes; a feed with many splits is left as it is.
+    Decoding JSON is the costly step and runs in as many tasks as the scan has splits:
+    size them with ``spark.sql.files.maxPartitionBytes``.
     """
-    records = spark.read.schema(FEED_RECORD_SCHEMA).parquet(path)
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            splits = records.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without RDD access (Spark Connect) read the splits as they are.
-            return records
-        if splits < cores:
-            records = records.repartition(cores)
-    return records
+    return spark.read.schema(FEED_RECORD_SCHEMA).parquet(path)
 
 
 def _exact_glob(path: str) -> str:
@@ -94,6 +83,7 @@ def kafka_options(
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source with a SASL/SCRAM login.
 
@@ -102,13 +92,14 @@ def kafka_options(
     ingest started late still sees every record; ``max_offsets_per_trigger``
     bounds each micro-batch, so that replay does not arrive as one huge batch.
     ``min_partitions`` splits offset ranges so decoding uses more cores than the
-    topic has partitions.
+    topic has partitions. If the broker has expired records before they were read,
+    the stream stops, unless ``fail_on_data_loss`` is turned off.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)

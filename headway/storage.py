@@ -4,8 +4,8 @@ stores, and lineage cuts.
 Everything lands under shared storage the cluster already names:
 
 * ``spark.checkpoint.dir`` for checkpoints, stream state and stream outputs; when
-  it is unset (a local test session), a folder under the warehouse is used and
-  registered as the checkpoint directory.
+  it is unset in a local session, a folder under the warehouse is used and
+  registered as the checkpoint directory; on a cluster it must be set.
 * the warehouse (``spark.sql.warehouse.dir``) for catalog tables.
 
 Every write goes to a fresh folder named by a new run id, so a job never deletes or
@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     fallback = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     sc.setCheckpointDir(fallback)
     return fallback

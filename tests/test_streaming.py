@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from headway.sources.tables import save_table
 from headway.streaming import ingest, live
 from headway.streaming.runner import StreamRun, run_to_end, start_append
 from headway.schema import FEED_RECORD_SCHEMA
+from tests.builders import ping, records
 from tests.conftest import normal
 
 
@@ -163,3 +165,40 @@ def test_live_pairs_decode_each_batch_once(spark, sf001):
         query.explain()
     plan = out.getvalue()
     assert "ReusedExchange" in plan and plan.count("from_json(") == 1
+
+
+def test_one_fast_vehicle_clock_loses_no_pairs(spark):
+    """Made-up pings: each file holds a pair, and the first also a clock four hours fast."""
+    folder = tempfile.mkdtemp(prefix="feed-fast-clock-")
+    for k in range(5):
+        at = datetime(2024, 1, 1, 8, 12 * k, 0, tzinfo=timezone.utc)
+        time = at.strftime("%Y-%m-%dT%H:%M:%SZ")
+        pings = [
+            ping(vehicle=1, last_stop="A", next_stop=None, observed=time, next_departure=None),
+            ping(vehicle=2, last_stop="Z", next_stop="A", state="on_track", observed=time, next_departure=time),
+        ]
+        if k == 0:
+            fast = "2024-01-01T12:00:00Z"
+            pings.append(ping(vehicle=3, last_stop="C", next_stop="D", observed=fast, next_departure=fast))
+        records(spark, pings, broker_time=at).coalesce(1).write.mode("append").parquet(folder)
+    run = StreamRun(tempfile.mkdtemp(prefix="live-run-"))
+    stream = live.timed_by_broker(read_feed_stream(spark, folder, max_files_per_trigger=1))
+    with live.several_watermarks(spark):
+        run_to_end(start_append(live.live_pairs(stream), run))
+    assert spark.read.parquet(run.output).where("stop_id = 'A'").count() == 5
+
+
+def test_a_named_run_goes_on_where_it_stopped(spark, sf0001):
+    from headway.streaming import jobs as live_jobs
+
+    folder = tempfile.mkdtemp(prefix="feed-named-run-")
+    parts = split_feed(os.path.join(sf0001, "city_feed.parquet"), 2)
+    feed = os.path.join(folder, "city_feed.parquet")
+    os.mkdir(feed)
+    os.link(parts[0], os.path.join(feed, "a.parquet"))
+    name = os.path.basename(folder)
+    first = live_jobs.ingest_city_feed(spark, folder, run_id=name).count()
+    os.link(parts[1], os.path.join(feed, "b.parquet"))
+    store = live_jobs.ingest_city_feed(spark, folder, run_id=name)
+    assert 0 < first < store.count()
+    assert _multiset(store) == _multiset(flat_pings(decode_pings(read_feed(spark, feed))))
