@@ -148,7 +148,7 @@ def pack_best_fit(
     *,
     capacity: int = 4096,
     open_sequences: int = 65_536,
-    pieces_per_task: int = 200_000,
+    pieces_per_task: int = 50_000,
 ) -> DataFrame:
     """Add to each piece the sequence that holds it and its offset there.
 
