@@ -9,9 +9,10 @@ that recurs as it is. Its first occurrence stays, all others go.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headway.llm.exact_dedup import squeeze_space
 from headway.llm.scratch import Scratch
 
 _VARIABLE = "<*>"
@@ -22,11 +23,18 @@ def parsed_lines(docs: DataFrame, id_col: str, text_col: str, depth: int, min_to
 
     ``pattern`` is the line with single spaces and with variables for tokens that hold a digit.
     """
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "_text"))
-    pattern = F.trim(F.regexp_replace(F.regexp_replace("_text", r"(?<!\S)[^\s\d]*+\d\S*", _VARIABLE), r"\s+", " "))
+    # Inside the generator each line's pattern is worked out once, however often it is used.
+    patterns = F.transform(F.split(text_col, "\n"), _pattern)
+    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(patterns).alias("line", "pattern"))
     tokens = F.length("pattern") - F.length(F.replace(F.col("pattern"), F.lit(" "), F.lit(""))) + 1
     leaf = F.xxhash64(tokens, F.substring_index("pattern", " ", depth))
-    return lines.select("doc_id", "line", pattern.alias("pattern")).where(tokens >= min_tokens).withColumn("leaf", leaf)
+    return lines.where(tokens >= min_tokens).withColumn("leaf", leaf)
+
+
+def _pattern(line: Column) -> Column:
+    single = F.trim(squeeze_space(line))
+    masked = F.regexp_replace(single, r"(?<!\S)[^\s\d]*+\d\S*", _VARIABLE)
+    return F.when(single.rlike("[0-9]"), masked).otherwise(single)
 
 
 def drop_recurring_lines(
