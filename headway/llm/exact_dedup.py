@@ -83,7 +83,8 @@ def _split(scratch: Scratch, level: int, rows: DataFrame, width: int) -> DataFra
         .withColumn("next_part", F.monotonically_increasing_id())
     )
     parts = scratch.save(f"parts_{level}", parts)
-    goes_on = F.col("next_part").isNotNull() & (F.length("rest") > width)
+    # A text of just ``width`` bytes goes on too, with nothing left: longer texts can share its digit.
+    goes_on = F.col("next_part").isNotNull() & (F.length("rest") >= width)
     # The parts grow with the input, so the join is a sorted one at every size.
     split = rows.join(parts.hint("merge"), ["part", "digit"], "left").select(
         "doc_id",

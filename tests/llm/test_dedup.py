@@ -49,6 +49,15 @@ def test_exact_groups(spark):
         assert tuple(row) == (row.doc_id, min(group), len(group), row.doc_id == min(group), digest)
 
 
+def test_a_text_is_no_copy_of_a_longer_one_that_begins_with_it(spark):
+    texts = {1: "abcdefgh", 2: "abcd", 3: "abcd", 4: "abcdefghijkl" * 3, 5: "abcdefghijkl" * 3 + "m"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = exact_groups(docs, digit_bytes=4, growth=8).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in rows} == {
+        1: (1, 1, True), 2: (2, 2, True), 3: (2, 2, False), 4: (4, 1, True), 5: (5, 1, True)
+    }
+
+
 def test_near_duplicate_groups(spark):
     texts = made_up_texts()
     split = {k: (v or "").encode().lower().split() for k, v in texts.items()}
