@@ -5,6 +5,9 @@ that hold a digit read as a variable. Lines that end in one leaf share a templat
 the tokens that most of the leaf's distinct lines have in a place, and variables
 elsewhere. A template that recurs across documents is boilerplate, and so is a line
 that recurs as it is. Its first occurrence stays, all others go.
+
+Rows of numbers have no words to tell them apart. Lines that are mostly variables
+therefore have no template and recur only with the same numbers.
 """
 
 from __future__ import annotations
@@ -18,23 +21,40 @@ from headway.llm.scratch import Scratch
 _VARIABLE = "<*>"
 
 
-def parsed_lines(docs: DataFrame, id_col: str, text_col: str, depth: int, min_tokens: int) -> DataFrame:
+def parsed_lines(
+    docs: DataFrame, id_col: str, text_col: str, depth: int, min_tokens: int, min_fixed: float
+) -> DataFrame:
     """Every line of at least ``min_tokens`` tokens: doc_id, line, leaf and pattern.
 
-    ``pattern`` is the line with single spaces and with variables for tokens that hold a digit.
+    ``pattern`` is the line with single spaces and with variables for tokens that hold a
+    digit. A line with less than ``min_fixed`` of its tokens left is its own pattern,
+    alone in its leaf.
     """
     # Inside the generator each line's pattern is worked out once, however often it is used.
-    patterns = F.transform(F.split(text_col, "\n"), _pattern)
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(patterns).alias("line", "pattern"))
-    tokens = F.length("pattern") - F.length(F.replace(F.col("pattern"), F.lit(" "), F.lit(""))) + 1
+    single = F.transform(F.split(text_col, "\n"), lambda line: F.trim(squeeze_space(line)))
+    both = F.transform(single, lambda line: F.struct(line.alias("wording"), _masked(line).alias("pattern")))
+    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(both).alias("line", "both"))
+    lines = lines.select("doc_id", "line", "both.wording", "both.pattern")
+    tokens = _times("pattern", " ") + 1
+    has_template = tokens - _times("pattern", _VARIABLE) >= min_fixed * tokens
     leaf = F.xxhash64(tokens, F.substring_index("pattern", " ", depth))
-    return lines.where(tokens >= min_tokens).withColumn("leaf", leaf)
+    return lines.where(tokens >= min_tokens).select(
+        "doc_id",
+        "line",
+        F.when(has_template, leaf).otherwise(F.xxhash64(F.lit(0), "wording")).alias("leaf"),
+        F.when(has_template, F.col("pattern")).otherwise(F.col("wording")).alias("pattern"),
+    )
+
+
+def _masked(line: Column) -> Column:
+    masked = F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*", _VARIABLE)
+    return F.when(line.rlike("[0-9]"), masked).otherwise(line)
 
 
-def _pattern(line: Column) -> Column:
-    single = F.trim(squeeze_space(line))
-    masked = F.regexp_replace(single, r"(?<!\S)[^\s\d]*+\d\S*", _VARIABLE)
-    return F.when(single.rlike("[0-9]"), masked).otherwise(single)
+def _times(col: str, part: str) -> Column:
+    """How often ``part`` stands in the column's text."""
+    without = F.replace(F.col(col), F.lit(part), F.lit(""))
+    return ((F.length(col) - F.length(without)) / len(part)).cast("int")
 
 
 def drop_recurring_lines(
@@ -46,24 +66,27 @@ def drop_recurring_lines(
     min_tokens: int = 4,
     min_docs: int = 2,
     likeness: float = 0.7,
+    min_fixed: float = 0.5,
 ) -> DataFrame:
     """The documents without lines whose template occurs in ``min_docs`` or more of them.
 
     Returns doc_id, text, n_lines (before) and n_dropped. A line follows its leaf's
     template if it has at least ``likeness`` of its tokens in common with it, in the
-    same places, and the template fixes that many. The occurrence in the document with
+    same places, and the template fixes that many. At least ``min_fixed`` of its tokens
+    must be words in common, not variables; otherwise only the same line, numbers
+    included if it is mostly numbers, counts as a recurrence. The occurrence in the document with
     the smallest id stays, as do lines of fewer than ``min_tokens`` tokens. A null
     text stays null with no lines. Rows without an id are neither counted nor changed.
     Rows that repeat an id are treated as one document.
     """
     scratch = Scratch(docs.sparkSession, "line_templates")
-    lines = parsed_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, depth, min_tokens)
+    lines = parsed_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, depth, min_tokens, min_fixed)
     keyed = lines.select("doc_id", "line", "leaf", F.xxhash64("pattern").alias("wording"))
     across = keyed.groupBy("leaf").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     across = scratch.save("leaves", across.select("leaf"))
     keyed = scratch.save("lines", keyed.join(across, "leaf", "left_semi"))
     wordings = scratch.save("wordings", _wordings(lines.join(across, "leaf", "left_semi")))
-    follows = scratch.save("follows", _followers(wordings, likeness))
+    follows = scratch.save("follows", _followers(wordings, likeness, min_fixed))
     # A line belongs to its leaf's template if it follows it, else to its own wording.
     owned = keyed.join(follows, ["leaf", "wording"], "left").withColumn(
         "template", F.when(F.col("follows"), F.col("leaf")).otherwise(F.xxhash64("leaf", "wording"))
@@ -99,7 +122,7 @@ def _wordings(lines: DataFrame) -> DataFrame:
     return lines.groupBy("leaf", F.xxhash64("pattern").alias("wording")).agg(F.first("pattern").alias("pattern"))
 
 
-def _followers(wordings: DataFrame, likeness: float) -> DataFrame:
+def _followers(wordings: DataFrame, likeness: float, min_fixed: float) -> DataFrame:
     """The distinct lines that follow the template of their leaf.
 
     A token belongs to the template if more than half of the leaf's distinct lines
@@ -114,10 +137,12 @@ def _followers(wordings: DataFrame, likeness: float) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("times"), F.first("wordings").alias("wordings"))
         .where("2 * times > wordings").select("leaf", "place", "token", F.lit(1).alias("fixed"))
     )
+    size = F.count(F.lit(1))
+    words = F.count(F.when(F.col("token") != _VARIABLE, F.col("fixed")))
     return (
         tokens.join(usual, ["leaf", "place", "token"], "left")
         .groupBy("leaf", "wording")
-        .agg((F.count("fixed") >= likeness * F.count(F.lit(1))).alias("follows"))
+        .agg(((F.count("fixed") >= likeness * size) & (words >= min_fixed * size)).alias("follows"))
         .where("follows")
     )
 

@@ -55,6 +55,17 @@ def test_recurring_lines_stay_only_in_their_first_document(spark):
     }
 
 
+def test_rows_of_numbers_recur_only_with_the_same_numbers(spark):
+    lines = {
+        1: "12.5 13.1 14.9 15.0\n1 0 0 0 0\nIron 7 8 9 10",
+        2: "2.5 3.1 4.9 5.0\n1 0 0 0 7\nIron 1 2 3 4",
+        3: "12.5  13.1 14.9 15.0\n2 0 0 0 0\nIron 5 5 5 5",
+    }
+    docs = spark.createDataFrame(list(lines.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert found == {1: lines[1], 2: lines[2], 3: "2 0 0 0 0\nIron 5 5 5 5"}
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = {
         "LICENSE": "Released under the MIT License.",
