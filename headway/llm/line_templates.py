@@ -7,7 +7,8 @@ elsewhere. A template that recurs across documents is boilerplate, and so is a l
 that recurs as it is. Its first occurrence stays, all others go.
 
 Rows of numbers have no words to tell them apart. Lines that are mostly variables
-therefore have no template and recur only with the same numbers.
+therefore have no template and recur only with the same numbers. Short lines have
+none either: they recur only word for word.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ _VARIABLE = "<*>"
 def parsed_lines(
     docs: DataFrame, id_col: str, text_col: str, depth: int, min_tokens: int, min_fixed: float
 ) -> DataFrame:
-    """Every line of at least ``min_tokens`` tokens: doc_id, line, leaf and pattern.
+    """Every line that is not blank: doc_id, line, leaf and pattern.
 
     ``pattern`` is the line with single spaces and with variables for tokens that hold a
-    digit. A line with less than ``min_fixed`` of its tokens left is its own pattern,
-    alone in its leaf.
+    digit. A line of fewer than ``min_tokens`` tokens, or with less than ``min_fixed`` of
+    them left, is its own pattern, alone in its leaf.
     """
     # Inside the generator each line's pattern is worked out once, however often it is used.
     single = F.transform(F.split(text_col, "\n"), lambda line: F.trim(squeeze_space(line)))
@@ -36,9 +37,9 @@ def parsed_lines(
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(both).alias("line", "both"))
     lines = lines.select("doc_id", "line", "both.wording", "both.pattern")
     tokens = _times("pattern", " ") + 1
-    has_template = tokens - _times("pattern", _VARIABLE) >= min_fixed * tokens
+    has_template = (tokens >= min_tokens) & (tokens - _times("pattern", _VARIABLE) >= min_fixed * tokens)
     leaf = F.xxhash64(tokens, F.substring_index("pattern", " ", depth))
-    return lines.where(tokens >= min_tokens).select(
+    return lines.where("wording != ''").select(
         "doc_id",
         "line",
         F.when(has_template, leaf).otherwise(F.xxhash64(F.lit(0), "wording")).alias("leaf"),
@@ -73,11 +74,11 @@ def drop_recurring_lines(
     Returns doc_id, text, n_lines (before) and n_dropped. A line follows its leaf's
     template if it has at least ``likeness`` of its tokens in common with it, in the
     same places, and the template fixes that many. At least ``min_fixed`` of its tokens
-    must be words in common, not variables; otherwise only the same line, numbers
-    included if it is mostly numbers, counts as a recurrence. The occurrence in the document with
-    the smallest id stays, as do lines of fewer than ``min_tokens`` tokens. A null
-    text stays null with no lines. Rows without an id are neither counted nor changed.
-    Rows that repeat an id are treated as one document.
+    must be words in common, not variables. Lines of fewer than ``min_tokens`` tokens and
+    lines that are mostly numbers recur only as they are. The occurrence in the document
+    with the smallest id stays, as do blank lines. A null text stays null with no lines.
+    Rows without an id are neither counted nor changed. Rows that repeat an id are
+    treated as one document.
     """
     scratch = Scratch(docs.sparkSession, "line_templates")
     lines = parsed_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, depth, min_tokens, min_fixed)

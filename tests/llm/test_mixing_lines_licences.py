@@ -47,7 +47,7 @@ def test_recurring_lines_stay_only_in_their_first_document(spark):
     found = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(docs).collect()}
     assert found == {
         1: (lines[1], 0),
-        2: ("Another line of its own\nshort line", 1),
+        2: ("Another line of its own", 2),
         3: (lines[3], 0),
         4: ("", 2),
         5: (None, 0),
@@ -66,6 +66,13 @@ def test_rows_of_numbers_recur_only_with_the_same_numbers(spark):
     assert found == {1: lines[1], 2: lines[2], 3: "2 0 0 0 0\nIron 5 5 5 5"}
 
 
+def test_short_lines_recur_word_for_word(spark):
+    lines = {1: "All rights reserved.\n\nPage 1\nHome", 2: "Page 2\n\n All rights  reserved.", 3: "Home\nPage 1\nHome page"}
+    docs = spark.createDataFrame(list(lines.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert found == {1: lines[1], 2: "Page 2\n", 3: "Home page"}
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = {
         "LICENSE": "Released under the MIT License.",
