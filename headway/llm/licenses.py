@@ -18,6 +18,19 @@ from pyspark.sql import functions as F
 from headway.llm.scratch import Scratch
 from headway.llm.text import slices
 
+
+def _gnu_headers(name: str, version: str, work: str = "program") -> list[str]:
+    """The header that a GNU licence asks for in every file: its grant, and all of it.
+
+    The licences' headers differ in few words, so each needs its own.
+    """
+    grant = f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License"
+    later = f"{grant}, or (at your option) any later version."
+    warranty = f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
+    copy = f"You should have received a copy of the GNU {name} along with this {work}. If not, see <https://www.gnu.org/licenses/>."
+    return [grant, later, f"{later} {warranty} {copy}"]
+
+
 #: Licence notices as projects write them, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": [
@@ -30,10 +43,24 @@ NOTICES = {
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        *_gnu_headers("General Public License", "3"),
+    ],
+    "GPL-2.0": [
+        "This program is licensed under the GNU General Public License, version 2.",
+        *_gnu_headers("General Public License", "2"),
+    ],
+    "LGPL-2.1": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        *_gnu_headers("Lesser General Public License", "2.1", "library"),
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        *_gnu_headers("Lesser General Public License", "3"),
+    ],
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        *_gnu_headers("Affero General Public License", "3"),
     ],
-    "GPL-2.0": ["This program is licensed under the GNU General Public License, version 2."],
-    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1."],
     "BSD-3-Clause": [
         "Released under the 3-Clause BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",

@@ -91,3 +91,28 @@ def test_licences_come_from_the_nearest_directory(spark):
         "a/b/own.py": ("GPL-3.0", "a/b/own.py"),
         "a/empty": ("MIT", ""),
     }
+
+
+def test_each_gnu_header_gets_its_own_licence(spark):
+    grant = """/* This {work} is free software{mark} you can redistribute it and/or
+ * modify it under the terms of the GNU {name}
+ * as published by the Free Software Foundation; either version {version}
+ * of the License, or (at your option) any later version.
+"""
+    rest = """ *
+ * This {work} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {name} for more details. */
+"""
+    headers = {
+        "GPL-2.0": {"work": "program", "mark": ";", "name": "General Public License", "version": "2"},
+        "GPL-3.0": {"work": "program", "mark": ":", "name": "General Public License", "version": "3"},
+        "LGPL-2.1": {"work": "library", "mark": ";", "name": "Lesser General Public License", "version": "2.1"},
+        "LGPL-3.0": {"work": "program", "mark": ":", "name": "Lesser General Public License", "version": "3"},
+        "AGPL-3.0": {"work": "program", "mark": ":", "name": "Affero General Public License", "version": "3"},
+    }
+    files = [(f"{k}/{n}.c", text.format(**words)) for k, words in headers.items() for n, text in enumerate([grant, grant + rest])]
+    files += [(f"other/{k}.c", f"int x{k};") for k in range(40)]
+    rows = scan_licences(spark.createDataFrame(files, "path string, text string")).where("licence is not null").collect()
+    assert {r.path: r.licence for r in rows} == {path: path.split("/")[0] for path, _ in files[:10]}
