@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from headway.llm import toxicity
 from headway.llm.language_id import identify_languages
 from headway.llm.subword_lm import PieceLattice, hashed_fold, score_texts
 from headway.llm.toxicity import score_toxicity, train_chain
@@ -86,3 +87,11 @@ def test_toxicity_on_texts_that_were_not_labelled(spark):
     assert {r.doc_id: r.rejected for r in found} == {k: bool(t) for k, _, t in rows} | {700: False, 701: False}
     untrained = score_toxicity(docs, train_chain(docs, labels.limit(0), categories), list(categories))
     assert not untrained.where(F.col("rejected")).count()
+
+
+def test_toxicity_trains_on_all_of_fifteen_thousand_labels(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(toxicity, "fit_chain", lambda rows, columns, counts, flags, marks: used.append(len(flags)))
+    docs = spark.range(15_000).selectExpr("id as doc_id", "concat('text ', id) as text", "int(id % 5 = 0) as toxic")
+    train_chain(docs, docs.select("doc_id", "toxic"), {"toxic": "toxic = 1"})
+    assert used == [15_000]
