@@ -6,8 +6,9 @@ text, and each distinct word of the whole corpus is encoded once:
 
 1. Texts are cut up in blocks of some megabytes. A block lists its distinct words, and
    its texts become positions in that list, most frequent words first.
-2. The lists of all blocks are shuffled by word. Equal words lie next to each other and
-   are encoded once. A frequent word is one row per block, however often it occurs.
+2. The lists are shuffled by word: each is cut into parts by a hash, and a task encodes
+   the distinct words of one part of all blocks. However frequent, a word is one entry
+   per block.
 3. The ids go back to their blocks, where they take the words' places in the texts.
 """
 
@@ -20,6 +21,7 @@ import re
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +128,30 @@ def _unpacked(data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(raw, dtype=np.uint8).reshape(4, count).T.copy().view("<u4").ravel()
 
 
+def _packed_list(items: list[bytes]) -> tuple[bytes, bytes]:
+    """The lengths of byte strings, and the strings in a row."""
+    sizes = np.fromiter(map(len, items), dtype=np.int64, count=len(items))
+    return _packed(sizes), pa.compress(b"".join(items), codec="zstd", asbytes=True)
+
+
+def _unpacked_list(sizes: bytes, data: bytes, count: int) -> list[bytes]:
+    ends = np.cumsum(_unpacked(sizes, count), dtype=np.int64).tolist()
+    raw = pa.decompress(data, decompressed_size=ends[-1], codec="zstd", asbytes=True)
+    return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
+
+class _WordIds(dict):
+    """The packed ids of words, each encoded when it is first asked for."""
+
+    def __init__(self, ranks: bytes):
+        super().__init__()
+        self.encode = encoding(ranks).encode_ordinary
+
+    def __missing__(self, word: bytes) -> bytes:
+        self[word] = np.array(self.encode(word.decode()), dtype="<u4").tobytes()
+        return self[word]
+
+
 @lru_cache(maxsize=2)
 def token_bytes(ranks: bytes) -> tuple[bytes, ...]:
     """The bytes of every token id, from a rank file: a base64 token and its id per line."""
@@ -146,34 +172,44 @@ def encode_texts(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_chars: int = 8_000_000,
+    block_chars: int = 16_000_000,
+    part_chars: int = 4_000_000,
 ) -> DataFrame:
     """Every whole text's token ids, as if its text were encoded in one go.
 
     Returns doc_id, n_tokens and ids (little-endian unsigned 32-bit numbers), a row for
     each row of ``docs``. Null and empty texts have no ids; null and repeated doc_ids
-    pass through; other columns are ignored. ``ranks_file`` is read once and sent to
-    the tasks. A task holds one block: ``block_chars`` characters, or one longer text.
+    pass through; other columns are ignored. ``ranks_file`` is read once and sent to the
+    tasks. A task holds one block: ``block_chars`` characters, or one longer text. Words
+    are hashed into a part for every ``part_chars`` characters of the corpus.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(Path(ranks_file).read_bytes())
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_chars
 
     def rows(block: Block, number: int, schema: pa.Schema):
         words, lengths, positions = block.layout()
-        texts_row = ([number], [None], [None], [block.doc_ids], [lengths], [_packed(positions)])
-        word_rows = ([number] * len(words), range(len(words)), words, *[[None] * len(words)] * 3)
-        for columns in (texts_row, word_rows):
-            arrays = [pa.array(c, field.type) for c, field in zip(columns, schema)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+        words = [word.encode() for word in words]
+        part_of = np.fromiter(map(crc32, words), dtype=np.int64, count=len(words)) % parts
+        order = np.argsort(part_of, kind="stable")
+        cuts = np.flatnonzero(np.diff(part_of[order], prepend=-1, append=-1)).tolist()
+        yield pa.RecordBatch.from_pylist(
+            [{"block": number, "count": len(words), "doc_ids": block.doc_ids, "lengths": lengths, "positions": _packed(positions), "parts": _packed(part_of)}],
+            schema=schema,
+        )
+        for a, b in zip(cuts, cuts[1:]):
+            sizes, data = _packed_list([words[k] for k in order[a:b]])
+            row = {"block": number, "part": part_of[order[a]], "count": b - a, "sizes": sizes, "data": data}
+            yield pa.RecordBatch.from_pylist([row], schema=schema)
 
     def cut_up(batches):
         number, block = TaskContext.get().partitionId() << 32, Block()
         for batch in slices(batches):
             schema = pa.schema(
-                [("block", pa.int64()), ("word_at", pa.int32()), ("word", pa.string()),
-                 ("doc_ids", pa.list_(batch.schema[0].type)), ("lengths", pa.list_(pa.int64())), ("positions", pa.binary())]
+                [("block", pa.int64()), ("part", pa.int64()), ("count", pa.int64()), ("sizes", pa.binary()), ("data", pa.binary()),
+                 ("doc_ids", pa.list_(batch.schema[0].type)), ("lengths", pa.list_(pa.int64())), ("positions", pa.binary()), ("parts", pa.binary())]
             )
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 block.add(doc_id, text)
@@ -183,50 +219,47 @@ def encode_texts(
         if block.texts:
             yield from rows(block, number, schema)
 
-    layout = f"doc_ids array<{id_type}>, lengths array<bigint>, positions binary"
+    list_schema = "block long, part long, count long, sizes binary, data binary"
     # Written, so that a repeated task cannot number blocks or words anew for one reader only.
     blocks = Scratch(spark, "byte_bpe").save(
-        "blocks", texts.mapInArrow(cut_up, f"block long, word_at int, word string, {layout}")
+        "blocks",
+        texts.mapInArrow(cut_up, f"{list_schema}, doc_ids array<{id_type}>, lengths array<bigint>, positions binary, parts binary"),
     )
 
     def encode(batches):
-        encode_word = encoding(shared.value).encode_ordinary
-        last, ids = None, b""
+        part, known = None, None
         for batch in batches:
-            found = []
-            for word in batch.column("word").to_pylist():
-                if word != last:
-                    last, ids = word, np.array(encode_word(word), dtype="<u4").tobytes()
-                found.append(ids)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("word_at"), pa.array(found, pa.binary())], names=["block", "word_at", "ids"]
-            )
+            for row in batch.to_pylist():
+                if row["part"] != part:
+                    part, known = row["part"], _WordIds(shared.value)
+                words = _unpacked_list(row["sizes"], row["data"], row["count"])
+                row["sizes"], row["data"] = _packed_list([known[word] for word in words])
+                yield pa.RecordBatch.from_pylist([row], schema=batch.schema)
 
     encoded = (
-        blocks.where("word is not null")
-        .select("block", "word_at", "word")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode, "block long, word_at int, ids binary")
+        blocks.where("part is not null")
+        .select("block", "part", "count", "sizes", "data")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(encode, list_schema)
     )
 
     def reassemble(group: pa.Table) -> pa.RecordBatch:
-        word_ids: list = [b""] * group.num_rows
-        for at, ids in zip(group["word_at"].to_pylist(), group["ids"].to_pylist()):
-            if at is not None:
-                word_ids[at] = ids
-        texts_row = group.filter(group["positions"].is_valid())
-        lengths = texts_row["lengths"][0].as_py()
-        positions = _unpacked(texts_row["positions"][0].as_py(), sum(lengths))
-        ends = np.cumsum([0, *lengths]).tolist()
-        found = [b"".join(map(word_ids.__getitem__, positions[a:b].tolist())) for a, b in zip(ends, ends[1:])]
-        doc_ids = texts_row["doc_ids"].combine_chunks().flatten()
+        (layout,) = group.filter(group["part"].is_null()).to_pylist()
+        places = np.argsort(_unpacked(layout["parts"], layout["count"]), kind="stable")
+        word_ids, start = np.empty(layout["count"], dtype=object), 0
+        for row in group.filter(group["part"].is_valid()).select(["part", "count", "sizes", "data"]).sort_by("part").to_pylist():
+            end = start + row["count"]
+            word_ids[places[start:end]] = _unpacked_list(row["sizes"], row["data"], row["count"])
+            start = end
+        positions = _unpacked(layout["positions"], sum(layout["lengths"]))
+        ends = np.cumsum([0, *layout["lengths"]]).tolist()
+        found = [b"".join(word_ids[positions[a:b]].tolist()) for a, b in zip(ends, ends[1:])]
+        doc_ids = pa.array(layout["doc_ids"], group.schema.field("doc_ids").type.value_type)
         return pa.RecordBatch.from_arrays([doc_ids, pa.array(found, pa.binary())], names=["doc_id", "ids"])
 
-    parts = encoded.unionByName(
-        blocks.where("positions is not null").select("block", "doc_ids", "lengths", "positions"), allowMissingColumns=True
-    )
-    ids = map_groups(parts, "block", reassemble, f"doc_id {id_type}, ids binary")
+    lists = encoded.unionByName(blocks.where("part is null"), allowMissingColumns=True)
+    ids = map_groups(lists, "block", reassemble, f"doc_id {id_type}, ids binary")
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 

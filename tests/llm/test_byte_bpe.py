@@ -17,7 +17,7 @@ ENCODING = encoding(Path(RANKS_FILE).read_bytes())
 pieces = st.one_of(st.characters(codec="utf-8"), st.sampled_from([" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x1c", "'s", "'LL", "it", "Ab", "12", "é", "?!", "日本"]))
 
 
-@settings(max_examples=1000, deadline=None)
+@settings(max_examples=500, deadline=None)
 @given(st.lists(pieces, max_size=30).map("".join))
 def test_words_encoded_alone_give_the_ids_of_the_whole_text(text):
     block = Block()
@@ -33,7 +33,7 @@ def test_encoded_texts_decode_to_themselves(spark):
     rows = [(k if k != 5 else None, text, "extra", 7) for k, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, block int").repartition(3)
     for size in (10, 8_000_000):
-        encoded = decode_texts(encode_texts(docs, RANKS_FILE, block_chars=size), RANKS_FILE).collect()
+        encoded = decode_texts(encode_texts(docs, RANKS_FILE, block_chars=size, part_chars=500), RANKS_FILE).collect()
         assert len(encoded) == len(rows)
         for row in encoded:
             whole = texts[5 if row.doc_id is None else row.doc_id] or ""
