@@ -18,8 +18,9 @@ import base64
 import hashlib
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
+from hashlib import blake2b
 from pathlib import Path
 from zlib import crc32
 
@@ -32,7 +33,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.blocks import map_groups
-from headway.llm.scratch import Scratch
 from headway.llm.text import slices
 
 #: How the vocabularies that this module reads cut up a text before merging bytes.
@@ -52,22 +52,26 @@ class _Chunks(dict):
         self.block, self.lead = block, lead
 
     def __missing__(self, chunk: str) -> int:
-        words, chunk_words = self.block.words, self.block.chunk_words
-        chunk_words.append([words.setdefault(w, len(words)) for w in _WORD.findall(self.lead + chunk)])
-        self[chunk] = len(chunk_words) - 1
+        words = self.block.words
+        found = [words.setdefault(w, len(words)) for w in _WORD.findall(self.lead + chunk)]
+        self.block.chunk_words.extend(found)
+        self.block.chunk_sizes.append(len(found))
+        self[chunk] = len(self.block.chunk_sizes) - 1
         return self[chunk]
 
 
 class Block:
     """Some texts as positions in a list of their distinct words."""
 
-    def __init__(self) -> None:
+    def __init__(self, task: int = 0, number: int = 0) -> None:
+        self.number = number
         self.words: dict[str, int] = {}
-        self.chunk_words: list[list[int]] = []
+        self.chunk_words, self.chunk_sizes = array("i"), array("i")  # of all chunks in a row
         self.bare, self.spaced = _Chunks(self, ""), _Chunks(self, " ")
         self.texts: list[np.ndarray] = []
         self.doc_ids: list = []
         self.size = 0
+        self.digest = blake2b(f"{task} {number} ".encode(), digest_size=8)
 
     def add(self, doc_id, text: str) -> None:
         """Take in a text.
@@ -100,11 +104,11 @@ class Block:
         self.texts.append(np.array(found, dtype=np.int32))
         self.doc_ids.append(doc_id)
         self.size += len(text)
+        self.digest.update(f"{doc_id} {len(text)} {text}".encode())
 
     def layout(self) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The distinct words by falling frequency, words per text, and all texts' positions in a row."""
-        sizes = np.fromiter(map(len, self.chunk_words), dtype=np.int64, count=len(self.chunk_words))
-        flat = np.fromiter(chain.from_iterable(self.chunk_words), dtype=np.int64, count=int(sizes.sum()))
+        flat, sizes = np.array(self.chunk_words), np.array(self.chunk_sizes, dtype=np.int64)
         starts = np.cumsum(sizes) - sizes
         chunks = np.concatenate(self.texts) if self.texts else np.empty(0, dtype=np.int32)
         ends = np.concatenate([[0], np.cumsum(sizes[chunks])])
@@ -172,7 +176,7 @@ def encode_texts(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_chars: int = 16_000_000,
+    block_chars: int = 8_000_000,
     part_chars: int = 4_000_000,
 ) -> DataFrame:
     """Every whole text's token ids, as if its text were encoded in one go.
@@ -182,6 +186,10 @@ def encode_texts(
     pass through; other columns are ignored. ``ranks_file`` is read once and sent to the
     tasks. A task holds one block: ``block_chars`` characters, or one longer text. Words
     are hashed into a part for every ``part_chars`` characters of the corpus.
+
+    A block is named by a digest of its texts. If Spark repeats a lost task and ``docs``
+    returns its rows in another order, which files never do, the job stops with an error
+    instead of mixing two versions of a block.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(Path(ranks_file).read_bytes())
@@ -189,23 +197,27 @@ def encode_texts(
     id_type = texts.schema["doc_id"].dataType.simpleString()
     parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_chars
 
-    def rows(block: Block, number: int, schema: pa.Schema):
+    list_schema = "block long, part long, count long, sizes binary, data binary"
+    layout_schema = f"doc_ids array<{id_type}>, lengths array<bigint>, positions binary, parts binary"
+
+    def rows(block: Block, schema: pa.Schema):
         words, lengths, positions = block.layout()
         words = [word.encode() for word in words]
         part_of = np.fromiter(map(crc32, words), dtype=np.int64, count=len(words)) % parts
         order = np.argsort(part_of, kind="stable")
         cuts = np.flatnonzero(np.diff(part_of[order], prepend=-1, append=-1)).tolist()
-        yield pa.RecordBatch.from_pylist(
-            [{"block": number, "count": len(words), "doc_ids": block.doc_ids, "lengths": lengths, "positions": _packed(positions), "parts": _packed(part_of)}],
-            schema=schema,
-        )
+        number = int.from_bytes(block.digest.digest(), "little", signed=True)
+        layout = {"doc_ids": block.doc_ids, "lengths": lengths, "positions": _packed(positions), "parts": _packed(part_of)}
+        # The layout passes through the task of any one part, and is not a list of words.
+        found = [{"block": number, "part": number % parts, "count": len(words), **layout}]
         for a, b in zip(cuts, cuts[1:]):
             sizes, data = _packed_list([words[k] for k in order[a:b]])
-            row = {"block": number, "part": part_of[order[a]], "count": b - a, "sizes": sizes, "data": data}
-            yield pa.RecordBatch.from_pylist([row], schema=schema)
+            found.append({"block": number, "part": part_of[order[a]], "count": b - a, "sizes": sizes, "data": data})
+        yield pa.RecordBatch.from_pylist(found, schema=schema)
 
     def cut_up(batches):
-        number, block = TaskContext.get().partitionId() << 32, Block()
+        task = TaskContext.get().partitionId()
+        block = Block(task)
         for batch in slices(batches):
             schema = pa.schema(
                 [("block", pa.int64()), ("part", pa.int64()), ("count", pa.int64()), ("sizes", pa.binary()), ("data", pa.binary()),
@@ -214,22 +226,19 @@ def encode_texts(
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 block.add(doc_id, text)
                 if block.size >= block_chars:
-                    yield from rows(block, number, schema)
-                    number, block = number + 1, Block()
+                    yield from rows(block, schema)
+                    block = Block(task, block.number + 1)
         if block.texts:
-            yield from rows(block, number, schema)
-
-    list_schema = "block long, part long, count long, sizes binary, data binary"
-    # Written, so that a repeated task cannot number blocks or words anew for one reader only.
-    blocks = Scratch(spark, "byte_bpe").save(
-        "blocks",
-        texts.mapInArrow(cut_up, f"{list_schema}, doc_ids array<{id_type}>, lengths array<bigint>, positions binary, parts binary"),
-    )
+            yield from rows(block, schema)
 
     def encode(batches):
         part, known = None, None
         for batch in batches:
-            for row in batch.to_pylist():
+            for at, is_list in enumerate(batch.column("data").is_valid().to_pylist()):
+                if not is_list:
+                    yield batch.slice(at, 1)
+                    continue
+                (row,) = batch.slice(at, 1).to_pylist()
                 if row["part"] != part:
                     part, known = row["part"], _WordIds(shared.value)
                 words = _unpacked_list(row["sizes"], row["data"], row["count"])
@@ -237,18 +246,21 @@ def encode_texts(
                 yield pa.RecordBatch.from_pylist([row], schema=batch.schema)
 
     encoded = (
-        blocks.where("part is not null")
-        .select("block", "part", "count", "sizes", "data")
+        texts.mapInArrow(cut_up, f"{list_schema}, {layout_schema}")
         .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(encode, list_schema)
+        .mapInArrow(encode, f"{list_schema}, {layout_schema}")
     )
 
     def reassemble(group: pa.Table) -> pa.RecordBatch:
-        (layout,) = group.filter(group["part"].is_null()).to_pylist()
+        lists = group.filter(group["data"].is_valid()).select(["part", "count", "sizes", "data"]).sort_by("part")
+        layouts = group.filter(group["data"].is_null()).to_pylist()
+        if len(layouts) != 1 or sum(lists["count"].to_pylist()) != layouts[0]["count"]:
+            raise RuntimeError("the texts came in another order when a task was repeated; write them to a table first")
+        layout = layouts[0]
         places = np.argsort(_unpacked(layout["parts"], layout["count"]), kind="stable")
         word_ids, start = np.empty(layout["count"], dtype=object), 0
-        for row in group.filter(group["part"].is_valid()).select(["part", "count", "sizes", "data"]).sort_by("part").to_pylist():
+        for row in lists.to_pylist():
             end = start + row["count"]
             word_ids[places[start:end]] = _unpacked_list(row["sizes"], row["data"], row["count"])
             start = end
@@ -258,8 +270,7 @@ def encode_texts(
         doc_ids = pa.array(layout["doc_ids"], group.schema.field("doc_ids").type.value_type)
         return pa.RecordBatch.from_arrays([doc_ids, pa.array(found, pa.binary())], names=["doc_id", "ids"])
 
-    lists = encoded.unionByName(blocks.where("part is null"), allowMissingColumns=True)
-    ids = map_groups(lists, "block", reassemble, f"doc_id {id_type}, ids binary")
+    ids = map_groups(encoded, "block", reassemble, f"doc_id {id_type}, ids binary")
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
