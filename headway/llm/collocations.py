@@ -30,8 +30,8 @@ _STOP = " . "
 _STOPS = str.maketrans(dict.fromkeys(",;:!?\n\x0b\x0c\r", "."))
 _U = np.uint64
 _BIT = np.array([128, 64, 32, 16, 8, 4, 2, 1], dtype=np.uint8)
-#: Rows of a frequent word are spread over this many join keys.
-_SPREAD = 16
+#: Counters of a summary, as a multiple of those that keep every frequent phrase. More of them let fewer rare ones pass.
+_ROOM = 4
 
 
 def _marked(text: str) -> str:
@@ -184,7 +184,7 @@ def _frequent_slots(texts: DataFrame, least: int, slot_bits: int, part_mass: int
                 if not row["body"]:
                     mass += row["mass"]
                     continue
-                summary = summary or Summary(mass // least + 1)
+                summary = summary or Summary(_ROOM * mass // least + 1)
                 n = row["size"]
                 raw = pa.decompress(row["data"], decompressed_size=8 * n, codec="zstd", asbytes=True)
                 columns = np.frombuffer(raw, dtype=np.uint8).reshape(8, n).T.copy().view("<u4")
@@ -210,7 +210,7 @@ def frequent_phrases(
     text_col: str = "text",
     lang_col: str = "lang",
     slot_bits: int = 28,
-    part_mass: int = 1 << 24,
+    part_mass: int = 1 << 23,
     stretch: int = 1 << 20,
 ) -> DataFrame:
     """Exact counts of all phrases of 1 to 3 words that occur ``least`` times or more per lang.
@@ -237,7 +237,7 @@ def frequent_phrases(
                 starts = starts[slots[at >> _U(3)] & _BIT[at & _U(7)] != 0]
                 each = (words[starts + k].tolist() for k in range(size))
                 held.setdefault((lang, size), Counter()).update(map(b" ".join, zip(*each)))
-            if sum(map(len, held.values())) > 500_000:
+            if sum(map(len, held.values())) > 1_000_000:
                 yield from rows(held)
                 held = {}
         yield from rows(held)
@@ -277,16 +277,12 @@ def collocations(counts: DataFrame, *, top: int = 2000, least: int = 10, covered
     def part(first, length):
         return F.array_join(F.slice(words, first, length), " ")
 
-    # The parts of many phrases are the same few words: spread them over several keys.
-    salt = F.pmod(F.xxhash64("phrase"), F.lit(_SPREAD)).cast("int")
     cuts = candidates.select(
-        "lang", "phrase", F.col("count").alias("a"), salt.alias("salt"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k"), "size"
-    ).select("lang", "phrase", "a", "salt", "k", part(F.lit(1), F.col("k")).alias("first"), part(F.col("k") + 1, size - F.col("k")).alias("rest"))
-    known = counts.where(f"size between 1 and {MAX_WORDS - 1}").select(
-        "lang", F.col("phrase").alias("part"), F.col("count").alias("occurs"), F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))).alias("salt")
-    )
+        "lang", "phrase", F.col("count").alias("a"), F.explode(F.sequence(F.lit(1), size - 1)).alias("k"), "size"
+    ).select("lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("first"), part(F.col("k") + 1, size - F.col("k")).alias("rest"))
+    known = counts.where(f"size between 1 and {MAX_WORDS - 1}")
     for name, count in (("first", "l"), ("rest", "r")):
-        cuts = cuts.join(known.select("lang", "salt", F.col("part").alias(name), F.col("occurs").alias(count)), ["lang", "salt", name])
+        cuts = cuts.join(known.select("lang", F.col("phrase").alias(name), F.col("count").alias(count)), ["lang", name])
     scored = cuts.withColumn("score", _score(F.col("a"), F.col("l"), F.col("r")))
     lowest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
 
