@@ -7,17 +7,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Text fields take any value, so every object can be read with this schema.
+_ANY_OBJECT = T.StructType([T.StructField("type", T.StringType())])
+
+
 def decode_json(value: Column | str, schema: T.StructType) -> Column:
     """Parse UTF-8 JSON bytes or text against a fixed schema, permissively.
 
-    Input that is not one complete object (see :func:`is_json_object`) gives NULL
-    fields whatever the schema, also where a parser could read its beginning; a field whose JSON type
-    does not fit is NULL while its siblings survive; a JSON number in a string
-    field keeps its text; undeclared fields are ignored. Catalyst prunes the
-    schema to the fields a query actually uses.
+    Input that is not one complete object (see :func:`is_json_object`) gives NULL, also
+    where a parser could read its beginning; a field whose JSON type does not fit is
+    NULL while its siblings survive; a JSON number in a string field keeps its text;
+    undeclared fields are ignored.
+
+    The text is parsed once, as the first of two elements of an array: only a complete
+    value can be followed by the second.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.when(is_json_object(value), F.from_json(value.cast("string"), schema))
+    text = value.cast("string")
+    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    pair = F.from_json(F.when(closed, F.concat(F.lit("["), text, F.lit(",{}]"))), T.ArrayType(schema))
+    # Bound to a lambda variable, the parsed pair is computed once for its two uses.
+    return F.get(F.transform(F.array(pair), lambda p: F.when(F.size(p) == 2, F.get(p, 0))), 0)
 
 
 def is_json_object(value: Column | str) -> Column:
@@ -25,10 +35,6 @@ def is_json_object(value: Column | str) -> Column:
 
     NULL, empty text, cut-off text, JSON that is not an object (an array, a number,
     ``null``) and an object followed by other text give False. Field types are not
-    checked here. As an array's first element of two, the text has to be read to its
-    end and must be one value.
+    checked here.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    text = value.cast("string")
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+    return decode_json(value, _ANY_OBJECT).isNotNull()

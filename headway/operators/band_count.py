@@ -1,20 +1,17 @@
-"""Counting band-join matches without producing them, for heavily skewed keys.
-
-``band_join`` enumerates every candidate pair inside a time bucket. That is cheap
-when a bucket holds few rows, but a key and bucket flooded with distinct instants
-would cost the product of its two sides. This operator counts instead: for a left
-row at ``t`` with weight ``m``, the right weight strictly inside ``(t - gap, t + gap)``
-is ``C(< t + gap) - C(<= t - gap)``, where ``C`` is a running sum of right weights in
-time order. So each left row becomes two query points in the stream of right
-points, ``+m`` at ``t + gap`` and ``-m`` at ``t - gap``, and the answer is the sum of
-``weight x running sum`` at the query points.
-
-The running sums come from one global sort. Range partitioning splits even a
-single hot key by time over many partitions; a window inside each (partition,
-key) gives the running sum there, and small per-partition totals give each
-partition the sum of all earlier ones. No group is ever held in one task, and
-the work is a sort, not a product. The partitioned rows are checkpointed (a
-lineage cut in the shared checkpoint folder) so every branch sees one split.
+"""Counting band matches without listing them.
+
+A band join of a busy key costs the product of its two sides. Counting needs only
+order: the right rows less than ``gap`` away from a left row at ``t`` are those before
+``t + gap`` without those up to ``t - gap``. So each left row asks for running counts of
+right rows, and one sort answers all of them.
+
+Time is cut into buckets two gaps wide. Right rows lie in one bucket each, and a band
+reaches into two of them: one that it enters from the left edge, and one that it leaves
+over the right edge. A left row asks the first for its count before ``t + gap``, and the
+second for all its rows without those up to ``t - gap``. All rows of a key and bucket meet
+in one task, after a single shuffle, where a running sum over their order gives every
+answer. A key's history is spread over its buckets, and a crowded bucket costs a sort,
+which can spill, not a product.
 """
 
 from __future__ import annotations
@@ -24,87 +21,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.storage import ensure_checkpoint_dir
-
-# Order of rows that share an instant: a query at t + gap counts only right
-# points before it, a query at t - gap also counts right points at that instant.
-_BEFORE, _POINT, _AFTER = 0, 1, 2
+# Order at one instant: a question about earlier rows, the rows, a question about rows so far.
+_BEFORE, _ROW, _AFTER = 0, 1, 2
 
 
 def band_counts(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[tuple[str, str]],
-    left_micros: str,
-    right_micros: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    micros: str,
     gap_micros: int,
-    left_weight: Column,
-    right_weight: Column,
-    group_by: Sequence[tuple[str, Column]],
+    is_left: Column,
+    group_by: Sequence[str],
     count_name: str = "matches",
-    partitions: int | None = None,
 ) -> DataFrame:
-    """Per group of left rows: the sum over pairs with equal keys and
-    ``|right - left| < gap`` of ``left_weight x right_weight``.
+    """How many right rows match the left rows of each group.
 
-    ``group_by`` names expressions over left columns, the output's group columns.
-    NULL keys or instants never match. The result equals grouping a band join's
-    output, without building it; left groups without a match give 0.
+    ``rows`` holds both sides, told apart by ``is_left``. A left and a right row match
+    if their ``keys`` are equal and their instants (epoch microseconds) less than
+    ``gap_micros`` apart; NULL keys or instants never match. ``group_by`` names columns of
+    the left rows. Repeated rows count each time. Groups without a match are left out.
     """
-    spark = left.sparkSession
-    keys = [f"_k{i}" for i in range(len(on))]
-    groups = [f"_g{i}" for i in range(len(group_by))]
-    lt = F.col(left_micros)
-
-    def not_null(df: DataFrame, cols: list[str]) -> DataFrame:
-        for c in cols:
-            df = df.where(F.col(c).isNotNull())
-        return df
-
-    queries = not_null(left.where(lt.isNotNull()), [l for l, _ in on]).select(
-        *[F.col(l).alias(k) for (l, _), k in zip(on, keys)],
-        *[expr.alias(n) for (_, expr), n in zip(group_by, groups)],
-        F.explode(
-            F.array(
-                F.struct((lt + gap_micros).alias("_time"), F.lit(_BEFORE).alias("_tie"),
-                         left_weight.cast("long").alias("_q")),
-                F.struct((lt - gap_micros).alias("_time"), F.lit(_AFTER).alias("_tie"),
-                         (-left_weight).cast("long").alias("_q")),
-            )
-        ).alias("_e"),
-    ).select(*keys, *groups, "_e._time", "_e._tie", "_e._q", F.lit(0).cast("long").alias("_w"))
-
-    points = not_null(right.where(F.col(right_micros).isNotNull()), [r for _, r in on]).select(
-        *[F.col(r).alias(k) for (_, r), k in zip(on, keys)],
-        *[F.lit(None).cast(queries.schema[n].dataType).alias(n) for n in groups],
-        F.col(right_micros).alias("_time"),
-        F.lit(_POINT).alias("_tie"),
-        F.lit(0).cast("long").alias("_q"),
-        right_weight.cast("long").alias("_w"),
-    )
-
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Two branches read these rows (running sums and partition totals). Each would
-    # plan its own range partitioning, with bounds sampled separately, so the
-    # partitioned rows are checkpointed once and both branches read the same split.
-    ensure_checkpoint_dir(spark)
-    ordered = (
-        queries.unionByName(points)
-        .repartitionByRange(n_parts, *keys, "_time", "_tie")
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    inside = Window.partitionBy("_part", *keys).orderBy("_time", "_tie").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    running = ordered.withColumn("_c", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
-
-    totals = ordered.groupBy("_part", *keys).agg(F.sum("_w").alias("_tot"))
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", *keys, F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off"))
-
-    answered = running.where(F.col("_tie") != _POINT).join(offsets, ["_part", *keys], "inner")
-    contribution = F.col("_q") * (F.col("_off") + F.col("_c"))
-    return answered.groupBy(*[F.col(n).alias(name) for (name, _), n in zip(group_by, groups)]).agg(
-        F.sum(contribution).alias(count_name)
+    if gap_micros <= 0:
+        raise ValueError("gap_micros must be positive")
+    t, width = F.col(micros), F.lit(2 * gap_micros)
+    own = F.call_function("div", t - F.pmod(t, width), width)  # rounds down, also before 1970
+    start = own * width
+
+    def event(bucket: Column, time: Column, order: int, asks: int) -> Column:
+        return F.struct(bucket.alias("_bucket"), time.alias("_time"), F.lit(order).alias("_order"), F.lit(asks).alias("_asks"))
+
+    # The band leaves the bucket before the one that it enters; a row's own is one of the two.
+    entered = F.when(t - start < gap_micros, own).otherwise(own + 1)
+    asks = F.array(
+        event(entered, t + gap_micros, _BEFORE, 1),
+        event(entered - 1, entered * width, _BEFORE, 1),
+        event(entered - 1, t - gap_micros, _AFTER, -1),
     )
+    complete = t.isNotNull()
+    for key in keys:
+        complete = complete & F.col(key).isNotNull()
+    columns = list(dict.fromkeys([*keys, *group_by]))
+    events = rows.where(complete).select(*columns, F.inline(F.when(is_left, asks).otherwise(F.array(event(own, t, _ROW, 0)))))
+
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy("_time", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    right = F.sum((F.col("_order") == _ROW).cast("long")).over(so_far)
+    answers = events.select(*group_by, "_asks", right.alias("_right")).where(F.col("_asks") != 0)
+    return answers.groupBy(*group_by).agg(F.sum(F.col("_asks") * F.col("_right")).alias(count_name)).where(F.col(count_name) > 0)

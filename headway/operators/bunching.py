@@ -262,29 +262,28 @@ def _hour_of_day(micros: F.Column) -> F.Column:
     return F.pmod(F.call_function("div", micros, F.lit(HOUR_MICROS)), F.lit(24)).cast("int")
 
 
-def _count_matches(
-    left: DataFrame,
-    right: DataFrame,
-    by: Sequence[str],
-    same_line: bool,
-    max_gap_seconds: int,
-    count_name: str,
-    with_diff_sum: bool,
+def _counted(
+    roles: DataFrame, by: Sequence[str], same_line: bool, max_gap_seconds: int, count_name: str
 ) -> DataFrame:
-    """Band-join counted sides (``_m`` leaders, ``_n`` followers) and sum m x n per group."""
-    matched = _join(left, right, same_line, max_gap_seconds)
-    names = {
-        "stop_id": F.col("_stop1"),
-        "bus_number": F.col("_line1"),
-        "bus": F.col("bus"),
-        "hour": _hour_of_day(F.col("_t1")),
-    }
+    """Pairs per group, from rows of ``ping_roles`` with the leader's type as ``bus``."""
+    names = {"stop_id": F.col("_stop"), "bus_number": F.col("_line"), "hour": _hour_of_day(F.col("_t"))}
+    rows = roles.withColumns({name: names[name] for name in by if name in names})
+    keys = ["_stop", "_line"] if same_line else ["_stop"]
+    return band_counts(rows, keys, "_t", _gap_micros(max_gap_seconds), F.col("_lead") == 1, by, count_name)
+
+
+def _gap_totals(left: DataFrame, right: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """One row: the number of pairs and the sum of their gaps, from counted sides.
+
+    A sum of truncated gaps cannot be had from running counts, so equal instants are
+    counted first (``_m`` leaders, ``_n`` followers) and each two of them joined once.
+    """
     weight = F.col("_m") * F.col("_n")
-    aggs = [F.sum(weight).alias(count_name)]
-    if with_diff_sum:
-        gap = truncated_seconds(F.col("_t2") - F.col("_t1"))
-        aggs.append(F.sum(weight * gap).alias("diff_seconds_sum"))
-    return matched.groupBy(*[names[c].alias(c) for c in by]).agg(*aggs)
+    gap = truncated_seconds(F.col("_t2") - F.col("_t1"))
+    return _join(left, right, True, max_gap_seconds).agg(
+        F.coalesce(F.sum(weight), F.lit(0)).cast("long").alias("pairs"),
+        F.sum(weight * gap).cast("long").alias("diff_seconds_sum"),
+    )
 
 
 def pair_counts(
@@ -294,32 +293,25 @@ def pair_counts(
     max_gap_seconds: int = MAX_GAP_SECONDS,
     same_line: bool = True,
     count_name: str = "collision_count",
-    with_diff_sum: bool = False,
 ) -> DataFrame:
     """Number of bunching pairs per group, from leader and follower tables, without
     building the pairs.
 
-    Grouping keys may be ``stop_id``, ``bus_number``, ``bus`` (the leader's
-    vehicle type) and ``hour`` (the UTC hour of day of the leader's time).
-    Identical (stop, line, instant) pings on each side are counted first, with a
-    map-side partial aggregate, so retried copies and hot groups shrink before
-    any shuffle; a matching leader group of m and follower group of n then adds
-    m x n. The result equals counting ``bunching_pairs`` rows.
+    Grouping keys may be ``stop_id``, ``bus_number``, ``bus`` (the leader's vehicle type)
+    and ``hour`` (the UTC hour of day of the leader's time). The result equals counting
+    ``bunching_pairs`` rows.
     """
-    extra = ["bus"] if "bus" in by else []
-    left = (
-        _leader_side(lead, extra)
-        .where(F.col("_t1").isNotNull() & F.col("_stop1").isNotNull())
-        .groupBy("_stop1", "_line1", "_t1", *extra)
-        .agg(F.count(F.lit(1)).alias("_m"))
+    bus = ["bus"] if "bus" in by else []
+    left = lead.select(
+        F.col("last_stop_id").alias("_stop"), F.col("bus_number").alias("_line"),
+        epoch_micros("expected_departure1").alias("_t"), F.lit(1).alias("_lead"), *bus,
     )
-    right = (
-        _follower_side(follow, [])
-        .where(F.col("_t2").isNotNull() & F.col("_stop2").isNotNull())
-        .groupBy("_stop2", "_line2", "_t2")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    right = follow.select(
+        F.col("next_stop_id").alias("_stop"), F.col("bus_number").alias("_line"),
+        epoch_micros("expected_departure2").alias("_t"), F.lit(0).alias("_lead"),
     )
-    return _count_matches(left, right, by, same_line, max_gap_seconds, count_name, with_diff_sum)
+    roles = left.unionByName(right, allowMissingColumns=True)
+    return _counted(roles, by, same_line, max_gap_seconds, count_name)
 
 
 def ping_roles(
@@ -396,51 +388,35 @@ def pair_counts_from_positions(
     max_gap_seconds: int = MAX_GAP_SECONDS,
     same_line: bool = True,
     count_name: str = "collision_count",
-    with_diff_sum: bool = False,
     state: str = AT_STOP,
-    method: str = "bucket",
 ) -> DataFrame:
-    """``pair_counts`` straight from city positions, in one pass over the pings.
-
-    ``method="bucket"`` (the default) band-joins time buckets and sums m x n over
-    the matching instants. ``method="sorted"`` counts from running sums over one
-    global sort instead (``band_count.band_counts``): it never lists matching
-    instants, so a stop and line flooded with distinct instants costs a sort, not
-    a product; it cannot give the gap sum. Groups without a match are dropped in
-    both, so the results are equal.
+    """``pair_counts`` straight from city positions, in one pass over the pings."""
+    roles = ping_roles(city, state, ["bus"] if "bus" in by else [])
+    return _counted(roles, by, same_line, max_gap_seconds, count_name)
+
+
+def cross_feed_counts(
+    city: DataFrame, regional: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS, state: str = AT_STOP
+) -> DataFrame:
+    """Per stop: pairs of a bus standing there and one of the other feed expected there.
+
+    Both tables have the columns of ``city_positions``. Lines need not match, and pairs
+    within one feed do not count. ``city_first`` has the pairs whose leader is a city bus,
+    ``regional_first`` the others. Stops without a pair are left out.
     """
-    extra = ["bus"] if "bus" in by else []
-    left, right = _role_sides(city, state, extra, ())
-    if method == "bucket":
-        return _count_matches(left, right, by, same_line, max_gap_seconds, count_name, with_diff_sum)
-    if method != "sorted" or with_diff_sum:
-        raise ValueError("method must be 'bucket', or 'sorted' without the gap sum")
-    on = [("_stop1", "_stop2")] + ([("_line1", "_line2")] if same_line else [])
-    names = {
-        "stop_id": F.col("_stop1"),
-        "bus_number": F.col("_line1"),
-        "bus": F.col("bus"),
-        "hour": _hour_of_day(F.col("_t1")),
-    }
-    counted = band_counts(
-        left,
-        right,
-        on,
-        "_t1",
-        "_t2",
-        _gap_micros(max_gap_seconds),
-        F.col("_m"),
-        F.col("_n"),
-        [(c, names[c]) for c in by],
-        count_name,
+    # A leader meets the followers of the other feed: both carry the leader's feed as key.
+    pings = ping_roles(city, state).withColumn("_leader_is_city", F.col("_lead") == 1).unionByName(
+        ping_roles(regional, state).withColumn("_leader_is_city", F.col("_lead") == 0)
     )
-    return counted.where(F.col(count_name) > 0)
+    keys = ["_stop", "_leader_is_city"]
+    counted = band_counts(pings, keys, "_t", _gap_micros(max_gap_seconds), F.col("_lead") == 1, keys, "pairs")
 
+    def pairs_if(city_first: bool) -> F.Column:
+        mine = F.when(F.col("_leader_is_city") == city_first, F.col("pairs")).otherwise(0)
+        return F.sum(mine)
 
-def _totals(per_stop: DataFrame) -> DataFrame:
-    return per_stop.agg(
-        F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs"),
-        F.sum("diff_seconds_sum").cast("long").alias("diff_seconds_sum"),
+    return counted.groupBy(F.col("_stop").alias("stop_id")).agg(
+        pairs_if(True).alias("city_first"), pairs_if(False).alias("regional_first")
     )
 
 
@@ -451,18 +427,14 @@ def total_pairs(
 
     With no pairs the count is 0 and the sum NULL.
     """
-    return _totals(
-        pair_counts(lead, follow, ("stop_id",), max_gap_seconds, count_name="pairs", with_diff_sum=True)
-    )
+    left = _leader_side(lead, []).groupBy("_stop1", "_line1", "_t1").agg(F.count(F.lit(1)).alias("_m"))
+    right = _follower_side(follow, []).groupBy("_stop2", "_line2", "_t2").agg(F.count(F.lit(1)).alias("_n"))
+    return _gap_totals(left, right, max_gap_seconds)
 
 
 def total_pairs_from_positions(city: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """``total_pairs`` straight from city positions, in one pass over the pings."""
-    return _totals(
-        pair_counts_from_positions(
-            city, ("stop_id",), max_gap_seconds, count_name="pairs", with_diff_sum=True
-        )
-    )
+    return _gap_totals(*_role_sides(city, AT_STOP, (), ()), max_gap_seconds)
 
 
 def _incidents(left: DataFrame, right: DataFrame, max_gap_seconds: int) -> DataFrame:

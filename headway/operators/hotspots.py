@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.arrays import element_as_double
-from headway.operators.median import group_medians
+from headway.operators.quantiles import group_medians
 
 TOP_K = 10
 MAP_POINTS = 300

@@ -374,3 +374,99 @@ FROM ({_decoded(table)}) d
 
 
 LATE_PING_COUNTS_SQL = _lateness("city_feed") + " UNION ALL " + _lateness("regional_feed")
+
+# ---- calls ----------------------------------------------------------------------
+
+_CALLS = f"""
+SELECT bus_number, last_stop_id AS stop_id, trip_id, scheduled, max(observed) AS departed,
+       (max({{'o': observed, 'd': delay}}) FILTER (WHERE delay IS NOT NULL)).d AS delay
+FROM (SELECT *, {_us('observed_at')} AS observed, {_us('schedule_last_stop_departure')} // 1000000 AS scheduled
+      FROM ({_CITY}) c) p
+WHERE bus_state = 'at_stop' AND bus_number IS NOT NULL AND last_stop_id IS NOT NULL AND trip_id IS NOT NULL
+  AND scheduled IS NOT NULL AND observed IS NOT NULL
+GROUP BY bus_number, last_stop_id, trip_id, scheduled
+"""
+
+LINE_HEADWAY_GAPS_SQL = f"""
+SELECT bus_number, stop_id, trip_id AS trip_id1, trip_id2, make_timestamp(departed) AS expected_departure1,
+       make_timestamp(departed2) AS expected_departure2, (departed2 - departed) // 1000000 AS gap_seconds
+FROM (SELECT *, lead(trip_id) OVER w AS trip_id2, lead(departed) OVER w AS departed2 FROM ({_CALLS}) c
+      WINDOW w AS (PARTITION BY bus_number, stop_id ORDER BY departed, trip_id, scheduled)) p
+WHERE departed2 IS NOT NULL
+"""
+
+LINE_STOP_DELAYS_SQL = f"""
+SELECT bus_number, stop_id, count(*) AS calls, avg(delay) AS mean_delay,
+       list_sort(list(delay))[ceil(count(*) * 9 / 10.0)::INTEGER] AS p90_delay, max(delay) AS max_delay
+FROM ({_CALLS}) c WHERE delay IS NOT NULL GROUP BY bus_number, stop_id
+"""
+
+DEPARTURE_FORECAST_ERRORS_SQL = f"""
+SELECT bus_number, count(*) AS forecasts, count(error) AS observed, avg(error) AS mean_error,
+       avg(abs(error)) AS mean_abs_error, count(*) FILTER (WHERE abs(error) < 181) AS within_band
+FROM (SELECT f.bus_number, (f.t2 - c.departed) / 1e6 AS error
+      FROM ({_FOLLOWERS_US}) f LEFT JOIN ({_CALLS}) c
+        ON f.bus_number = c.bus_number AND f.trip_id = c.trip_id AND f.next_stop_id = c.stop_id
+           AND f.dep_us // 1000000 = c.scheduled
+      WHERE f.bus_number IS NOT NULL AND f.trip_id IS NOT NULL AND f.next_stop_id IS NOT NULL AND f.t2 IS NOT NULL) e
+GROUP BY bus_number
+"""
+
+# ---- both feeds -----------------------------------------------------------------
+
+def _first(leaders: str, followers: str, column: str) -> str:
+    other = "regional_first" if column == "city_first" else "city_first"
+    return f"""
+SELECT l.last_stop_id AS stop_id, count(*) AS {column}, 0 AS {other}
+FROM ({leaders}) l JOIN ({followers}) f ON l.last_stop_id = f.next_stop_id
+WHERE f.t2 - l.t1 > -181000000 AND f.t2 - l.t1 < 181000000 GROUP BY l.last_stop_id
+"""
+
+
+_REGIONAL_LEADERS_US = _LEADERS_US.replace("city_feed", "regional_feed")
+_REGIONAL_FOLLOWERS_US = _FOLLOWERS_US.replace("city_feed", "regional_feed")
+
+CROSS_FEED_BUNCHING_SQL = f"""
+SELECT stop_id, sum(city_first)::BIGINT AS city_first, sum(regional_first)::BIGINT AS regional_first
+FROM ({_first(_LEADERS_US, _REGIONAL_FOLLOWERS_US, "city_first")}
+      UNION ALL BY NAME {_first(_REGIONAL_LEADERS_US, _FOLLOWERS_US, "regional_first")}) b
+GROUP BY stop_id
+"""
+
+
+def _history(table: str) -> str:
+    # Positions of the readable records, with the raw value that tells copies apart.
+    pings = _CITY.replace("city_feed", table).replace("SELECT ", "SELECT value, broker_ts, ", 1) + "WHERE j IS NOT NULL"
+
+    def number(at: int) -> str:
+        value = f"TRY_CAST(bus_geo.coordinates[{at}] AS DOUBLE)"
+        return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+
+    return f"""
+SELECT '{table}' AS source, any_value(bus_number) AS bus_number, any_value(bus_registr_num) AS bus_registr_num,
+       any_value(trip_id) AS trip_id, any_value(last_stop_id) AS last_stop_id, any_value(next_stop_id) AS next_stop_id,
+       any_value(bus_state) AS bus_state, any_value(delay) AS delay,
+       make_timestamp(any_value({_us('observed_at')})) AS observed_at, any_value({number(1)}) AS x, any_value({number(2)}) AS y,
+       make_timestamp(epoch_us(min(broker_ts))) AS first_arrival, count(*) AS copies
+FROM ({pings}) p GROUP BY value
+"""
+
+
+CLEAN_PING_HISTORY_SQL = _history("city_feed") + " UNION ALL " + _history("regional_feed")
+
+FULL_ANALYSIS_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t"
+    for name, sql in {
+        "data_buses": DECODE_CITY_PINGS_SQL,
+        "data_regbuses": DECODE_REGIONAL_PINGS_SQL,
+        "buses_city": CITY_POSITIONS_SQL,
+        "buses_reg": REGIONAL_POSITIONS_SQL,
+        "first_buses": LEADERS_SQL,
+        "following_buses": FOLLOWERS_SQL,
+        "collisions": BUNCHING_PAIRS_SQL,
+        "top_collision_places": NAMED_HOTSPOTS_SQL,
+        "stops_names_table": STOP_NAMES_SQL,
+        "df_geo_table": HOTSPOT_POSITIONS_SQL,
+        "buses": SHARED_STOPS_SQL,
+    }.items()
+)

@@ -51,6 +51,18 @@ FOLLOWER_INPUT = (
 ROLE_INPUT = tuple(dict.fromkeys(LEADER_INPUT + FOLLOWER_INPUT + ("schedule_next_stop_departure", "bus")))
 
 
+# Columns that tell calls apart and date them.
+CALL_INPUT = (
+    "bus_number",
+    "last_stop_id",
+    "trip_id",
+    "bus_state",
+    "observed_at",
+    "schedule_last_stop_departure",
+    "delay",
+)
+
+
 def city(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """City positions straight from the feed, decoding only ``columns`` (default all)."""
     pings = decode_pings(city_records(spark, data_dir), fields=city_fields(columns))
@@ -83,6 +95,12 @@ def roles_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return city(spark, data_dir, ROLE_INPUT)
 
 
+def regional_roles_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same columns of the regional feed, whose pings have the same fields."""
+    pings = decode_pings(regional_records(spark, data_dir), fields=city_fields(ROLE_INPUT))
+    return city_positions(pings, columns=ROLE_INPUT)
+
+
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stop_catalog(spark, paths(data_dir).stop_catalog)
 

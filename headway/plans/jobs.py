@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.operators import bunching as B
+from headway.operators import calls as C
 from headway.operators import hotspots as H
 from headway.operators import positions as P
 from headway.operators import quality as Q
 from headway.operators import stops as S
+from headway.operators.history import ping_history
 from headway.operators.inspect import preview
+from headway.operators.nearest import nearest_buses
 from headway.plans import inputs as I
-from headway.sources.feeds import nested_pings
+from headway.sources.feeds import frozen_pings, nested_pings
 from headway.sources.tables import replace_table, save_table
 
 # ---- decoding and flat tables -------------------------------------------------
@@ -80,15 +83,9 @@ def shared_stop_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- bunching -------------------------------------------------------------------
 
 
-# Session setting choosing how counting jobs count: "bucket" (default) or "sorted"
-# for feeds where one stop and line is flooded with distinct instants.
-COUNT_METHOD_SETTING = "spark.headway.countMethod"
-
-
 def _counts(spark: SparkSession, data_dir: str, by=("stop_id",), **kwargs) -> DataFrame:
     """Pair counts by ``by`` from one pass over the city feed."""
-    method = spark.conf.get(COUNT_METHOD_SETTING, "bucket")
-    return B.pair_counts_from_positions(I.roles_input(spark, data_dir), by, method=method, **kwargs)
+    return B.pair_counts_from_positions(I.roles_input(spark, data_dir), by, **kwargs)
 
 
 def leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +149,11 @@ def bunching_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(spark, data_dir, ("stop_id", "hour"))
 
 
+def cross_feed_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops where city and regional buses meet within three minutes, by which came first."""
+    return B.cross_feed_counts(I.roles_input(spark, data_dir), I.regional_roles_input(spark, data_dir))
+
+
 def bunching_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct meetings of two trips at a stop, independent of the ping rate."""
     return B.incidents_from_positions(I.roles_input(spark, data_dir))
@@ -175,6 +177,31 @@ def hotspot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.pairs_from_positions(I.roles_input(spark, data_dir), only_stops=top)
 
 
+# ---- calls: headways, delays and forecasts --------------------------------------
+
+
+def line_headway_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line and stop: the time between one bus's departure and the next one's."""
+    return C.headway_gaps(I.city(spark, data_dir, I.CALL_INPUT))
+
+
+def line_stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the buses of each line run at each stop, counted once per call."""
+    return C.stop_delays(I.city(spark, data_dir, I.CALL_INPUT))
+
+
+def departure_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line: how far expected departures miss the departures then observed."""
+    columns = (*I.CALL_INPUT, "next_stop_id", "schedule_next_stop_departure")
+    return C.forecast_errors(I.city(spark, data_dir, columns))
+
+
+def nearest_bus_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each city ping, the distance to the nearest other bus of its line at that time."""
+    columns = ("bus_number", "bus_registr_num", "observed_at", "bus_geo")
+    return nearest_buses(I.city(spark, data_dir, columns))
+
+
 # ---- names, positions and markers ---------------------------------------------
 
 
@@ -278,6 +305,16 @@ def undecodable_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(Q.undecodable_records(I.feeds(spark, data_dir)), "quarantined_records")
 
 
+def clean_ping_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ``ping_history``: both feeds' readable pings, typed, each once.
+
+    The records that cannot be read go to ``quarantined_records``. Copies and quarantined
+    records add up to the records of both feeds.
+    """
+    undecodable_records(spark, data_dir)
+    return save_table(ping_history(I.feeds(spark, data_dir)), "ping_history")
+
+
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: unreadable records and readable ones missing detection fields."""
     return Q.quality_report(I.feeds(spark, data_dir))
@@ -291,13 +328,12 @@ def late_ping_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- the whole batch job --------------------------------------------------------
 
 
-def detect_bunching_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From a frozen snapshot of the city feed to the named ten worst stops.
+def _detection_tables(spark: SparkSession, data_dir: str, snapshot: DataFrame) -> dict[str, DataFrame]:
+    """Every table of the bunching analysis, by name, from frozen city pings.
 
     Each step is written as its table and the next step reads that table, so the
     tables are consistent with each other and every step is computed once.
     """
-    snapshot = save_table(I.city_flat(spark, data_dir), "data_buses")
     city = save_table(P.city_positions(nested_pings(snapshot)), "buses_city")
     lead = save_table(B.leaders(city), "first_buses")
     follow = save_table(B.followers(city), "following_buses")
@@ -306,5 +342,41 @@ def detect_bunching_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     top = save_table(H.top_k(counts), "top_collision_places")
     names = save_table(I.names(spark, data_dir), "stops_names_table")
     named = replace_table(H.name_hotspots(top, names), "top_collision_places")
-    return _named_order(named)
+    return {
+        "buses_city": city,
+        "first_buses": lead,
+        "following_buses": follow,
+        "collisions": pairs,
+        "stops_names_table": names,
+        "top_collision_places": named,
+    }
+
+
+def _frozen(records: DataFrame, name: str) -> DataFrame:
+    return save_table(frozen_pings(records), name)
 
+
+def detect_bunching_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From a frozen snapshot of the city feed to the named ten worst stops."""
+    tables = _detection_tables(spark, data_dir, _frozen(I.city_records(spark, data_dir), "data_buses"))
+    return _named_order(tables["top_collision_places"])
+
+
+def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freeze both feeds, derive every table from these snapshots, and report all table sizes.
+
+    Records that arrive during the run change nothing. The shared-stop table ``buses`` is
+    only counted: it has a row for every two pings at a stop.
+    """
+    frozen = {
+        "data_buses": _frozen(I.city_records(spark, data_dir), "data_buses"),
+        "data_regbuses": _frozen(I.regional_records(spark, data_dir), "data_regbuses"),
+    }
+    tables = frozen | _detection_tables(spark, data_dir, frozen["data_buses"])
+    city = tables["buses_city"]
+    regional = save_table(P.regional_positions(nested_pings(frozen["data_regbuses"])), "buses_reg")
+    tables["buses_reg"] = regional
+    tables["df_geo_table"] = save_table(H.hotspot_positions(city, tables["top_collision_places"]), "df_geo_table")
+    sizes = Q.record_counts(tables).toDF("table_name", "row_count")
+    shared = P.shared_stop_row_count(city, regional).select(F.lit("buses").alias("table_name"), F.col("joined_rows").alias("row_count"))
+    return sizes.unionByName(shared)

@@ -136,16 +136,37 @@ def decode_pings(
     returned. Decoding runs inside a generator, so filters on the decoded fields
     stay above it and each record is parsed once.
     """
-    schema = PING_SCHEMA if fields is None else prune_schema(
-        PING_SCHEMA, [tuple(f.split(".")) for f in fields]
-    )
-    return records.select(F.inline(F.array(decode_json("value", schema))), *keep)
+    return records.select(F.inline(F.array(decode_json("value", _ping_schema(fields)))), *keep)
+
+
+def readable_pings(
+    records: DataFrame, keep: tuple[str, ...] = (), fields: list[str] | None = None
+) -> DataFrame:
+    """``decode_pings`` without the records whose value is not one complete JSON object."""
+    ping = F.explode(F.array(decode_json("value", _ping_schema(fields)))).alias("_ping")
+    return records.select(ping, *keep).where("_ping is not null").select("_ping.*", *keep)
+
+
+def _ping_schema(fields: list[str] | None) -> T.StructType:
+    if fields is None:
+        return PING_SCHEMA
+    return prune_schema(PING_SCHEMA, [tuple(f.split(".")) for f in fields])
 
 
 def _leaf(path: tuple[str, ...]) -> Column:
     return F.col(".".join(f"`{p}`" for p in path))
 
 
+#: Column that tells a present but empty geometry from a missing one in flat pings.
+GEOMETRY_PRESENT = "geometry_present"
+
+
+def frozen_pings(records: DataFrame) -> DataFrame:
+    """Records as flat pings with ``GEOMETRY_PRESENT``, which ``nested_pings`` turns back unchanged."""
+    pings = decode_pings(records).withColumn(GEOMETRY_PRESENT, F.col("geometry").isNotNull())
+    return flat_pings(pings, (GEOMETRY_PRESENT,))
+
+
 def flat_pings(pings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Nested pings to the 40-column flat form used by the ping store."""
     return pings.select(*[_leaf(path).alias(flat_name(path)) for path, _ in PING_LEAVES], *keep)
@@ -154,8 +175,8 @@ def flat_pings(pings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def nested_pings(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The flat store back to nested pings, so one set of operators serves both.
 
-    A struct whose leaves are all NULL reads back as NULL; the store cannot tell
-    an empty JSON object from a missing one.
+    A struct whose leaves are all NULL reads back as NULL, as the store cannot tell an
+    empty JSON object from a missing one; for the geometry, ``GEOMETRY_PRESENT`` can.
     """
 
     def build(dtype: T.DataType, path: tuple[str, ...]) -> Column:
@@ -164,6 +185,8 @@ def nested_pings(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         children = [build(f.dataType, path + (f.name,)).alias(f.name) for f in dtype.fields]
         leaves = [F.col(flat_name(p)) for p, _ in PING_LEAVES if p[: len(path)] == path]
         any_present = reduce(lambda a, b: a | b, [c.isNotNull() for c in leaves])
+        if path == ("geometry",) and GEOMETRY_PRESENT in flat.columns:
+            any_present = F.col(GEOMETRY_PRESENT)
         return F.when(any_present, F.struct(*children))
 
     top = [build(f.dataType, (f.name,)).alias(f.name) for f in PING_SCHEMA.fields]

@@ -7,7 +7,7 @@ import statistics
 
 from headway.operators import hotspots as H
 from headway.operators import stops as S
-from headway.operators.median import group_medians
+from headway.operators.quantiles import group_medians
 from tests.builders import catalog
 
 
@@ -74,7 +74,7 @@ def test_exact_median_matches_brute_force(spark):
     rows.append(("nothing", None, None))
     rows.extend([(None, 1.0, 2.0), (None, 3.0, None)])
     df = spark.createDataFrame(rows, "stop_id string, x double, y double").repartition(5)
-    got = {r.stop_id: (r.x, r.y) for r in group_medians(df, "stop_id", ["x", "y"], partitions=7).collect()}
+    got = {r.stop_id: (r.x, r.y) for r in group_medians(df, "stop_id", ["x", "y"]).collect()}
     assert len(got) == len({r[0] for r in rows})
     for group in {r[0] for r in rows}:
         xs = [r[1] for r in rows if r[0] == group and r[1] is not None]

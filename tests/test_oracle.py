@@ -51,6 +51,12 @@ CASES = [
     ("undecodable_records", SQL.UNDECODABLE_RECORDS_SQL, False),
     ("feed_quality_report", SQL.FEED_QUALITY_REPORT_SQL, False),
     ("late_ping_counts", SQL.LATE_PING_COUNTS_SQL, False),
+    ("cross_feed_bunching", SQL.CROSS_FEED_BUNCHING_SQL, False),
+    ("line_headway_gaps", SQL.LINE_HEADWAY_GAPS_SQL, False),
+    ("line_stop_delays", SQL.LINE_STOP_DELAYS_SQL, False),
+    ("departure_forecast_errors", SQL.DEPARTURE_FORECAST_ERRORS_SQL, False),
+    ("clean_ping_history", SQL.CLEAN_PING_HISTORY_SQL, False),
+    ("full_analysis_run", SQL.FULL_ANALYSIS_RUN_SQL, False),
     ("detect_bunching_hotspots", SQL.DETECT_BUNCHING_HOTSPOTS_SQL, True),
 ]
 

@@ -9,6 +9,7 @@ import pytest
 
 from headway.operators import bunching as B
 from headway.operators import hotspots as H
+from headway.operators.calls import headway_gaps
 from headway.plans import inputs as I
 
 
@@ -39,11 +40,25 @@ def test_pair_join_is_a_keyed_join_with_buckets(spark, sf001, large_plans):
     assert "ReadSchema: struct<value:binary>" in text
 
 
-def test_counts_aggregate_before_shuffling(spark, sf001, large_plans):
-    lead, follow = I.leaders_followers(spark, sf001)
-    text = plan_text(B.pair_counts(lead, follow))
-    assert "partial_count" in text
-    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+def final_plan(df) -> str:
+    """The plan that ran, after adaptive execution."""
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue().split("Initial Plan")[0]
+
+
+def test_counts_read_the_feed_once_and_join_nothing(spark, sf001, large_plans):
+    plan = final_plan(B.pair_counts_from_positions(I.roles_input(spark, sf001)))
+    assert plan.count("from_json(") == 1 and "Join" not in plan
+    # One shuffle brings the buckets together, one adds up the groups.
+    assert plan.count("Exchange hashpartitioning") == 2 and "partial_sum" in plan
+
+
+def test_successive_calls_read_the_feed_once(spark, sf001, large_plans):
+    plan = final_plan(headway_gaps(I.city(spark, sf001, I.CALL_INPUT)))
+    assert plan.count("from_json(") == 1 and "ReusedExchange" in plan
 
 
 def test_top_k_is_a_global_top_k(spark, sf001):
@@ -68,24 +83,7 @@ def test_decoding_parses_each_record_once(spark, sf001):
     assert text.count("from_json(") == 1
 
 
-def test_one_pass_counts_decode_the_feed_once(spark, sf001, large_plans):
-    df = B.pair_counts_from_positions(I.roles_input(spark, sf001))
-    df.collect()
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    final = out.getvalue().split("Initial Plan")[0]
-    # Both sides read one aggregate of the ping roles: its shuffle is reused.
-    assert "ReusedExchange" in final
-    assert final.count("from_json(") == 1
-
-
 def test_one_pass_pairs_decode_the_feed_once(spark, sf001, large_plans):
-    df = B.pairs_from_positions(I.roles_input(spark, sf001))
-    df.collect()
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    final = out.getvalue().split("Initial Plan")[0]
+    final = final_plan(B.pairs_from_positions(I.roles_input(spark, sf001)))
     assert "ReusedExchange" in final
     assert final.count("from_json(") == 1

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway.operators import bunching as B
+from headway.operators.band_count import band_counts
 from headway.operators.band_join import band_join
 from tests.builders import city_rows
 
@@ -171,38 +172,41 @@ def hot_city(spark, seed: int):
 
 
 @pytest.mark.parametrize("seed", [21, 22])
-def test_sorted_counting_equals_bucket_counting(spark, seed):
+def test_counts_equal_counted_pair_rows(spark, seed):
     for city in (random_city(spark, seed), hot_city(spark, seed)):
+        lead, follow = B.leaders(city, keep=("bus",)), B.followers(city)
         for by, same_line in [(["stop_id"], True), (["stop_id"], False), (["bus_number"], True),
                               (["stop_id", "bus", "bus_number"], True), (["stop_id", "hour"], True)]:
-            bucket = sorted((tuple(r) for r in B.pair_counts_from_positions(city, by, same_line=same_line).collect()), key=str)
-            ranked = sorted(
-                (tuple(r) for r in B.pair_counts_from_positions(city, by, same_line=same_line, method="sorted").collect()),
-                key=str,
-            )
-            assert ranked == bucket and bucket
-
-
-def test_band_counts_generic(spark):
-    from headway.operators.band_count import band_counts
-
-    left = spark.createDataFrame([(1, 0, 2), (1, 10, 1), (2, 5, 1), (None, 5, 1), (1, 100, 1)], "k int, lt long, m long")
-    right = spark.createDataFrame([(1, 4, 3), (1, 14, 1), (1, 15, 1), (1, -5, 1), (2, 5, 2), (2, None, 9)], "rk int, rt long, n long")
-    got = band_counts(left, right, [("k", "rk")], "lt", "rt", 5, F.col("m"), F.col("n"), [("t", F.col("lt"))], partitions=3)
-    # lt=0 (m=2): rt in (-5, 5) -> 4 (n=3) -> 6; lt=10: rt in (5, 15) -> 14 -> 1; lt=5 key 2: 5 -> 2; lt=100: 0.
-    assert sorted(tuple(r) for r in got.collect()) == [(0, 6), (5, 2), (10, 1), (100, 0)]
-
-
-def test_count_jobs_follow_the_method_setting(spark, sf001):
-    from headway.plans import jobs
-
-    bucket = sorted(tuple(r) for r in jobs.pairs_per_stop(spark, sf001).collect())
-    spark.conf.set(jobs.COUNT_METHOD_SETTING, "sorted")
-    try:
-        ranked = sorted(tuple(r) for r in jobs.pairs_per_stop(spark, sf001).collect())
-    finally:
-        spark.conf.unset(jobs.COUNT_METHOD_SETTING)
-    assert ranked == bucket and bucket
+            pairs = B.bunching_pairs(lead, follow, same_line=same_line, keep_leader=("bus",))
+            names = {"bus": F.col("bus1"), "hour": F.hour("expected_departure1")}
+            listed = Counter(tuple(r) for r in pairs.select(*[names.get(c, F.col(c)) for c in by]).collect())
+            for counts in (B.pair_counts_from_positions(city, by, same_line=same_line), B.pair_counts(lead, follow, by, same_line=same_line)):
+                assert {tuple(r)[:-1]: r[-1] for r in counts.collect()} == listed and listed
+
+
+def test_band_counts_at_bucket_edges(spark):
+    """All instants around several bucket borders, also before the epoch, counted plainly."""
+    gap, random_times = 5, random.Random(1)
+    rows = [(random_times.choice([1, 2, None]), random_times.choice([*range(-25, 26), None]), random_times.random() < 0.5) for _ in range(400)]
+    table = spark.createDataFrame([(*r, k) for k, r in enumerate(rows)], "k int, t long, is_left boolean, id int")
+    got = {r.id: r.matches for r in band_counts(table, ["k"], "t", gap, F.col("is_left"), ["id"]).collect()}
+    want = {
+        i: n
+        for i, (k, t, left) in enumerate(rows)
+        if left and None not in (k, t)
+        and (n := sum(k2 == k and t2 is not None and abs(t2 - t) < gap for k2, t2, left2 in rows if not left2))
+    }
+    assert got == want and want
+
+
+def test_a_crowded_bucket_is_counted_without_listing_its_pairs(spark):
+    """100,000 leaders and as many followers of one stop and line within three minutes: 10**10 pairs."""
+    n = 100_000
+    instant = F.timestamp_micros(F.lit(1_704_096_000_000_000) + F.col("id") * 1700)
+    rows = spark.range(n).select(F.lit("S").alias("last_stop_id"), F.lit("S").alias("next_stop_id"), F.lit("1").alias("bus_number"),
+                                 instant.alias("expected_departure1"), instant.alias("expected_departure2"))
+    (found,) = B.pair_counts(rows, rows).collect()
+    assert tuple(found) == ("S", n * n)
 
 
 @pytest.mark.parametrize("seed", [31, 32])
