@@ -47,16 +47,16 @@ _GAP = re.compile(f"([{_OTHER_SPACE}][ {_OTHER_SPACE}]*| [ {_OTHER_SPACE}]+)")
 class _Chunks(dict):
     """Numbers of the text chunks between spaces; a new chunk is split by the pattern."""
 
-    def __init__(self, block: Block, lead: str):
+    def __init__(self, lead: str, words: dict[str, int], chunk_words: array, chunk_sizes: array):
         super().__init__()
-        self.block, self.lead = block, lead
+        self.lead, self.words, self.chunk_words, self.chunk_sizes = lead, words, chunk_words, chunk_sizes
 
     def __missing__(self, chunk: str) -> int:
-        words = self.block.words
+        words = self.words
         found = [words.setdefault(w, len(words)) for w in _WORD.findall(self.lead + chunk)]
-        self.block.chunk_words.extend(found)
-        self.block.chunk_sizes.append(len(found))
-        self[chunk] = len(self.block.chunk_sizes) - 1
+        self.chunk_words.extend(found)
+        self.chunk_sizes.append(len(found))
+        self[chunk] = len(self.chunk_sizes) - 1
         return self[chunk]
 
 
@@ -67,7 +67,7 @@ class Block:
         self.number = number
         self.words: dict[str, int] = {}
         self.chunk_words, self.chunk_sizes = array("i"), array("i")  # of all chunks in a row
-        self.bare, self.spaced = _Chunks(self, ""), _Chunks(self, " ")
+        self.bare, self.spaced = (_Chunks(lead, self.words, self.chunk_words, self.chunk_sizes) for lead in ("", " "))
         self.texts: list[np.ndarray] = []
         self.doc_ids: list = []
         self.size = 0
@@ -123,13 +123,25 @@ class Block:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Small unsigned numbers in few bytes: all their first bytes, then all second ones ..."""
-    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+    """Small unsigned numbers in few bytes: 7 bits of each, then 7 more of those that go on ..."""
+    planes, left = [], numbers.astype(np.uint32)
+    while len(left):
+        more = left > 127
+        planes.append((left & 127).astype(np.uint8) | more.astype(np.uint8) << 7)
+        left = left[more] >> 7
+    raw = b"".join(plane.tobytes() for plane in planes)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, count: int) -> np.ndarray:
-    raw = pa.decompress(data, decompressed_size=4 * count, codec="zstd", asbytes=True)
-    return np.frombuffer(raw, dtype=np.uint8).reshape(4, count).T.copy().view("<u4").ravel()
+    raw = pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    planes, numbers = np.frombuffer(raw, dtype=np.uint8), np.zeros(count, dtype=np.uint32)
+    at, start, shift = np.arange(count), 0, 0
+    while len(at):
+        plane = planes[start : start + len(at)]
+        numbers[at] |= (plane & 127).astype(np.uint32) << np.uint32(shift)
+        start, shift, at = start + len(at), shift + 7, at[plane > 127]
+    return numbers
 
 
 def _packed_list(items: list[bytes]) -> tuple[bytes, bytes]:
@@ -177,7 +189,7 @@ def encode_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_chars: int = 8_000_000,
-    part_chars: int = 4_000_000,
+    part_chars: int = 16_000_000,
 ) -> DataFrame:
     """Every whole text's token ids, as if its text were encoded in one go.
 
