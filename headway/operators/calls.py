@@ -73,12 +73,12 @@ def successive_calls(found: DataFrame) -> DataFrame:
     return ordered.drop("_first").unionByName(edges).where("later is not null")
 
 
-def headway_gaps(city: DataFrame) -> DataFrame:
-    """Per line and stop: the time from each bus's departure to the next one's.
+def headway_gaps(found: DataFrame) -> DataFrame:
+    """Per line and stop: the time from each call's departure to the next one's.
 
     n calls give n-1 rows. The gap is truncated to whole seconds.
     """
-    return successive_calls(calls(city)).select(
+    return successive_calls(found).select(
         "bus_number",
         "stop_id",
         F.col("trip_id").alias("trip_id1"),

@@ -182,7 +182,7 @@ def hotspot_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_headway_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line and stop: the time between one bus's departure and the next one's."""
-    return C.headway_gaps(I.city(spark, data_dir, I.CALL_INPUT))
+    return C.headway_gaps(C.calls(I.city(spark, data_dir, I.CALL_INPUT)))
 
 
 def line_stop_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@
 table name at it. That makes every save repeatable on a fresh or an existing
 catalog, lets a table be replaced by a query that reads the same table, and never
 deletes files of an earlier run (the old version stays until its owner removes it).
+``LiveTable`` removes the outdated versions of a table that a stream keeps replacing.
 The pointer swap itself is not atomic: a reader in that instant may find no table.
 """
 
@@ -22,8 +23,11 @@ def _drop_pointer(spark: SparkSession, name: str) -> None:
 
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as table ``name``, replacing any table of that name; return the table."""
+    return _publish(df, name, table_location(df.sparkSession, name))
+
+
+def _publish(df: DataFrame, name: str, location: str) -> DataFrame:
     spark = df.sparkSession
-    location = table_location(spark, name)
     df.write.mode("errorifexists").parquet(location)
     _drop_pointer(spark, name)
     spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
@@ -35,6 +39,31 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     return save_table(df, name)
 
 
+class LiveTable:
+    """A table that one running job replaces again and again.
+
+    Each version is a folder of its own, so readers of an earlier one are not disturbed.
+    A version goes when ``keep`` newer ones exist, so their number stays the same however
+    long the job runs. Versions that this object did not write are never removed.
+    """
+
+    def __init__(self, name: str, keep: int = 3):
+        if keep < 1:
+            raise ValueError("keep must be at least 1")
+        self.name, self.keep = name, keep
+        self.versions: list[str] = []
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` the newest version and return the table."""
+        spark = df.sparkSession
+        self.versions.append(table_location(spark, self.name))
+        table = _publish(df, self.name, self.versions[-1])
+        while len(self.versions) > self.keep:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.versions.pop(0))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return table
+
+
 def snapshot_table(
     spark: SparkSession, store_path: str, name: str, schema: StructType | None = None
 ) -> DataFrame:

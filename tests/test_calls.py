@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from headway.operators.calls import forecast_errors, headway_gaps, stop_delays
+from headway.operators.calls import calls, forecast_errors, headway_gaps, stop_delays
 from headway.operators.nearest import nearest_buses
 from tests.builders import city_rows
 
@@ -61,7 +61,7 @@ def test_gaps_link_every_call_to_the_next_also_across_days(spark, seed):
         found.sort()
         for (t1, trip1, _), (t2, trip2, _) in zip(found, found[1:]):
             want[line, stop, trip1.decode(), trip2.decode(), int((t2 - t1).total_seconds())] += 1
-    got = headway_gaps(city_rows(spark, rows)).collect()
+    got = headway_gaps(calls(city_rows(spark, rows))).collect()
     assert Counter((r.bus_number, r.stop_id, r.trip_id1, r.trip_id2, r.gap_seconds) for r in got) == want
     assert len(got) == sum(len(found) - 1 for found in by_stop.values()) > 0
 

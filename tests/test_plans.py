@@ -9,7 +9,7 @@ import pytest
 
 from headway.operators import bunching as B
 from headway.operators import hotspots as H
-from headway.operators.calls import headway_gaps
+from headway.operators.calls import calls, headway_gaps
 from headway.plans import inputs as I
 
 
@@ -57,7 +57,7 @@ def test_counts_read_the_feed_once_and_join_nothing(spark, sf001, large_plans):
 
 
 def test_successive_calls_read_the_feed_once(spark, sf001, large_plans):
-    plan = final_plan(headway_gaps(I.city(spark, sf001, I.CALL_INPUT)))
+    plan = final_plan(headway_gaps(calls(I.city(spark, sf001, I.CALL_INPUT))))
     assert plan.count("from_json(") == 1 and "ReusedExchange" in plan
 
 

@@ -14,7 +14,7 @@ from headway.operators import bunching as B
 from headway.operators.positions import city_positions
 from headway.plans import jobs
 from headway.sources.feeds import decode_pings, flat_pings, read_feed, read_feed_stream
-from headway.sources.tables import save_table
+from headway.sources.tables import LiveTable, save_table
 from headway.streaming import ingest, live
 from headway.streaming.runner import StreamRun, run_to_end, start_append
 from headway.schema import FEED_RECORD_SCHEMA
@@ -202,3 +202,53 @@ def test_a_named_run_goes_on_where_it_stopped(spark, sf0001):
     store = live_jobs.ingest_city_feed(spark, folder, run_id=name)
     assert 0 < first < store.count()
     assert _multiset(store) == _multiset(flat_pings(decode_pings(read_feed(spark, feed))))
+
+
+def test_named_live_tables_go_on_after_a_restart(spark, sf0001):
+    from headway.streaming import jobs as live_jobs
+
+    folder = tempfile.mkdtemp(prefix="feed-live-tables-")
+    name = os.path.basename(folder)
+    for table in ("city_feed", "regional_feed"):
+        os.mkdir(os.path.join(folder, f"{table}.parquet"))
+    parts = {table: split_feed(os.path.join(sf0001, f"{table}.parquet"), 2) for table in ("city_feed", "regional_feed")}
+    # The newest records arrive first, so later ones move and add calls between earlier ones.
+    for at in (1, 0):
+        for table, files in parts.items():
+            os.link(files[at], os.path.join(folder, f"{table}.parquet", os.path.basename(files[at])))
+        gaps = _multiset(live_jobs.live_headway_gaps(spark, folder, name))
+        assert gaps == _multiset(jobs.line_headway_gaps(spark, folder))
+        counts = _multiset(live_jobs.live_feed_counts(spark, folder, name))
+        assert counts == _multiset(jobs.feed_row_counts(spark, folder))
+        live_jobs.live_pairs_per_stop(spark, folder, name)
+    # Without new records a restart changes nothing.
+    assert _multiset(live_jobs.live_feed_counts(spark, folder, name)) == counts
+    assert _multiset(live_jobs.live_headway_gaps(spark, folder, name)) == gaps and gaps
+    per_stop = _multiset(live_jobs.live_pairs_per_stop(spark, folder, name))
+    pairs = live_jobs.live_bunching_pairs(spark, folder, name)
+    assert per_stop == _multiset(pairs.groupBy("stop_id").count()) and per_stop
+    top = live_jobs.live_top_hotspots(spark, folder, name).collect()
+    assert [r.collision_count for r in top] == sorted((n for _, n in per_stop), reverse=True)[:10]
+
+
+def test_versions_of_a_live_table_stay_few(spark, sf0001):
+    from headway.storage import table_location
+    from headway.streaming import jobs as live_jobs
+
+    parts = split_feed(os.path.join(sf0001, "city_feed.parquet"), 6)
+    folder = tempfile.mkdtemp(prefix="feed-versions-")
+    os.mkdir(os.path.join(folder, "city_feed.parquet"))
+    for path in parts:
+        os.link(path, os.path.join(folder, "city_feed.parquet", os.path.basename(path)))
+    versions = os.path.dirname(table_location(spark, "live_headway_gaps")).removeprefix("file:")
+    before = set(os.listdir(versions)) if os.path.isdir(versions) else set()
+    live = live_jobs.live_headway_gaps(spark, folder, max_files_per_trigger=1)
+    assert _multiset(live) == _multiset(jobs.line_headway_gaps(spark, folder))
+    assert before <= set(os.listdir(versions)) and len(set(os.listdir(versions)) - before) == 3
+
+
+def test_a_reader_of_an_earlier_version_is_not_disturbed(spark):
+    table = LiveTable("kept_versions", keep=2)
+    first = table.replace(spark.range(3))
+    table.replace(spark.range(5))
+    assert first.count() == 3 and spark.table("kept_versions").count() == 5
