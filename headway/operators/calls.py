@@ -26,19 +26,21 @@ DAY_MICROS = 86_400 * MICROS_PER_SECOND
 CALL_KEYS = ["bus_number", "stop_id", "trip_id", "scheduled"]
 
 
-def _scheduled(column: str) -> Column:
+def scheduled_second(column: str) -> Column:
+    """A timetable column as epoch seconds, without the fraction."""
     return truncated_seconds(epoch_micros(parse_instant(column)))
 
 
-def _standing(city: DataFrame, state: str) -> DataFrame:
+def standing_pings(city: DataFrame, state: str, *keep: Column) -> DataFrame:
     """Pings of buses at a stop that belong to a call: its keys, ``observed`` and ``delay``."""
     rows = city.where(F.col("bus_state") == state).select(
         "bus_number",
         F.col("last_stop_id").alias("stop_id"),
         "trip_id",
-        _scheduled("schedule_last_stop_departure").alias("scheduled"),
+        scheduled_second("schedule_last_stop_departure").alias("scheduled"),
         epoch_micros(parse_instant("observed_at")).alias("observed"),
         "delay",
+        *keep,
     )
     return rows.dropna(subset=[*CALL_KEYS, "observed"])
 
@@ -49,7 +51,7 @@ def calls(city: DataFrame, state: str = AT_STOP) -> DataFrame:
     Pings in another state, or without a line, stop, trip, observation time or scheduled
     departure, belong to no call.
     """
-    return _standing(city, state).groupBy(*CALL_KEYS).agg(F.max("observed").alias("departed"))
+    return standing_pings(city, state).groupBy(*CALL_KEYS).agg(F.max("observed").alias("departed"))
 
 
 def successive_calls(found: DataFrame) -> DataFrame:
@@ -89,16 +91,22 @@ def headway_gaps(found: DataFrame) -> DataFrame:
     )
 
 
+def call_delays(city: DataFrame, state: str = AT_STOP) -> DataFrame:
+    """One row per call with a ``delay``: the one that its latest ping with a delay reports.
+
+    Of several equally late pings the largest delay counts.
+    """
+    latest = F.max(F.struct("observed", "delay"))["delay"].alias("delay")
+    return standing_pings(city, state).where("delay is not null").groupBy(*CALL_KEYS).agg(latest)
+
+
 def stop_delays(city: DataFrame, state: str = AT_STOP) -> DataFrame:
     """Per line and stop: how late its calls are, each counted once.
 
-    A call's delay is the one that its latest ping with a delay reports, the largest of
-    several equally late; calls without one are left out. ``p90_delay`` is the smallest
-    delay that nine tenths of the calls or more do not exceed.
+    Calls without a delay are left out. ``p90_delay`` is the smallest delay that nine
+    tenths of the calls or more do not exceed.
     """
-    latest = F.max(F.struct("observed", "delay"))["delay"].alias("delay")
-    per_call = _standing(city, state).where("delay is not null").groupBy(*CALL_KEYS).agg(latest)
-    counted = running_counts(per_call, ["bus_number", "stop_id"], "delay")
+    counted = running_counts(call_delays(city, state), ["bus_number", "stop_id"], "delay")
     return counted.groupBy("bus_number", "stop_id").agg(
         F.sum("count").alias("calls"),
         (F.sum(F.col("delay") * F.col("count")) / F.sum("count")).alias("mean_delay"),
@@ -120,13 +128,13 @@ def forecast_errors(city: DataFrame, state: str = AT_STOP, max_gap_seconds: int
     departure = parse_instant("schedule_next_stop_departure")
     forecast = F.struct(
         F.col("next_stop_id").alias("stop_id"),
-        _scheduled("schedule_next_stop_departure").alias("scheduled"),
+        scheduled_second("schedule_next_stop_departure").alias("scheduled"),
         epoch_micros(add_seconds(departure, F.col("delay"))).alias("expected"),
         F.lit(None).cast("long").alias("observed"),
     )
     outcome = F.struct(
         F.col("last_stop_id").alias("stop_id"),
-        _scheduled("schedule_last_stop_departure").alias("scheduled"),
+        scheduled_second("schedule_last_stop_departure").alias("scheduled"),
         F.lit(None).cast("long").alias("expected"),
         F.when(F.col("bus_state") == state, epoch_micros(parse_instant("observed_at"))).alias("observed"),
     )

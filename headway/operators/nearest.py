@@ -20,7 +20,8 @@ def great_circle_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Co
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def _finite(value: Column) -> Column:
+def finite(value: Column) -> Column:
+    """The number, or NULL where it is infinite or not a number."""
     return F.when(F.abs(value) < float("inf"), value)  # NaN counts as larger than infinity
 
 
@@ -41,8 +42,8 @@ def nearest_buses(city: DataFrame, within_seconds: int = 60) -> DataFrame:
             F.col("bus_number").alias("line"),
             F.col("bus_registr_num").alias("vehicle"),
             epoch_micros(parse_instant("observed_at")).alias("t"),
-            _finite(element_as_double("bus_geo.coordinates", 0)).alias("lon"),
-            _finite(element_as_double("bus_geo.coordinates", 1)).alias("lat"),
+            finite(element_as_double("bus_geo.coordinates", 0)).alias("lon"),
+            finite(element_as_double("bus_geo.coordinates", 1)).alias("lat"),
         )
         .dropna()
         .groupBy(*at)

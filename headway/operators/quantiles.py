@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def running_counts(rows: DataFrame, keys: Sequence[str], value: str, *more: Column) -> DataFrame:
     """Each distinct value of a group: its ``count``, the rows ``up_to`` it, and the ``total``.
 
-    NULL values are in none of the counts but keep a row, so that no group is lost.
+    NULL values are in none of the counts but keep a row, so that no group is lost. ``more``
+    are further aggregates of the rows with that value.
     """
-    counted = rows.groupBy(*keys, value).agg(F.count(value).alias("count"))
+    counted = rows.groupBy(*keys, value).agg(F.count(value).alias("count"), *more)
     group = Window.partitionBy(*keys)
     so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counted.select(
@@ -25,6 +26,20 @@ def running_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
     )
 
 
+def median(value: str, among: Column | None = None) -> Column:
+    """The median of a group's ``running_counts`` rows, as an aggregate.
+
+    ``among`` picks the rows of one value column where a group has several.
+    """
+    counted = F.col("count") > 0 if among is None else (F.col("count") > 0) & among
+
+    def first_beyond(doubled_rank: Column) -> Column:
+        return F.min(F.when(counted & (F.col("up_to") * 2 >= doubled_rank), F.col(value)))
+
+    # The middle ranks from 1: total/2 and total/2 + 1 of an even total, (total+1)/2 twice of an odd one.
+    return (first_beyond(F.col("total")) + first_beyond(F.col("total") + 1)) / 2
+
+
 def group_medians(df: DataFrame, group: str, values: Sequence[str]) -> DataFrame:
     """Median of each value column per group, each column taken on its own.
 
@@ -37,12 +52,6 @@ def group_medians(df: DataFrame, group: str, values: Sequence[str]) -> DataFrame
         df.select(F.col(group).alias("_group"), F.inline(F.array(*cells))), ["_group", "_axis"], "_value"
     )
 
-    def first_beyond(doubled_rank, axis: int):
-        reached = (F.col("_axis") == axis) & (F.col("count") > 0) & (F.col("up_to") * 2 >= doubled_rank)
-        return F.min(F.when(reached, F.col("_value")))
-
-    total = F.col("total")
-    # The middle ranks from 1: total/2 and total/2 + 1 of an even total, (total+1)/2 twice of an odd one.
     return counted.groupBy(F.col("_group").alias(group)).agg(
-        *[((first_beyond(total, i) + first_beyond(total + 1, i)) / 2).alias(v) for i, v in enumerate(values)]
+        *[median("_value", F.col("_axis") == i).alias(v) for i, v in enumerate(values)]
     )

@@ -412,6 +412,64 @@ FROM (SELECT f.bus_number, (f.t2 - c.departed) / 1e6 AS error
 GROUP BY bus_number
 """
 
+_ANNOUNCED = f"""
+SELECT DISTINCT bus_number, trip_id, last_stop_id AS stop_id, next_stop_id,
+       {_us('schedule_last_stop_departure')} // 1000000 AS scheduled,
+       {_us('schedule_next_stop_departure')} // 1000000 AS next_scheduled
+FROM ({_CITY}) c WHERE bus_state = 'at_stop' AND {_us('observed_at')} IS NOT NULL
+"""
+
+_SEGMENT_RUNS = f"""
+SELECT a.bus_number, a.stop_id AS from_stop_id, b.stop_id AS to_stop_id, b.departed - a.departed AS run,
+       run - (b.scheduled - a.scheduled) * 1000000 AS loss
+FROM ({_CALLS}) a JOIN ({_ANNOUNCED}) n USING (bus_number, trip_id, stop_id, scheduled)
+JOIN ({_CALLS}) b ON b.bus_number = a.bus_number AND b.trip_id = a.trip_id
+  AND b.stop_id = n.next_stop_id AND b.scheduled = n.next_scheduled
+WHERE b.stop_id <> a.stop_id OR b.scheduled <> a.scheduled
+"""
+
+SEGMENT_RUN_TIMES_SQL = f"""
+SELECT bus_number, from_stop_id, to_stop_id, count(*) AS runs, median(run) / 1e6 AS median_run_seconds,
+       sum(loss)::DOUBLE / count(*) / 1e6 AS mean_loss_seconds
+FROM ({_SEGMENT_RUNS}) r GROUP BY bus_number, from_stop_id, to_stop_id
+"""
+
+_BUNCHED_CALLS = f"""
+SELECT *, CASE WHEN gap <= 180 AND before <> trip_id THEN before END AS ahead
+FROM (SELECT *, lag(trip_id) OVER w AS before, (departed - lag(departed) OVER w) // 1000000 AS gap
+      FROM ({_CALLS}) c WINDOW w AS (PARTITION BY bus_number, stop_id ORDER BY departed, trip_id, scheduled)) p
+"""
+
+# Calls of an unbroken run share the difference of two numberings: of all calls of the trip,
+# and of those behind the same trip.
+BUNCHING_EPISODES_SQL = f"""
+SELECT bus_number, ahead AS trip_id1, trip_id AS trip_id2, arg_min(stop_id, k) AS first_stop_id,
+       arg_max(stop_id, k) AS last_stop_id, make_timestamp(min(departed)) AS started_at,
+       make_timestamp(max(departed)) AS ended_at, count(*) AS calls, min(gap) AS min_gap_seconds
+FROM (SELECT *, k - row_number() OVER (PARTITION BY bus_number, trip_id, ahead ORDER BY k) AS island
+      FROM (SELECT *, row_number() OVER (PARTITION BY bus_number, trip_id ORDER BY departed, scheduled, stop_id) AS k
+            FROM ({_BUNCHED_CALLS}) b) n) i
+WHERE ahead IS NOT NULL GROUP BY bus_number, trip_id, ahead, island
+"""
+
+_CANCELED = _CITY.replace("SELECT ", f"SELECT {_field(*_LP, 'is_canceled')} AS is_canceled, ", 1)
+
+LINE_SERVICE_REPORT_SQL = f"""
+SELECT l.bus_number, trips, canceled_trips, coalesce(calls, 0) AS calls, mean_delay, median_gap,
+       coalesce(incidents, 0) AS incidents, worst_stop_id,
+       (SELECT min(stop_name) FROM ({STOP_NAMES_SQL}) n WHERE station_id = worst_stop_id) AS worst_stop_name
+FROM (SELECT bus_number, count(DISTINCT trip_id) AS trips,
+             count(DISTINCT trip_id) FILTER (WHERE is_canceled) AS canceled_trips
+      FROM ({_CANCELED}) c WHERE bus_number IS NOT NULL GROUP BY bus_number) l
+LEFT JOIN (SELECT bus_number, count(delay) AS calls, avg(delay) AS mean_delay
+           FROM ({_CALLS}) c GROUP BY bus_number) d USING (bus_number)
+LEFT JOIN (SELECT bus_number, median(gap_seconds) AS median_gap
+           FROM ({LINE_HEADWAY_GAPS_SQL}) g GROUP BY bus_number) g USING (bus_number)
+LEFT JOIN (SELECT bus_number, sum(n)::BIGINT AS incidents, first(stop_id ORDER BY n DESC, stop_id) AS worst_stop_id
+           FROM (SELECT bus_number, stop_id, count(*) AS n FROM ({BUNCHING_INCIDENTS_SQL}) i GROUP BY ALL) s
+           GROUP BY bus_number) w USING (bus_number)
+"""
+
 # ---- both feeds -----------------------------------------------------------------
 
 def _first(leaders: str, followers: str, column: str) -> str:

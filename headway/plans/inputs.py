@@ -63,6 +63,9 @@ CALL_INPUT = (
 )
 
 
+CANCELED_FIELD = "properties.last_position.is_canceled"
+
+
 def city(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """City positions straight from the feed, decoding only ``columns`` (default all)."""
     pings = decode_pings(city_records(spark, data_dir), fields=city_fields(columns))
@@ -95,6 +98,13 @@ def roles_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return city(spark, data_dir, ROLE_INPUT)
 
 
+def report_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City positions for the line report, with the ping field ``is_canceled``."""
+    columns = {*ROLE_INPUT, *CALL_INPUT}
+    pings = decode_pings(city_records(spark, data_dir), fields=[*city_fields(columns), CANCELED_FIELD])
+    return city_positions(pings, keep=(CANCELED_FIELD,), columns=columns)
+
+
 def regional_roles_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same columns of the regional feed, whose pings have the same fields."""
     pings = decode_pings(regional_records(spark, data_dir), fields=city_fields(ROLE_INPUT))

@@ -19,7 +19,11 @@ from headway.operators import quality as Q
 from headway.operators import stops as S
 from headway.operators.history import ping_history
 from headway.operators.inspect import preview
+from headway.operators.line_report import line_report
 from headway.operators.nearest import nearest_buses
+from headway.operators.place_names import name_from_nearest, platform_places, unlisted_stops
+from headway.operators.trips import bunching_episodes as episodes
+from headway.operators.trips import segment_run_times as run_times
 from headway.plans import inputs as I
 from headway.sources.feeds import frozen_pings, nested_pings
 from headway.sources.tables import replace_table, save_table
@@ -196,6 +200,26 @@ def departure_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.forecast_errors(I.city(spark, data_dir, columns))
 
 
+def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the buses of each line take from stop to stop, against the timetable."""
+    columns = (*I.CALL_INPUT, "next_stop_id", "schedule_next_stop_departure")
+    return run_times(I.city(spark, data_dir, columns))
+
+
+def bunching_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a trip begins to follow another one of its line closely, and for how long."""
+    return episodes(C.calls(I.city(spark, data_dir, I.CALL_INPUT)))
+
+
+def line_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table ``line_service_report``: trips, lateness, headways and bunching of every line.
+
+    The pings are decoded once, into ``line_report_pings``, which every part then reads.
+    """
+    pings = save_table(I.report_input(spark, data_dir), "line_report_pings")
+    return save_table(line_report(pings, I.names(spark, data_dir)), "line_service_report")
+
+
 def nearest_bus_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city ping, the distance to the nearest other bus of its line at that time."""
     columns = ("bus_number", "bus_registr_num", "observed_at", "bus_geo")
@@ -252,6 +276,17 @@ def unnamed_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.unnamed_hotspots(H.top_k(_counts(spark, data_dir)), I.names(spark, data_dir))
 
 
+def unlisted_stop_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A name for each served stop that the catalogue lacks, from the nearest platform.
+
+    The stops and their positions are written as table ``unlisted_stops`` first.
+    """
+    catalog = I.catalog(spark, data_dir)
+    city = I.city(spark, data_dir, ("last_stop_id", "bus_state", "bus_geo"))
+    stops = save_table(unlisted_stops(city, S.stop_names_all_ids(catalog)), "unlisted_stops")
+    return name_from_nearest(stops, platform_places(catalog))
+
+
 def named_pairs_per_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair counts of every stop, with catalogue names where known."""
     return H.named_counts(_counts(spark, data_dir), I.names(spark, data_dir))

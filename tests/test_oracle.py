@@ -55,6 +55,9 @@ CASES = [
     ("line_headway_gaps", SQL.LINE_HEADWAY_GAPS_SQL, False),
     ("line_stop_delays", SQL.LINE_STOP_DELAYS_SQL, False),
     ("departure_forecast_errors", SQL.DEPARTURE_FORECAST_ERRORS_SQL, False),
+    ("segment_run_times", SQL.SEGMENT_RUN_TIMES_SQL, False),
+    ("bunching_episodes", SQL.BUNCHING_EPISODES_SQL, False),
+    ("line_service_report", SQL.LINE_SERVICE_REPORT_SQL, False),
     ("clean_ping_history", SQL.CLEAN_PING_HISTORY_SQL, False),
     ("full_analysis_run", SQL.FULL_ANALYSIS_RUN_SQL, False),
     ("detect_bunching_hotspots", SQL.DETECT_BUNCHING_HOTSPOTS_SQL, True),
