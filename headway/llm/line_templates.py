@@ -3,8 +3,13 @@
 A line's way down the tree is its number of tokens and its first tokens, with tokens
 that hold a digit read as a variable. Lines that end in one leaf share a template:
 the tokens that most of the leaf's distinct lines have in a place, and variables
-elsewhere. A template that recurs across documents is boilerplate, and so is a line
-that recurs as it is. Its first occurrence stays, all others go.
+elsewhere. Its first occurrence stays, all others go. Long lines also hang in a second
+tree by their last tokens, which finds those that only begin differently.
+
+Two sentences of one form, such as where two people were born, are no boilerplate. So a
+template counts only once many documents have shown it in different wordings; long
+lines need but two, since chance does not repeat them. A line that recurs word for word
+is boilerplate in any two documents.
 
 Rows of numbers have no words to tell them apart. Lines that are mostly variables
 therefore have no template and recur only with the same numbers. Short lines have
@@ -23,27 +28,31 @@ _VARIABLE = "<*>"
 
 
 def parsed_lines(
-    docs: DataFrame, id_col: str, text_col: str, depth: int, min_tokens: int, min_fixed: float
+    docs: DataFrame, id_col: str, text_col: str, depth: int, min_tokens: int, min_fixed: float, long_line: int
 ) -> DataFrame:
-    """Every line that is not blank: doc_id, line, leaf and pattern.
+    """Every line that is not blank: doc_id, line, wording, pattern, tokens and leaves.
 
-    ``pattern`` is the line with single spaces and with variables for tokens that hold a
-    digit. A line of fewer than ``min_tokens`` tokens, or with less than ``min_fixed`` of
-    them left, is its own pattern, alone in its leaf.
+    ``wording`` is a hash of the line with single spaces, and ``pattern`` that line with
+    variables for tokens that hold a digit. A line of fewer than ``min_tokens`` tokens, or
+    with less than ``min_fixed`` of them left, has no leaves; one of ``long_line`` tokens has
+    two, by its first and by its last ``depth`` tokens.
     """
     # Inside the generator each line's pattern is worked out once, however often it is used.
     single = F.transform(F.split(text_col, "\n"), lambda line: F.trim(squeeze_space(line)))
-    both = F.transform(single, lambda line: F.struct(line.alias("wording"), _masked(line).alias("pattern")))
+    both = F.transform(single, lambda line: F.struct(line.alias("line"), _masked(line).alias("pattern")))
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(both).alias("line", "both"))
-    lines = lines.select("doc_id", "line", "both.wording", "both.pattern")
+    lines = lines.select("doc_id", "line", F.col("both.line").alias("text"), "both.pattern").where("text != ''")
     tokens = _times("pattern", " ") + 1
     has_template = (tokens >= min_tokens) & (tokens - _times("pattern", _VARIABLE) >= min_fixed * tokens)
-    leaf = F.xxhash64(tokens, F.substring_index("pattern", " ", depth))
-    return lines.where("wording != ''").select(
+    first, last = (F.xxhash64(tokens, F.lit(end), F.substring_index("pattern", " ", end)) for end in (depth, -depth))
+    leaves = F.when(tokens >= long_line, F.array(first, last)).otherwise(F.array(first))
+    return lines.select(
         "doc_id",
         "line",
-        F.when(has_template, leaf).otherwise(F.xxhash64(F.lit(0), "wording")).alias("leaf"),
-        F.when(has_template, F.col("pattern")).otherwise(F.col("wording")).alias("pattern"),
+        F.xxhash64("text").alias("wording"),
+        "pattern",
+        tokens.alias("tokens"),
+        F.when(has_template, leaves).alias("leaves"),
     )
 
 
@@ -65,43 +74,50 @@ def drop_recurring_lines(
     text_col: str = "text",
     depth: int = 4,
     min_tokens: int = 4,
-    min_docs: int = 2,
+    min_template_docs: int = 20,
+    long_line: int = 50,
     likeness: float = 0.7,
     min_fixed: float = 0.5,
 ) -> DataFrame:
-    """The documents without lines whose template occurs in ``min_docs`` or more of them.
-
-    Returns doc_id, text, n_lines (before) and n_dropped. A line follows its leaf's
-    template if it has at least ``likeness`` of its tokens in common with it, in the
-    same places, and the template fixes that many. At least ``min_fixed`` of its tokens
-    must be words in common, not variables. Lines of fewer than ``min_tokens`` tokens and
-    lines that are mostly numbers recur only as they are. The occurrence in the document
+    """The documents without lines that recur, as they are or as a template.
+
+    Returns doc_id, text, n_lines (before) and n_dropped. A line that occurs word for word
+    in two documents or more recurs. A template recurs if ``min_template_docs``
+    documents each brought a new wording of it, or two did and it has at least ``long_line``
+    tokens. A line follows its leaf's template if it has at least ``likeness``
+    of its tokens in common with it, in the same places; at least ``min_fixed`` of its
+    tokens must be words in common, not variables. Lines of fewer than ``min_tokens`` tokens
+    and lines that are mostly numbers recur only as they are. The occurrence in the document
     with the smallest id stays, as do blank lines. A null text stays null with no lines.
     Rows without an id are neither counted nor changed. Rows that repeat an id are
     treated as one document.
     """
     scratch = Scratch(docs.sparkSession, "line_templates")
-    lines = parsed_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, depth, min_tokens, min_fixed)
-    keyed = lines.select("doc_id", "line", "leaf", F.xxhash64("pattern").alias("wording"))
-    across = keyed.groupBy("leaf").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    across = scratch.save("leaves", across.select("leaf"))
-    keyed = scratch.save("lines", keyed.join(across, "leaf", "left_semi"))
-    wordings = scratch.save("wordings", _wordings(lines.join(across, "leaf", "left_semi")))
-    follows = scratch.save("follows", _followers(wordings, likeness, min_fixed))
-    # A line belongs to its leaf's template if it follows it, else to its own wording.
-    owned = keyed.join(follows, ["leaf", "wording"], "left").withColumn(
-        "template", F.when(F.col("follows"), F.col("leaf")).otherwise(F.xxhash64("leaf", "wording"))
-    )
-    owned = scratch.save("owned", owned.select("doc_id", "line", "template"))
-    spread = (
-        owned.select("template", "doc_id").distinct()
-        .groupBy("template")
-        .agg(F.count(F.lit(1)).alias("docs"), F.min("doc_id").alias("first_doc"))
-        .where(F.col("docs") >= min_docs)
+    lines = parsed_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, depth, min_tokens, min_fixed, long_line)
+    keyed = scratch.save("lines", lines.select("doc_id", "line", "wording", "leaves", "tokens"))
+    wordings = keyed.groupBy("wording").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
+        F.first("leaves").alias("leaves"), F.first("tokens").alias("tokens"),
     )
-    spread = scratch.save("spread", spread)
+    wordings = scratch.save("wordings", wordings)
+
+    enough = F.count_distinct("first_doc") >= F.when(F.max("tokens") >= long_line, 2).otherwise(min_template_docs)
+    placed = wordings.select("wording", "first_doc", "tokens", F.explode("leaves").alias("leaf"))
+    shared = placed.groupBy("leaf").agg(enough.alias("enough")).where("enough").select("leaf")
+    placed = scratch.save("placed", placed.join(shared, "leaf"))
+    # Text is shuffled once, and only for lines whose leaf may hold a recurring template.
+    wanted = lines.select("wording", "pattern").join(placed.select("wording").distinct(), "wording", "left_semi")
+    patterns = scratch.save("patterns", wanted.groupBy("wording").agg(F.first("pattern").alias("pattern")))
+    follows = _followers(placed.select("leaf", "wording").join(patterns, "wording"), likeness, min_fixed)
+    following = scratch.save("following", placed.join(follows, ["leaf", "wording"], "left_semi"))
+    templates = following.groupBy("leaf").agg(enough.alias("enough"), F.min("first_doc").alias("kept_in")).where("enough")
+    by_template = following.join(templates, "leaf").select("wording", "kept_in")
+    by_wording = wordings.where("first_doc < last_doc").select("wording", F.col("first_doc").alias("kept_in"))
+    recurring = by_template.unionByName(by_wording).groupBy("wording").agg(F.min("kept_in").alias("kept_in"))
+    recurring = scratch.save("recurring", recurring)
+
     dropped = (
-        owned.join(spread, "template").where("doc_id != first_doc")
+        keyed.select("doc_id", "line", "wording").join(recurring, "wording").where("doc_id != kept_in")
         .groupBy("doc_id").agg(F.collect_set("line").alias("_drop"))
         .withColumnRenamed("doc_id", "_id")
     )
@@ -118,11 +134,6 @@ def drop_recurring_lines(
     )
 
 
-def _wordings(lines: DataFrame) -> DataFrame:
-    """The distinct lines of every leaf."""
-    return lines.groupBy("leaf", F.xxhash64("pattern").alias("wording")).agg(F.first("pattern").alias("pattern"))
-
-
 def _followers(wordings: DataFrame, likeness: float, min_fixed: float) -> DataFrame:
     """The distinct lines that follow the template of their leaf.
 

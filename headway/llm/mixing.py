@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headway.llm.scratch import Scratch
+from headway.llm.text import free_name
 
 
 def uniform(seed: int, *cols: Column) -> Column:
@@ -82,24 +83,27 @@ def mix_sources(
     """The documents repeated to their sources' target weights, in random order.
 
     Sizes are bytes of text plus one per document. All columns stay as they are, and
-    ``copy`` numbers a document's copies from 1. A null source is a source of its
+    ``copy`` numbers a document's copies from 1 (``_copy`` if there is such a column). A null source is a source of its
     own. Null and empty texts take part. Rows that repeat an id and text get the same
     number of copies. An empty table gives an empty mix.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1
     rates = repetition_rates(docs, by, size, weights, smoothing)
     steps = Scratch(docs.sparkSession, "mixing").save("steps", poisson_steps(rates))
-    names = docs.columns
-    drawn = uniform(seed, F.col(id_col), F.col(text_col))
+    # The input's columns travel as one, so that none can clash with those of the steps.
+    drawn = docs.select(
+        F.struct(*docs.columns).alias("_doc"),
+        F.col(by).alias("_by"),
+        uniform(seed, F.col(id_col), F.col(text_col)).alias("_drawn"),
+    )
     copies = F.size(F.filter("_steps", lambda upto: upto <= F.col("_drawn")))
     return (
-        docs.withColumn("_drawn", drawn)
-        .join(steps, F.col(by).eqNullSafe(F.col("_source")))
+        drawn.join(steps, F.col("_by").eqNullSafe(F.col("_source")))
         .withColumn("_copies", copies)
         .where("_copies > 0")
-        .select(*names, F.col("_drawn"), F.explode(F.expr("sequence(1, _copies)")).alias("copy"))
-        .orderBy(F.xxhash64(F.lit(seed), F.col("_drawn"), F.col("copy")))
-        .select(*names, "copy")
+        .select("_doc", "_drawn", F.explode(F.expr("sequence(1, _copies)")).alias("_copy"))
+        .orderBy(F.xxhash64(F.lit(seed), F.col("_drawn"), F.col("_copy")))
+        .select("_doc.*", F.col("_copy").alias(free_name(docs.columns, "copy")))
     )
 
 

@@ -9,8 +9,10 @@ is reached, the fullest one closes.
 from __future__ import annotations
 
 import os
+import string
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,15 +24,18 @@ from pyspark.sql import functions as F
 from headway.llm.scratch import Scratch
 from headway.llm.text import slices
 
-#: Words whose ids a worker remembers; a full memory is emptied and starts again.
+#: Words whose ids a worker remembers, half of them since their last use.
 _REMEMBERED_WORDS = 300_000
+_MARKS = string.punctuation.encode()
 
 
 class WordTokenizer:
     """Token ids of texts for a lower-casing tokenizer that drops white space.
 
     Such a tokenizer never joins text across white space, so the ids of a text are
-    those of its words in a row, and each distinct word is encoded once.
+    those of its words in a row, and each distinct word is encoded once. It must not join
+    ASCII letters with the marks after them either: a plain word is encoded once for all
+    its spellings with capitals and closing marks.
     """
 
     def __init__(self, definition: str):
@@ -39,6 +44,7 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
@@ -49,17 +55,34 @@ class WordTokenizer:
             yield b"".join([known[w] for w in words])
 
     def _learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self._known]
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            self._known, new = {}, list(words)
+        """Make all ``words`` known. Words in use outlive a full memory, others are forgotten."""
+        missing = words - self._known.keys()
+        if len(self._known) + len(missing) > _REMEMBERED_WORDS // 2:
+            self._older, self._known, missing = self._known, {}, words
+        known, older = self._known, self._older
+        known.update((w, older[w]) for w in missing & older.keys())
+
+        stems = {w: w.rstrip(_MARKS) for w in missing - older.keys()}
+        other = {w for w, stem in stems.items() if not stem.isalpha()}
+        other |= {w[len(stem) :] for w, stem in stems.items() if stem.isalpha() and stem != w} - known.keys()
+        batch = list(other)
+        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in batch], add_special_tokens=False)
+        known.update((w, _packed(e.ids)) for w, e in zip(batch, encoded))
         # Plain ASCII words need neither normalising nor splitting, only the merges.
-        plain = [w for w in new if w.isalpha()]
         merge = self._tokenizer.model.tokenize
-        for w in plain:
-            self._known[w] = _packed([token.id for token in merge(w.decode().lower())])
-        other = [w for w in new if not w.isalpha()]
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
-        self._known.update((w, _packed(e.ids)) for w, e in zip(other, encoded))
+        for w, stem in stems.items():
+            if w in other:
+                continue
+            plain = stem.lower()
+            ids = known.get(plain) or older.get(plain) or _packed([token.id for token in merge(plain.decode())])
+            known[plain] = ids
+            known[w] = ids + known[w[len(stem) :]] if stem != w else ids
+
+
+@lru_cache(maxsize=1)
+def _worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, with the words that earlier tasks have taught it."""
+    return WordTokenizer(definition)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -80,14 +103,15 @@ def token_pieces(
     Returns doc_id, piece (from 0), start (ids of the document before it), length and
     ids (little-endian unsigned 32-bit numbers). A null or empty text is one piece
     with ``end_id`` alone. ``tokenizer_file`` must define a tokenizer that
-    lower-cases and drops white space; it is read once and sent to the tasks. Null and repeated ids pass through.
+    works as ``WordTokenizer`` says; it is read once and sent to the tasks. Null and
+    repeated ids pass through.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end, step = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
 
     def pieces(batches):
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = _worker_tokenizer(shared.value)
         for batch in slices(batches):
             out = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
             doc_ids = batch.column(0).to_pylist()

@@ -27,6 +27,14 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def free_name(taken: Iterable[str], name: str) -> str:
+    """``name``, with as many underscores before it as it takes to clash with no column."""
+    used = {column.lower() for column in taken}
+    while name.lower() in used:
+        name = f"_{name}"
+    return name
+
+
 def words(text: str | None) -> list[bytes]:
     """The lower-cased words of a text; no words for a null text."""
     return (text or "").encode("utf-8", "surrogatepass").lower().split()

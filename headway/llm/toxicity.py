@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.mixing import uniform
 from headway.llm.scratch import Scratch
-from headway.llm.text import slices
+from headway.llm.text import free_name, slices
 
 _PUNCTUATION = string.punctuation.encode()
 _REMEMBERED_WORDS = 200_000
@@ -188,9 +188,9 @@ def score_toxicity(
     text_col: str = "text",
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Add ``p_<category>`` for every category and ``rejected`` from the last one.
+    """Add ``p_<category>`` for every category and, last, ``rejected`` from the last one.
 
-    All columns and rows stay. Null and empty texts have probability 0 everywhere, as
+    All columns and rows stay; a new column whose name is taken gets an underscore before it. Null and empty texts have probability 0 everywhere, as
     has every text if the chain is empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(chain)
@@ -217,10 +217,11 @@ def score_toxicity(
             yield pd.Series(out)
 
     scores = F.pandas_udf(score, "array<double>")
-    scored = docs.withColumn("_scores", scores(F.col(text_col)))
-    for k, name in enumerate(categories):
-        scored = scored.withColumn(f"p_{name}", F.col("_scores")[k])
-    return scored.withColumn("rejected", F.col("_scores")[len(categories) - 1] >= threshold).drop("_scores")
+    found = free_name(docs.columns, "_scores")
+    scored = docs.withColumn(found, scores(F.col(text_col)))
+    added = [F.col(found)[k].alias(free_name(docs.columns, f"p_{name}")) for k, name in enumerate(categories)]
+    rejected = (F.col(found)[len(categories) - 1] >= threshold).alias(free_name(docs.columns, "rejected"))
+    return scored.select(*docs.columns, *added, rejected)
 
 
 #: Junk first: what makes a text junk also makes its words less telling.

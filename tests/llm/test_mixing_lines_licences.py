@@ -34,6 +34,14 @@ def test_sources_reach_their_target_weights(spark):
     assert mix_sources(docs.drop("_size").limit(0)).count() == 0
 
 
+def test_columns_of_any_name_stay_as_they_are(spark):
+    names = ["copy", "_source", "_steps", "_drawn", "_copies", "_doc", "_by", "_copy"]
+    docs = spark.range(200).selectExpr("id doc_id", "'x' text", "if(id % 2 = 0, 'a', null) source", *[f"id + {k} {n}" for k, n in enumerate(names)])
+    rows = mix_sources(docs).collect()
+    assert len(rows) > 100 and rows[0].__fields__ == [*docs.columns, "__copy"]
+    assert all(r[n] == r.doc_id + k for r in rows for k, n in enumerate(names)) and min(r["__copy"] for r in rows) == 1
+
+
 def test_recurring_lines_stay_only_in_their_first_document(spark):
     lines = {
         1: "Only here stands this line\nPage 12 of the old report\nshort line",
@@ -44,7 +52,7 @@ def test_recurring_lines_stay_only_in_their_first_document(spark):
         6: "",
     }
     docs = spark.createDataFrame(list(lines.items()), "doc_id long, text string")
-    found = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(docs).collect()}
+    found = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(docs, min_template_docs=2).collect()}
     assert found == {
         1: (lines[1], 0),
         2: ("Another line of its own", 2),
@@ -55,6 +63,27 @@ def test_recurring_lines_stay_only_in_their_first_document(spark):
     }
 
 
+def test_a_template_needs_many_wordings_unless_it_is_long(spark):
+    body = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
+    lines = {k: f"Read more news from town {chr(65 + k)}\nnothing else" for k in range(22)}
+    lines |= {
+        30: f"He was born in London .\nThe company was founded in 1923 by two brothers\nBy Ann {body}",
+        31: f"He was born in Paris .\nThe company was founded in 1987 by two brothers\nBy Bob {body}",
+    }
+    docs = spark.createDataFrame(list(lines.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert found[0] == lines[0] and found[30] == lines[30]
+    assert {found[k] for k in range(1, 22)} == {""}
+    assert found[31] == "He was born in Paris .\nThe company was founded in 1987 by two brothers"
+    assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_copies_of_one_wording_are_no_evidence_for_a_template(spark):
+    lines = {k: "He was born in London ." for k in range(40)} | {50: "He was born in Paris ."}
+    docs = spark.createDataFrame(list(lines.items()), "doc_id long, text string")
+    assert [r.doc_id for r in drop_recurring_lines(docs).collect() if r.text] == [0, 50]
+
+
 def test_rows_of_numbers_recur_only_with_the_same_numbers(spark):
     lines = {
         1: "12.5 13.1 14.9 15.0\n1 0 0 0 0\nIron 7 8 9 10",

@@ -86,7 +86,8 @@ def test_toxicity_on_texts_that_were_not_labelled(spark):
     found = score_toxicity(docs.drop("rejected"), chain, list(categories)).collect()
     assert {r.doc_id: r.rejected for r in found} == {k: bool(t) for k, _, t in rows} | {700: False, 701: False}
     untrained = score_toxicity(docs, train_chain(docs, labels.limit(0), categories), list(categories))
-    assert not untrained.where(F.col("rejected")).count()
+    assert not untrained.where(F.col("_rejected")).count()  # the input's own ``rejected`` stays
+    assert untrained.select(*docs.columns).collect() == docs.collect()
 
 
 def test_toxicity_trains_on_all_of_fifteen_thousand_labels(spark, monkeypatch):

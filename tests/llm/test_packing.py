@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from headway.llm import packing
 from headway.llm.packing import OpenSequences, WordTokenizer, pack_best_fit, token_pieces
 
 TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -28,6 +29,15 @@ def test_word_by_word_ids_are_those_of_the_whole_text(text):
     assert np.frombuffer(ids, "<u4").tolist() == direct(text)
 
 
+def test_ids_stay_right_when_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 12)
+    tokenizer = WordTokenizer(DEFINITION)
+    texts = ["The house, the House! (the) 'salt' isn't", "a b c d e f g h", "House. the, x1 <|endoftext|>, 's, it's.", "THE; HOUSE'. the"]
+    for text in texts * 3:
+        (ids,) = tokenizer.encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == direct(text)
+
+
 def test_pieces_and_places_rebuild_every_document(spark):
     texts = {1: "Some words, and more.", 2: "", 3: None, 4: "long text " * 40, 5: "Some words, and more.", 6: "x" * 5000}
     docs = spark.createDataFrame([(k, v, "extra") for k, v in texts.items()], "doc_id long, text string, length string")
