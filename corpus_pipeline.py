@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.llm.exact_dedup import exact_groups
 from headway.llm.minhash_dedup import near_duplicate_groups
@@ -21,7 +22,9 @@ from headway.llm.toxicity import CATEGORIES, score_toxicity, train_chain
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the toxicity chain, trained on ``labels``, does not reject."""
     chain = train_chain(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), CATEGORIES)
-    return score_toxicity(docs, chain, list(CATEGORIES)).where("not rejected").select(*docs.columns)
+    scored = score_toxicity(docs, chain, list(CATEGORIES))
+    rejected = scored.columns[-1]
+    return scored.where(~F.col(rejected)).select(*docs.columns)
 
 
 def _without_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
