@@ -103,12 +103,14 @@ def drop_recurring_lines(
 
     enough = F.count_distinct("first_doc") >= F.when(F.max("tokens") >= long_line, 2).otherwise(min_template_docs)
     placed = wordings.select("wording", "first_doc", "tokens", F.explode("leaves").alias("leaf"))
-    shared = placed.groupBy("leaf").agg(enough.alias("enough")).where("enough").select("leaf")
-    placed = scratch.save("placed", placed.join(shared, "leaf"))
-    # Text is shuffled once, and only for lines whose leaf may hold a recurring template.
-    wanted = lines.select("wording", "pattern").join(placed.select("wording").distinct(), "wording", "left_semi")
-    patterns = scratch.save("patterns", wanted.groupBy("wording").agg(F.first("pattern").alias("pattern")))
-    follows = _followers(placed.select("leaf", "wording").join(patterns, "wording"), likeness, min_fixed)
+    shared = placed.groupBy("leaf").agg(enough.alias("enough"), F.count(F.lit(1)).alias("wordings")).where("enough")
+    placed = scratch.save("placed", placed.join(shared.drop("enough"), "leaf"))
+    # Text is shuffled here once, and then only that of lines whose leaf may hold a recurring template.
+    leaves = placed.groupBy("wording").agg(F.collect_list(F.struct("leaf", "wordings")).alias("in_leaves"))
+    wanted = lines.select("wording", "pattern").join(leaves, "wording")
+    patterns = wanted.groupBy("wording").agg(F.first("pattern").alias("pattern"), F.first("in_leaves").alias("in_leaves"))
+    patterns = scratch.save("patterns", patterns).select("wording", "pattern", F.inline("in_leaves"))
+    follows = _followers(patterns, likeness, min_fixed)
     following = scratch.save("following", placed.join(follows, ["leaf", "wording"], "left_semi"))
     templates = following.groupBy("leaf").agg(enough.alias("enough"), F.min("first_doc").alias("kept_in")).where("enough")
     by_template = following.join(templates, "leaf").select("wording", "kept_in")
@@ -134,29 +136,31 @@ def drop_recurring_lines(
     )
 
 
-def _followers(wordings: DataFrame, likeness: float, min_fixed: float) -> DataFrame:
-    """The distinct lines that follow the template of their leaf.
+def _followers(lines: DataFrame, likeness: float, min_fixed: float) -> DataFrame:
+    """``(leaf, wording)`` of the distinct lines that follow the template of their leaf.
 
-    A token belongs to the template if more than half of the leaf's distinct lines
-    have it in that place.
+    A token belongs to the template if more than half of the leaf's ``wordings`` have it in
+    that place. Tokens are compared by a hash of token and place, so a template is no
+    longer than one line.
     """
-    sizes = wordings.groupBy("leaf").agg(F.count(F.lit(1)).alias("wordings")).where("wordings > 1")
-    tokens = wordings.join(sizes, "leaf").select(
-        "leaf", "wording", "wordings", F.posexplode(F.split("pattern", " ")).alias("place", "token")
+    tokens = F.transform(
+        F.split("pattern", " "),
+        lambda token, place: F.struct(F.xxhash64(place, token).alias("mark"), (token != _VARIABLE).alias("word")),
     )
     usual = (
-        tokens.groupBy("leaf", "place", "token")
-        .agg(F.count(F.lit(1)).alias("times"), F.first("wordings").alias("wordings"))
-        .where("2 * times > wordings").select("leaf", "place", "token", F.lit(1).alias("fixed"))
+        lines.select("leaf", "wordings", F.inline(tokens))
+        .groupBy("leaf", "wordings", "mark", "word")
+        .agg(F.count(F.lit(1)).alias("times"))
+        .where("2 * times > wordings and wordings > 1")
     )
-    size = F.count(F.lit(1))
-    words = F.count(F.when(F.col("token") != _VARIABLE, F.col("fixed")))
-    return (
-        tokens.join(usual, ["leaf", "place", "token"], "left")
-        .groupBy("leaf", "wording")
-        .agg(((F.count("fixed") >= likeness * size) & (words >= min_fixed * size)).alias("follows"))
-        .where("follows")
+    template = usual.groupBy("leaf").agg(
+        F.collect_list("mark").alias("fixed"), F.collect_list(F.when(F.col("word"), F.col("mark"))).alias("words")
     )
+    size = _times("pattern", " ") + 1
+    marks = F.transform(F.split("pattern", " "), lambda token, place: F.xxhash64(place, token))
+    alike = F.size(F.array_intersect(marks, F.col("fixed"))) >= likeness * size
+    worded = F.size(F.array_intersect(marks, F.col("words"))) >= min_fixed * size
+    return lines.join(template, "leaf").where(alike & worded).select("leaf", "wording")
 
 
 def clean_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
