@@ -115,14 +115,13 @@ def stop_delays(city: DataFrame, state: str = AT_STOP) -> DataFrame:
     )
 
 
-def forecast_errors(city: DataFrame, state: str = AT_STOP, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
-    """Per line: how far expected departures miss the departures then observed.
+def forecast_outcomes(city: DataFrame, state: str = AT_STOP) -> DataFrame:
+    """Expected departures with the departures then observed.
 
     Every ping forecasts that its bus leaves the next stop at the scheduled time plus the
     current delay. Its outcome is the call with that line, trip, stop and scheduled time.
-    Forecasts without an outcome only count in ``forecasts``. Errors are in seconds,
-    positive when the bus left earlier than expected; ``within_band`` counts those that
-    would not move a bus out of the bunching band. Repeated records are forecasts each.
+    One row per distinct forecast: ``CALL_KEYS``, ``expected`` and ``departed`` in epoch
+    microseconds (``departed`` is NULL without an outcome), and ``n``, how often it was made.
     """
     # Both roles come from one pass; equal rows are counted before they are brought together.
     departure = parse_instant("schedule_next_stop_departure")
@@ -142,14 +141,27 @@ def forecast_errors(city: DataFrame, state: str = AT_STOP, max_gap_seconds: int
     rows = rows.where("expected is not null or observed is not null")
     counted = rows.groupBy(*CALL_KEYS, "expected", "observed").agg(F.count(F.lit(1)).alias("n"))
     departed = F.max("observed").over(Window.partitionBy(*CALL_KEYS))
-    errors = counted.withColumn("error", F.col("expected") - departed).where("expected is not null")
+    return counted.withColumn("departed", departed).where("expected is not null").drop("observed")
+
+
+def exact_total(micros: Column, n: Column) -> Column:
+    """The sum of microseconds that occur ``n`` times each, the same in any order."""
+    return F.sum(micros.cast("decimal(19,0)") * n.cast("decimal(12,0)")).cast("double")
+
 
+def forecast_errors(city: DataFrame, state: str = AT_STOP, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Per line: how far expected departures miss the departures then observed.
+
+    Forecasts without an outcome only count in ``forecasts``. Errors are in seconds,
+    positive when the bus left earlier than expected; ``within_band`` counts those that
+    would not move a bus out of the bunching band. Repeated records are forecasts each.
+    """
+    errors = forecast_outcomes(city, state).withColumn("error", F.col("expected") - F.col("departed"))
     n, error = F.col("n"), F.col("error")
     observed = F.sum(F.when(error.isNotNull(), n).otherwise(0))
 
     def mean(micros: Column) -> Column:
-        total = F.sum(micros.cast("decimal(19,0)") * n.cast("decimal(12,0)")).cast("double")
-        return total / F.nullif(observed, F.lit(0)) / MICROS_PER_SECOND
+        return exact_total(micros, n) / F.nullif(observed, F.lit(0)) / MICROS_PER_SECOND
 
     in_band = F.abs(error) < (max_gap_seconds + 1) * MICROS_PER_SECOND
     return errors.groupBy("bus_number").agg(

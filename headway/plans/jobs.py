@@ -17,6 +17,7 @@ from headway.operators import hotspots as H
 from headway.operators import positions as P
 from headway.operators import quality as Q
 from headway.operators import stops as S
+from headway.operators.forecast_model import corrected_departures
 from headway.operators.history import ping_history
 from headway.operators.inspect import preview
 from headway.operators.line_report import line_report
@@ -200,6 +201,16 @@ def departure_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.forecast_errors(I.city(spark, data_dir, columns))
 
 
+def departure_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected departures corrected by what the departures of other trips teach.
+
+    Table ``departure_outcomes`` holds the forecasts with their outcomes, decoded once.
+    """
+    columns = (*I.CALL_INPUT, "next_stop_id", "schedule_next_stop_departure")
+    outcomes = C.forecast_outcomes(I.city(spark, data_dir, columns)).where("departed is not null")
+    return corrected_departures(save_table(outcomes, "departure_outcomes"))
+
+
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the buses of each line take from stop to stop, against the timetable."""
     columns = (*I.CALL_INPUT, "next_stop_id", "schedule_next_stop_departure")
