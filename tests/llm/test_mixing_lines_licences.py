@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import textwrap
 from collections import Counter
 
 import pytest
@@ -145,3 +146,48 @@ def test_each_gnu_header_gets_its_own_licence(spark):
     files += [(f"other/{k}.c", f"int x{k};") for k in range(40)]
     rows = scan_licences(spark.createDataFrame(files, "path string, text string")).where("licence is not null").collect()
     assert {r.path: r.licence for r in rows} == {path: path.split("/")[0] for path, _ in files[:10]}
+
+
+#: How common licences and their notices begin, as found in projects.
+LICENCE_TEXTS = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0BSD": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 3. Neither the name of Example Ltd nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999. This is the first released version of the Lesser GPL. It also counts as the successor of the GNU Library Public License, version 2, hence the version number 2.1.",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "EPL-2.0": "Eclipse Public License - v 2.0 THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS AGREEMENT",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-ND-3.0": "This work is licensed under the Creative Commons Attribution-NoDerivs 3.0 Unported License.",
+    "CC-BY-4.0": "Attribution 4.0 International Creative Commons Corporation is not a law firm",
+}
+
+
+def test_common_licences_wrapped_and_in_one_long_line(spark):
+    files, prose = [], "The river rose in spring and the mill stood still for weeks. " * 5
+    for name, text in LICENCE_TEXTS.items():
+        files += [
+            (f"{name}/line", text),
+            (f"{name}/wrapped", "/*\n * Copyright 2020 Example Ltd\n *\n * " + "\n * ".join(textwrap.wrap(text, 60)) + "\n */\nint x;"),
+            (f"{name}/long", prose + text + " " + prose),
+            (f"{name}/spdx", f"# SPDX-License-Identifier: {name}\nimport os"),
+        ]
+    files += [("GPL-3.0/later", "// SPDX-License-Identifier: GPL-3.0-or-later")]
+    unknown = [
+        "Licensed under the Example Widget License, version 7.",
+        "This work is licensed under a Creative Commons Attribution 2.5 Generic License.",
+        "SPDX-License-Identifier: Zlib",
+        "You need a license to drive a bus in this city.",
+        prose,
+    ]
+    files += [(f"none/{k}/{n}", text) for n, text in enumerate(unknown) for k in range(9)]
+    rows = scan_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {p: None if p.startswith("none") else p.split("/")[0] for p, _ in files}
+
+
+def test_no_files_have_no_licences(spark):
+    assert scan_licences(spark.createDataFrame([], "path string, text string, cosine int")).count() == 0
