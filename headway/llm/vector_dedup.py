@@ -8,6 +8,7 @@ compared only within their label.
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +36,25 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def same_step(distance: float, step: float) -> float:
+    """The chance that a random projection puts two points so far apart into one step."""
+    ratio = step / distance
+    return math.erf(ratio / math.sqrt(2)) - (1 - math.exp(-(ratio**2) / 2)) * math.sqrt(2 / math.pi) / ratio
+
+
+def table_sizes(rows: int, min_cosine: float, step: float, missed: float, strangers: float) -> tuple[int, int]:
+    """How many tables to hash into, and projections for each.
+
+    A vector meets ``strangers`` unrelated ones in a table on average, however many
+    ``rows`` there are. Then as many tables are taken as it needs for a pair at
+    ``min_cosine`` to share none with a chance of ``missed``.
+    """
+    near = same_step(math.sqrt(max(2 - 2 * min_cosine, 1e-9)), step)
+    unrelated = same_step(math.sqrt(2), step)
+    projections = max(1, math.ceil(math.log(max(rows, 1) / strangers) / -math.log(unrelated)))
+    return math.ceil(math.log(missed) / math.log1p(-(near**projections))), projections
+
+
 def bucket_keys(units: np.ndarray, tables: int, projections: int, step: float, seed: int) -> np.ndarray:
     """For each unit vector its bucket in every table, as a 64-bit number."""
     directions, shifts = _projections(units.shape[1], tables * projections, seed)
@@ -131,8 +151,8 @@ def near_vectors(
     vector_col: str = "embedding",
     label_col: str = "label",
     min_cosine: float = 0.98,
-    tables: int = 32,
-    projections: int = 10,
+    missed: float = 4e-6,
+    strangers: float = 0.05,
     step: float = 1.5,
     block: int = 1000,
     seed: int = 5,
@@ -141,8 +161,9 @@ def near_vectors(
 
     ``n_links`` counts the other rows with the same label and a cosine of at least
     ``min_cosine``; ``component_id`` is the smallest id reachable over such links.
-    With the default tables a pair at cosine 0.98 is missed with a chance near 4 in
-    a million, and closer pairs less often.
+    A pair at ``min_cosine`` is missed with a chance of ``missed``, and closer pairs less
+    often. The hash tables grow finer with the rows of the largest label, so that a vector
+    is compared with about as many others at every size (see ``table_sizes``).
 
     Rows link with nothing if their label or vector is null, or if the vector is
     empty, all zero, or has a null or non-finite part. Vectors of different lengths
@@ -165,14 +186,15 @@ def near_vectors(
         .agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
     )
     distinct = scratch.save("distinct", distinct)
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    tables, projections = table_sizes(largest, min_cosine, step, missed, strangers)
     hashed = distinct.select("rep", "vector").mapInArrow(
         _hashed(tables, projections, step, seed), "rep long, vector array<double>, keys array<long>"
     )
     hashed = scratch.save("hashed", hashed.join(distinct.drop("vector"), "rep"))
     placed = hashed.select("rep", "label", F.size("vector").alias("dims"), F.posexplode("keys").alias("table", "key"))
     placed = placed.select("rep", "table", F.xxhash64("label", "dims", "table", "key").alias("bucket"))
-    crowded = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = placed.join(crowded, "bucket").join(hashed.select("rep", "copies", "vector", "keys"), "rep")
+    members = placed.join(_new_buckets(placed), "bucket").join(hashed.select("rep", "copies", "vector", "keys"), "rep")
     found = map_groups(
         _block_pairs(members, block), "pair", _compare(min_cosine, tables), "rep long, near long, links long"
     )
@@ -199,6 +221,27 @@ def near_vectors(
     )
 
 
+def _new_buckets(placed: DataFrame) -> DataFrame:
+    """Buckets of several vectors, with their number of ``members``.
+
+    Near copies share most tables. Where a bucket has the very members of one in an
+    earlier table, all its pairs were compared there, so only the earliest is returned.
+    """
+    rep = F.col("rep")
+    crowded = (
+        placed.groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("members"),
+            F.bit_xor(F.xxhash64(rep)).alias("these"),
+            F.bit_xor(F.xxhash64(rep, F.lit(1))).alias("vectors"),
+            F.min("table").alias("table"),
+        )
+        .where("members > 1")
+    )
+    earliest = F.min(F.struct("table", "bucket"))["bucket"].alias("bucket")
+    return crowded.groupBy("members", "these", "vectors").agg(earliest).select("bucket", "members")
+
+
 def _block_pairs(members: DataFrame, block: int) -> DataFrame:
     """Copy each member to every pair of blocks of its bucket that it takes part in.
 
