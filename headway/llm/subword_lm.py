@@ -3,7 +3,7 @@
 A word is either taken whole, with its discounted frequency in the training texts,
 or spelled out in the pieces of an existing subword vocabulary. All spellings count:
 a forward recursion over the word's lattice sums them in log space. The piece weights
-start from the vocabulary's own order and are fitted once to the training words.
+start from the vocabulary's own order and are fitted to all training words.
 
 Only distinct words are scored. The scores of the most frequent words go to every
 task, all other words meet theirs in a join, so nothing that grows with the corpus
@@ -17,17 +17,19 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm.mixing import uniform
 from headway.llm.scratch import Scratch
 from headway.llm.text import slices, words
 
 #: Distinct words that a counting task holds before it passes their counts on.
 _HELD_WORDS = 300_000
 _STOP = b"\n"  # ends a spelling; no word holds it
+#: Bytes of the words that are spelled at once, each as long as the longest of them.
+_BLOCK_BYTES = 300_000
 
 
 def read_pieces(model_file: str) -> list[bytes]:
@@ -54,13 +56,23 @@ class PieceLattice:
     A spelling starts with one piece that has a leading space, goes on with pieces
     that have none, and stops. Both kinds of choice are distributions, so the word
     probabilities add up to at most one.
+
+    Many words are spelled at once: words of similar length form a block, whose bytes
+    lie in one array, first bytes of all words first. Place ``k * words + i`` is the one
+    after ``k`` bytes of word ``i``, so a piece leads from one place to another.
     """
 
     def __init__(self, weights: dict[bytes, float]):
         first = sum(w for p, w in weights.items() if p[:1] == b" ")
         later = sum(weights.values()) - first
         self.cost = {p: math.log(w / (first if p[:1] == b" " else later)) for p, w in weights.items()}
-        self.longest = max(map(len, weights))
+        self.pieces, self.costs = list(self.cost), np.array(list(self.cost.values()))
+        # Beginnings of pieces, numbered from 1 by length, so that the steps to them ascend.
+        begun = {p[:k] for p in weights if _STOP not in p for k in range(1, len(p) + 1)}
+        begun = {p: k for k, p in enumerate(sorted(begun, key=lambda p: (len(p), p)), 1)} | {b"": 0}
+        self.steps = np.array([begun[p[:-1]] * 256 + p[-1] for p in begun if p])
+        self.piece_at = np.array([-1] * len(begun))
+        self.piece_at[[begun[p] for p in self.pieces if p in begun]] = [k for k, p in enumerate(self.pieces) if p in begun]
 
     @classmethod
     def from_order(cls, pieces: list[bytes]) -> PieceLattice:
@@ -68,36 +80,72 @@ class PieceLattice:
         weights = {p: 1 / (k + 10) for k, p in enumerate(pieces)}
         return cls(weights | {b" ": weights.get(b" ", 1e-3), _STOP: 1.0})
 
-    def forward(self, word: bytes) -> tuple[list[float], list[tuple[int, int, bytes, float]]]:
-        """The log weight of every prefix, and the lattice's edges."""
-        spelled = b" " + word
-        upto, edges = [0.0] + [-math.inf] * len(spelled), []
-        for end in range(1, len(spelled) + 1):
-            ways = []
-            for start in range(max(0, end - self.longest), end):
-                cost = self.cost.get(spelled[start:end])
-                if cost is not None and upto[start] > -math.inf and (start == 0 or spelled[start] != 32):
-                    ways.append(upto[start] + cost)
-                    edges.append((start, end, spelled[start:end], cost))
-            if ways:
-                best = max(ways)
-                upto[end] = best + math.log(sum([math.exp(w - best) for w in ways]))
-        return upto, edges
+    def _edges(self, data: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece in a block of ``n`` words: its places before and after, and its number."""
+        start = here = np.flatnonzero(data != _STOP[0])
+        begun, found = np.zeros(len(here), dtype=np.int64), []
+        while len(here):
+            step = begun * 256 + data[here]
+            at = np.searchsorted(self.steps, step)
+            on = np.flatnonzero(self.steps.take(at, mode="clip") == step)
+            start, here, begun = start[on], here[on] + n, at[on] + 1
+            piece = self.piece_at[begun]
+            whole = np.flatnonzero(piece >= 0)
+            found.append((start[whole], here[whole], piece[whole]))
+        start, end, piece = map(np.concatenate, zip(*found))
+        order = np.argsort(end, kind="stable")
+        return start[order], end[order], piece[order]
+
+    def _forward(self, words: list[bytes]) -> Iterator[tuple]:
+        """By block: its words' numbers and last places, the log weights up to every place, and the edges."""
+        lengths = np.array([len(w) + 1 for w in words], dtype=np.int64)
+        order = np.argsort(lengths, kind="stable")
+        while len(order):
+            n = max(1, np.searchsorted(lengths[order] * np.arange(1, len(order) + 1), _BLOCK_BYTES, "right"))
+            block, order = order[:n], order[n:]
+            size = lengths[block]
+            data = np.full((n, size[-1] + 1), _STOP[0], dtype=np.uint8)
+            spelled = b"".join([b" " + words[k] for k in block])
+            data[np.arange(size[-1] + 1) < size[:, None]] = np.frombuffer(spelled, dtype=np.uint8)
+            start, end, piece = self._edges(data.T.ravel(), n)
+            cost, upto = self.costs[piece], np.full(data.size, -np.inf)
+            upto[:n] = 0.0
+            bounds = np.searchsorted(end, np.arange(1, size[-1] + 2) * n)
+            for low, high in zip(bounds, bounds[1:]):
+                if low < high:
+                    first = np.flatnonzero(np.diff(end[low:high], prepend=-1))
+                    ways = upto[start[low:high]] + cost[low:high]
+                    upto[end[low:high][first]] = np.logaddexp.reduceat(ways, first)
+            yield block, size * n + np.arange(n), upto, (start, end, piece, cost, bounds)
+
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        found = np.empty(len(words))
+        for block, last, upto, _ in self._forward(words):
+            found[block] = upto[last]
+        return found + self.cost[_STOP]
 
     def log_probability(self, word: bytes) -> float:
-        return self.forward(word)[0][-1] + self.cost[_STOP]
+        return float(self.log_probabilities([word])[0])
+
+    def expected_uses(self, words: list[bytes]) -> np.ndarray:
+        """How often each of ``pieces`` is expected in the words' spellings, in all."""
+        total = np.zeros(len(self.pieces))
+        for block, last, upto, (start, end, piece, cost, bounds) in self._forward(words):
+            after = np.full(len(upto), -np.inf)
+            after[last] = 0.0
+            for low, high in zip(bounds[-2::-1], bounds[:0:-1]):
+                # Pieces that end at one place start at different ones.
+                begin = start[low:high]
+                after[begin] = np.logaddexp(after[begin], cost[low:high] + after[end[low:high]])
+            whole = np.where(np.isfinite(upto[last]), upto[last], 0.0)
+            times = np.exp(upto[start] + cost + after[end] - whole[start % len(block)])
+            total += np.bincount(piece, times, len(total))
+        return total
 
     def uses(self, word: bytes) -> Iterator[tuple[bytes, float]]:
-        """How often each piece is expected in the word's spellings."""
-        upto, edges = self.forward(word)
-        after = [-math.inf] * len(upto)
-        after[-1] = 0.0
-        for start, end, piece, cost in reversed(edges):
-            way = cost + after[end]
-            if way > -math.inf:
-                high, low = max(after[start], way), min(after[start], way)
-                after[start] = high + math.log1p(math.exp(low - high))
-                yield piece, math.exp(upto[start] + way - upto[-1])
+        """The pieces in the word's spellings, and how often each is expected."""
+        times = self.expected_uses([word])
+        return ((self.pieces[k], float(times[k])) for k in np.flatnonzero(times))
 
 
 def _count(batches):
@@ -123,13 +171,11 @@ def _count(batches):
     yield rows(seen, trained)
 
 
-def _fit_pieces(vocabulary: DataFrame, lattice: PieceLattice, scratch: Scratch, sample: int, rounds: int) -> PieceLattice:
-    """Expectation maximisation: on about ``sample`` distinct training words, then on all."""
+def _fit_pieces(vocabulary: DataFrame, lattice: PieceLattice, rounds: int) -> PieceLattice:
+    """Expectation maximisation on all distinct training words."""
     trained = vocabulary.where("trained > 0 and word != ''").select("word")
-    share = sample / max(1, trained.count())
-    some = scratch.save("fitted", trained.where(uniform(29, F.col("word")) < share))
-    for words_used in [*[some] * rounds, trained]:
-        found = words_used.mapInArrow(_expected(lattice), "piece binary, times double")
+    for _ in range(rounds):
+        found = trained.mapInArrow(_expected(lattice), "piece binary, times double")
         times = found.groupBy("piece").agg(F.sum("times")).collect()  # at most one row per piece
         weights = {bytes(piece): n for piece, n in times}
         lattice = PieceLattice({p: weights.get(p, 0.0) + 0.01 for p in lattice.cost})
@@ -140,14 +186,14 @@ def _expected(lattice: PieceLattice):
     """A task that sums how often words are expected to use each piece."""
 
     def expected(batches):
-        total = Counter()
+        total, stops = np.zeros(len(lattice.pieces)), 0
         for batch in batches:
-            for word in batch.column("word").to_pylist():
-                total[_STOP] += 1.0
-                for piece, times in lattice.uses(word.encode()):
-                    total[piece] += times
+            total += lattice.expected_uses([w.encode() for w in batch.column("word").to_pylist()])
+            stops += batch.num_rows
+        total[lattice.pieces.index(_STOP)] += stops
+        used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.float64())], names=["piece", "times"]
+            [pa.array([lattice.pieces[k] for k in used], pa.binary()), pa.array(total[used])], names=["piece", "times"]
         )
 
     return expected
@@ -162,21 +208,16 @@ def _score_words(vocabulary: DataFrame, lattice: PieceLattice, totals) -> DataFr
 
     def score(batches):
         for batch in batches:
-            found, counts = batch.column("word").to_pylist(), batch.column("trained").to_pylist()
-            base = [math.log10((c + 1) / (tokens + kinds + 1)) for c in counts]
-            scores = []
-            for word, count in zip(found, counts):
-                whole = (count - discount) / tokens if count else 0.0
-                if not word:
-                    scores.append(math.log10(whole) if count else base[len(scores)])
-                    continue
-                spelling = lattice.log_probability(word.encode()) + math.log(spelled)
-                if whole:
-                    high, low = max(math.log(whole), spelling), min(math.log(whole), spelling)
-                    spelling = high + math.log1p(math.exp(low - high))
-                scores.append(spelling / math.log(10))
+            found, counts = batch.column("word").to_pylist(), batch.column("trained").to_numpy()
+            base = np.log10((counts + 1) / (tokens + kinds + 1))
+            with np.errstate(divide="ignore"):
+                whole = np.log(np.where(counts > 0, counts - discount, 0.0) / max(1, tokens))
+            spelling = lattice.log_probabilities([w.encode() for w in found]) + math.log(spelled)
+            scores = np.logaddexp(whole, spelling) / math.log(10)
+            for end in [k for k, word in enumerate(found) if not word]:
+                scores[end] = whole[end] / math.log(10) if np.isfinite(whole[end]) else base[end]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), pa.array([c > 0 for c in counts]), pa.array(base), pa.array(scores, pa.float64())],
+                [batch.column("word"), pa.array(counts > 0), pa.array(base), pa.array(scores)],
                 names=["word", "known", "base", "score"],
             )
 
@@ -222,8 +263,7 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     frequent_words: int = 200_000,
-    fit_sample: int = 30_000,
-    fit_rounds: int = 6,
+    fit_rounds: int = 7,
 ) -> DataFrame:
     """The log10 probability of every text under a model of the texts not held out.
 
@@ -246,7 +286,7 @@ def score_texts(
         F.expr("count_if(trained = 1)").alias("once"), F.expr("count_if(trained = 2)").alias("twice"),
     ).first()
     lattice = PieceLattice.from_order(read_pieces(pieces_file))
-    lattice = _fit_pieces(vocabulary, lattice, scratch, fit_sample, fit_rounds)
+    lattice = _fit_pieces(vocabulary, lattice, fit_rounds)
     scored = scratch.save("scored", _score_words(vocabulary, lattice, totals))
     top = vocabulary.orderBy(F.desc("seen"), "word").limit(frequent_words).select("word")
     head = {w.encode(): (int(k), b, s) for w, k, b, s in scored.join(top, "word", "left_semi").collect()}

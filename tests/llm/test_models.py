@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from headway.llm import toxicity
 from headway.llm.language_id import identify_languages
-from headway.llm.subword_lm import PieceLattice, hashed_fold, score_texts
+from headway.llm.subword_lm import PieceLattice, hashed_fold, read_pieces, score_texts
 from headway.llm.toxicity import score_toxicity, train_chain
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -57,6 +57,27 @@ def test_text_scores_follow_their_definition(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_piece_weights_are_fitted_to_every_training_word(spark):
+    """Forty thousand made-up words; the last text is held out."""
+    random.seed(5)
+    letters = "abcdefgh"
+    known = sorted({"".join(random.choices(letters, k=random.randint(5, 9))) for _ in range(40_000)})
+    unseen = ["".join(random.choices(letters, k=10)) for _ in range(20)]
+    texts = [" ".join(known[k::50]) for k in range(50)] + [" ".join(unseen)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = score_texts(docs, PIECES, F.col("doc_id") == 50, fit_rounds=2).where("held_out").first()
+
+    lattice = PieceLattice.from_order(read_pieces(PIECES))
+    for _ in range(2):
+        times = dict(zip(lattice.pieces, lattice.expected_uses([w.encode() for w in known])))
+        times[b"\n"] += len(known)
+        lattice = PieceLattice({p: n + 0.01 for p, n in times.items()})
+    # Every known word occurs once, so the discount is 1 and all its weight goes to spellings.
+    tokens, kinds = len(known) + 50, len(known) + 1
+    spelled = sum(lattice.log_probability(w.encode()) / math.log(10) + math.log10(kinds / tokens) for w in unseen)
+    assert scored.score == pytest.approx(spelled + math.log10((50 - 1) / tokens), abs=1e-6)
+
+
 def test_languages_of_held_out_texts(spark):
     random.seed(2)
     parts = {"aa": ["the", "ing", "wh"], "bb": ["sch", "ung", "ä"], "cc": ["ción", "ll", "ue"]}
