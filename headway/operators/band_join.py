@@ -19,6 +19,19 @@ from pyspark.sql import functions as F
 _BUCKET = "_band_bucket"
 
 
+def band_buckets(left_micros: Column, right_micros: Column, gap_micros: int) -> tuple[Column, Column]:
+    """The buckets of a left and of a right instant, as arrays.
+
+    Two instants less than the gap apart have exactly one bucket in common.
+    """
+    width = 2 * gap_micros
+    own = F.floor(left_micros / width)
+    # The band (t - gap, t + gap) spans one bucket width, so it reaches exactly one
+    # neighbour: the previous bucket in the bucket's first half, else the next.
+    neighbour = F.when(left_micros - own * width < gap_micros, own - 1).otherwise(own + 1)
+    return F.array(own, neighbour), F.array(F.floor(right_micros / width))
+
+
 def band_join(
     left: DataFrame,
     right: DataFrame,
@@ -42,22 +55,15 @@ def band_join(
     """
     if gap_micros <= 0:
         raise ValueError("gap_micros must be positive")
-    width = 2 * gap_micros
     lt = F.col(left_micros)
     rt = F.col(right_micros)
-
-    own = F.floor(lt / width)
-    # The band (t - gap, t + gap) spans one bucket width, so it reaches exactly one
-    # neighbour: the previous bucket in the bucket's first half, else the next.
-    neighbour = F.when(lt - own * width < gap_micros, own - 1).otherwise(own + 1)
-    left_buckets = F.array(own, neighbour)
+    left_buckets, right_buckets = band_buckets(lt, rt, gap_micros)
     if left_when is not None:
         left_buckets = F.when(left_when, left_buckets).otherwise(F.array().cast("array<bigint>"))
     left_keyed = left.where(lt.isNotNull()).withColumn(_BUCKET, F.explode(left_buckets))
     # Generated like the left bucket, so the filters Spark infers from the join key
     # stay above the generator on both sides; two sides read from one shared input
     # then keep identical plans below it and Spark computes that input once.
-    right_buckets = F.array(F.floor(rt / width))
     if right_when is not None:
         right_buckets = F.when(right_when, right_buckets).otherwise(F.array().cast("array<bigint>"))
     right_keyed = right.where(rt.isNotNull()).withColumn(_BUCKET, F.explode(right_buckets))

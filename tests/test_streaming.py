@@ -167,6 +167,20 @@ def test_live_pairs_decode_each_batch_once(spark, sf001):
     assert "ReusedExchange" in plan and plan.count("from_json(") == 1
 
 
+def test_live_pairs_meet_only_rows_near_their_instant(spark, sf0001):
+    import contextlib
+    import io
+
+    run = StreamRun(tempfile.mkdtemp(prefix="live-keys-"))
+    query = start_append(live.live_pairs(read_feed_stream(spark, os.path.join(sf0001, "city_feed.parquet"))), run)
+    run_to_end(query)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        query.explain()
+    joined = [line for line in out.getvalue().splitlines() if "StreamingSymmetricHashJoin" in line]
+    assert joined and all("_bucket1" in line.split("]")[0] for line in joined)
+
+
 def test_one_fast_vehicle_clock_loses_no_pairs(spark):
     """Made-up pings: each file holds a pair, and the first also a clock four hours fast."""
     folder = tempfile.mkdtemp(prefix="feed-fast-clock-")
