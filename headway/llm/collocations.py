@@ -32,6 +32,8 @@ _U = np.uint64
 _BIT = np.array([128, 64, 32, 16, 8, 4, 2, 1], dtype=np.uint8)
 #: Counters of a summary, as a multiple of those that keep every frequent phrase. More of them let fewer rare ones pass.
 _ROOM = 4
+#: Phrase hashes that a task gathers before it counts them.
+_BLOCK = 6_000_000
 
 
 def _marked(text: str) -> str:
@@ -85,6 +87,22 @@ def _texts_by_lang(batches, size: int) -> Iterator[tuple[str, str]]:
                 yield lang, stretch
 
 
+def counted_parts(hashes: np.ndarray, part_bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each part's distinct keys in order and their counts; sorts ``hashes`` in place.
+
+    The highest ``part_bits`` bits of a hash name its part, the next 32 the key in it. Only one
+    part's keys are held beside the hashes.
+    """
+    hashes.sort()
+    starts = np.array([part << (64 - part_bits) for part in range(1 << part_bits)], dtype=np.uint64)
+    cuts = [*np.searchsorted(hashes, starts).tolist(), len(hashes)]
+    for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if a < b:
+            keys = (hashes[a:b] >> _U(32 - part_bits)).astype("<u4")
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            yield part, keys[first], np.diff(first, append=b - a).astype("<u4")
+
+
 class Summary:
     """A mergeable Misra-Gries summary of counted keys.
 
@@ -137,31 +155,30 @@ def _frequent_slots(texts: DataFrame, least: int, slot_bits: int, part_mass: int
     part_bits = min(slot_bits - 3, max(0, (mass // part_mass).bit_length()))
 
     def count(batches):
-        held, waiting = [], 0
+        held, used = np.empty(_BLOCK, dtype=np.uint64), 0
         for lang, text in _texts_by_lang(batches, stretch):
-            held += [hashes for _, hashes in _phrases(text, lang)]
-            waiting += sum(map(len, held[-MAX_WORDS:]))
-            if waiting > 6_000_000:
-                yield from summaries(np.concatenate(held))
-                held, waiting = [], 0
-        if waiting:
-            yield from summaries(np.concatenate(held))
-
-    def summaries(hashes: np.ndarray):
-        # The highest bits name the part, the next 32 the key in it.
-        found, counts = np.unique(hashes >> _U(32 - part_bits), return_counts=True)
-        keys = (found & _U(0xFFFFFFFF)).astype("<u4")
-        cuts = np.searchsorted(found >> _U(32), np.arange((1 << part_bits) + 1, dtype=np.uint64)).tolist()
+            for _, hashes in _phrases(text, lang):
+                while len(hashes):
+                    taken = hashes[: _BLOCK - used]
+                    held[used : used + len(taken)] = taken
+                    used, hashes = used + len(taken), hashes[len(taken) :]
+                    if used == _BLOCK:
+                        yield summaries(held)
+                        used = 0
+        if used:
+            yield summaries(held[:used])
+
+    def summaries(hashes: np.ndarray) -> pa.RecordBatch:
         rows = {"part": [], "body": [], "mass": [], "size": [], "data": []}
-        for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            steps = np.diff(keys[a:b], prepend=np.uint32(0))
-            planes = np.column_stack([steps, counts[a:b].astype("<u4")]).view(np.uint8).reshape(-1, 8).T
+        for part, keys, counts in counted_parts(hashes, part_bits):
+            steps = np.diff(keys, prepend=np.uint32(0))
+            planes = np.column_stack([steps, counts]).view(np.uint8).reshape(-1, 8).T
             data = pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
             # A part's masses come before its counts, which need them.
             for body, value in ((False, None), (True, data)):
-                for name, v in zip(rows, (part, body, int(counts[a:b].sum()), b - a, value)):
+                for name, v in zip(rows, (part, body, int(counts.sum()), len(keys), value)):
                     rows[name].append(v)
-        yield pa.RecordBatch.from_pydict(rows, schema=schema)
+        return pa.RecordBatch.from_pydict(rows, schema=schema)
 
     schema = pa.schema([("part", pa.int32()), ("body", pa.bool_()), ("mass", pa.int64()), ("size", pa.int64()), ("data", pa.binary())])
     slots_per_part = 1 << (slot_bits - part_bits)
@@ -176,7 +193,8 @@ def _frequent_slots(texts: DataFrame, least: int, slot_bits: int, part_mass: int
             return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([marks.tobytes()])], names=["part", "bits"])
 
         for batch in batches:
-            for row in batch.to_pylist():
+            data = batch.column("data")
+            for at, row in enumerate(batch.drop_columns("data").to_pylist()):
                 if row["part"] != part:
                     if summary:
                         yield bits()
@@ -186,7 +204,7 @@ def _frequent_slots(texts: DataFrame, least: int, slot_bits: int, part_mass: int
                     continue
                 summary = summary or Summary(_ROOM * mass // least + 1)
                 n = row["size"]
-                raw = pa.decompress(row["data"], decompressed_size=8 * n, codec="zstd", asbytes=True)
+                raw = pa.decompress(data[at].as_buffer(), decompressed_size=8 * n, codec="zstd", asbytes=True)
                 columns = np.frombuffer(raw, dtype=np.uint8).reshape(8, n).T.copy().view("<u4")
                 summary.add(np.cumsum(columns[:, 0], dtype=np.uint32), columns[:, 1].astype(np.int64))
         if summary:

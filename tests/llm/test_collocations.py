@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from headway.llm.collocations import Summary, collocations, document_collocations, frequent_phrases
+from headway.llm.collocations import Summary, collocations, counted_parts, document_collocations, frequent_phrases
 
 
 def count_plainly(rows) -> tuple[dict, Counter]:
@@ -91,3 +92,18 @@ def test_an_empty_table_has_no_phrases(spark):
 def test_documents_table(spark, odd):
     rows = spark.read.parquet(f"{odd}/documents.parquet").select("lang", "text").collect()
     assert set(map(tuple, document_collocations(spark, odd).collect())) == rank_plainly(rows, 10, 2000)
+
+
+def test_counting_a_block_of_hashes_takes_less_memory_than_the_block():
+    hashes = np.random.default_rng(2).integers(0, 1 << 64, 1 << 20, dtype=np.uint64)
+    hashes[::3] = hashes[0]
+    keys, times = np.unique(hashes >> np.uint64(28), return_counts=True)
+    tracemalloc.start()
+    try:
+        found = [(part, len(keys), int(counts.max())) for part, keys, counts in counted_parts(hashes, 4)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < hashes.nbytes
+    assert sum(size for _, size, _ in found) == len(keys)
+    assert max(most for *_, most in found) == times.max()
