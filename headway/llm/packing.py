@@ -9,6 +9,7 @@ is reached, the fullest one closes.
 from __future__ import annotations
 
 import os
+import re
 import string
 import struct
 from collections.abc import Iterator
@@ -25,8 +26,14 @@ from headway.llm.scratch import Scratch
 from headway.llm.text import slices
 
 #: Words whose ids a worker remembers, half of them since their last use.
-_REMEMBERED_WORDS = 200_000
+_REMEMBERED_WORDS = 300_000
 _MARKS = string.punctuation.encode()
+#: First byte of the combining marks that join with ASCII letters.
+_COMBINING = b"\xcc"
+#: Latin letters up to U+024F in UTF-8, but for the dotted capital I, whose dot comes off in lower case.
+_LATIN = re.compile(
+    rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|\xc4[\x80-\xaf\xb1-\xbf]|[\xc5-\xc8][\x80-\xbf]|\xc9[\x80-\x8f])+"
+)
 
 
 class WordTokenizer:
@@ -34,8 +41,8 @@ class WordTokenizer:
 
     Such a tokenizer never joins text across white space, so the ids of a text are
     those of its words in a row, and each distinct word is encoded once. It must not join
-    ASCII letters with the marks after them either: a plain word is encoded once for all
-    its spellings with capitals and closing marks.
+    Latin letters with the ASCII marks after them either: a word of letters is encoded once,
+    whatever marks close it.
     """
 
     def __init__(self, definition: str):
@@ -43,12 +50,15 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        # How the merges spell each letter beyond ASCII; some tokenizers write its bytes as letters.
+        spell = getattr(self._tokenizer.pre_tokenizer, "pre_tokenize_str", lambda letter: [(letter, None)])
+        self._letters = {k: "".join(part for part, _ in spell(chr(k))) for k in range(0xC0, 0x2C80) if chr(k).isalpha()}
         self._known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [(text or "").encode().split() for text in texts]
+        split = [_small(text or "").split() for text in texts]
         self._learn(set().union(*split))
         known = self._known
         for words in split:
@@ -62,21 +72,24 @@ class WordTokenizer:
         known, older = self._known, self._older
         known.update((w, older[w]) for w in missing & older.keys())
 
-        stems = {w: w.rstrip(_MARKS) for w in missing - older.keys()}
-        other = {w for w, stem in stems.items() if not stem.isalpha()}
-        other |= {w[len(stem) :] for w, stem in stems.items() if stem.isalpha() and stem != w} - known.keys()
+        other, closed, merge = set(), [], self._tokenizer.model.tokenize
+        for w in missing - older.keys():
+            stem = w.rstrip(_MARKS)
+            if not stem.isalpha() and not _LATIN.fullmatch(stem):
+                other.add(w)
+                continue
+            ids = known.get(stem) or older.get(stem)
+            if not ids:
+                # Latin words need neither normalising nor splitting, only the merges.
+                plain = stem.decode().lower().translate(self._letters)
+                known[stem] = ids = _packed([token.id for token in merge(plain)])
+            if len(stem) < len(w):
+                closed.append((w, ids, w[len(stem) :]))
+        other.update({marks for _, _, marks in closed} - known.keys())
         batch = list(other)
         encoded = self._tokenizer.encode_batch_fast([w.decode() for w in batch], add_special_tokens=False)
         known.update((w, _packed(e.ids)) for w, e in zip(batch, encoded))
-        # Plain ASCII words need neither normalising nor splitting, only the merges.
-        merge = self._tokenizer.model.tokenize
-        for w, stem in stems.items():
-            if w in other:
-                continue
-            plain = stem.lower()
-            ids = known.get(plain) or older.get(plain) or _packed([token.id for token in merge(plain.decode())])
-            known[plain] = ids
-            known[w] = ids + known[w[len(stem) :]] if stem != w else ids
+        known.update((w, ids + known[marks]) for w, ids, marks in closed)
 
 
 @lru_cache(maxsize=1)
@@ -89,6 +102,15 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _small(text: str) -> bytes:
+    """The text in UTF-8 with A-Z in lower case, unless that could change its ids.
+
+    Some letters join with a combining mark only in lower case, such as j with a caron.
+    """
+    data = text.encode()
+    return data if _COMBINING in data else data.lower()
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,

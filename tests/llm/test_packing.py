@@ -29,6 +29,28 @@ def test_word_by_word_ids_are_those_of_the_whole_text(text):
     assert np.frombuffer(ids, "<u4").tolist() == direct(text)
 
 
+def test_each_letter_and_mark_keeps_its_ids_in_any_company():
+    letters = [chr(k) for k in [*range(33, 0x370), *range(0x1E00, 0x1F00)]]
+    texts = [f"{c} {c}. a{c} A{c}.. {c}{c}! {c}a, a{c}'s {c}' J{c}" for c in letters] + ["J\u030c \u0130. X\u0130... \xac \xac'"]
+    found = WordTokenizer(DEFINITION).encode(texts)
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == [direct(text) for text in texts]
+
+
+def test_a_word_of_letters_is_encoded_once_for_all_closing_marks(monkeypatch):
+    tokenizer, seen = WordTokenizer(DEFINITION), []
+
+    class Spy:
+        model = tokenizer._tokenizer.model
+
+        def encode_batch_fast(self, words, **options):
+            seen.extend(words)
+            return Tokenizer.from_str(DEFINITION).encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(tokenizer, "_tokenizer", Spy())
+    list(tokenizer.encode(["élan élan. élan, Élan! élan..."]))
+    assert sorted(seen) == ["!", ",", ".", "..."]
+
+
 def test_ids_stay_right_when_the_memory_is_full(monkeypatch):
     monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 12)
     tokenizer = WordTokenizer(DEFINITION)
