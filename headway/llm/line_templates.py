@@ -107,7 +107,7 @@ def drop_recurring_lines(
     placed = scratch.save("placed", placed.join(shared.drop("enough"), "leaf"))
     # Text is shuffled here once, and then only that of lines whose leaf may hold a recurring template.
     leaves = placed.groupBy("wording").agg(F.collect_list(F.struct("leaf", "wordings")).alias("in_leaves"))
-    wanted = lines.select("wording", "pattern").join(leaves, "wording")
+    wanted = likely_members(lines.select("wording", "pattern"), leaves, "wording").join(leaves, "wording")
     patterns = wanted.groupBy("wording").agg(F.first("pattern").alias("pattern"), F.first("in_leaves").alias("in_leaves"))
     patterns = scratch.save("patterns", patterns).select("wording", "pattern", F.inline("in_leaves"))
     follows = _followers(patterns, likeness, min_fixed)
@@ -136,6 +136,20 @@ def drop_recurring_lines(
     )
 
 
+def likely_members(rows: DataFrame, wanted: DataFrame, col: str, slots: int = 1 << 19) -> DataFrame:
+    """The rows whose hash ``col`` is in ``wanted``, and a few whose hash is not.
+
+    Made for use before a join on ``col``, so that only few rows without a match are shuffled.
+    Every task gets a set of 64 bits in each of ``slots`` slots. That size is fixed; with more
+    hashes than bits, more rows without a match stay.
+    """
+    slot, bit = F.pmod(F.col(col), F.lit(slots)), F.pmod(F.shiftright(col, 32), F.lit(64)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marked = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(mark).alias("_bits"))
+    found = rows.join(F.broadcast(marked), slot == F.col("_slot")).where(F.getbit("_bits", bit) == 1)
+    return found.select(*rows.columns)
+
+
 def _followers(lines: DataFrame, likeness: float, min_fixed: float) -> DataFrame:
     """``(leaf, wording)`` of the distinct lines that follow the template of their leaf.
 

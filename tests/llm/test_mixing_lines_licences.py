@@ -7,9 +7,10 @@ import textwrap
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from headway.llm.licenses import scan_licences
-from headway.llm.line_templates import drop_recurring_lines
+from headway.llm.line_templates import drop_recurring_lines, likely_members
 from headway.llm.mixing import mix_sources, poisson_steps
 
 
@@ -103,6 +104,15 @@ def test_short_lines_recur_word_for_word(spark):
     assert found == {1: lines[1], 2: "Page 2\n", 3: "Home page"}
 
 
+def test_few_lines_without_a_template_are_left_for_the_join(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("wording"))
+    wanted = rows.where("id % 100 = 0").select("wording")
+    found = {r.id for r in likely_members(rows, wanted, "wording").collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 220
+    crowded = likely_members(rows, wanted, "wording", slots=2).select("id").collect()
+    assert {r.id for r in crowded} >= set(range(0, 20_000, 100))
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = {
         "LICENSE": "Released under the MIT License.",
