@@ -51,15 +51,54 @@ class Link:
     bias: float
 
 
-def fit_logistic(rows, columns, values, target, width: int, penalty: float = 2.0, steps: int = 300):
-    """Weights and bias of a ridge logistic regression on sparse counts, by Adam."""
-    weights, bias = np.zeros(width), 0.0
-    mean, square = np.zeros(width + 1), np.zeros(width + 1)
+@dataclass
+class MarkTable:
+    """The marks of many texts, text after text, in blocks small enough for a processor's cache.
+
+    Text ``k`` has ``sizes[k]`` marks. Passes over the table need memory for one block only.
+    """
+
+    sizes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def blocks(self, first: int, last: int, texts: int = 256) -> list[tuple[slice, slice]]:
+        """The texts from ``first`` to before ``last`` and where their marks are, by block."""
+        ends = np.append(0, np.cumsum(self.sizes))
+        cuts = [*range(first, last, texts), last]
+        return [(slice(a, b), slice(ends[a], ends[b])) for a, b in zip(cuts, cuts[1:])]
+
+    def sums(self, texts: slice, marks: slice, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each text's values."""
+        sizes = self.sizes[texts]
+        filled = sizes > 0
+        found = np.zeros(len(sizes))
+        if filled.any():
+            starts = (np.cumsum(sizes) - sizes)[filled]
+            found[filled] = np.add.reduceat(self.values[marks] * weights[self.columns[marks]], starts)
+        return found
+
+
+def _probability(raw):
+    return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
+
+
+def fit_logistic(table: MarkTable, earlier, target, blocks, width: int, penalty: float = 2.0, steps: int = 300):
+    """Weights and bias of a ridge logistic regression on the texts of ``blocks``, by Adam.
+
+    The first ``width`` weights are those of marks, the others those of ``earlier``.
+    """
+    weights, bias = np.zeros(width + earlier.shape[1]), 0.0
+    mean, square = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
-        raw = np.bincount(rows, weights=values * weights[columns], minlength=len(target)) + bias
-        error = 1 / (1 + np.exp(-np.clip(raw, -30, 30))) - target
-        slope = np.bincount(columns, weights=values * error[rows], minlength=width) + penalty * weights
-        slope = np.append(slope, error.sum())
+        slope = np.append(penalty * weights, 0.0)
+        for texts, marks in blocks:
+            raw = table.sums(texts, marks, weights) + earlier[texts] @ weights[width:] + bias
+            error = _probability(raw) - target[texts]
+            pull = table.values[marks] * np.repeat(error, table.sizes[texts])
+            slope[:width] += np.bincount(table.columns[marks], weights=pull, minlength=width)
+            slope[width:-1] += error @ earlier[texts]
+            slope[-1] += error.sum()
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
         move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -67,35 +106,28 @@ def fit_logistic(rows, columns, values, target, width: int, penalty: float = 2.0
     return weights, bias
 
 
-def fit_chain(rows, columns, counts, targets: np.ndarray, telling: list[bytes], folds: int = 3) -> list[Link]:
+def fit_chain(sizes, columns, counts, targets: np.ndarray, telling: list[bytes], folds: int = 3) -> list[Link]:
     """Fit a model per column of ``targets``, feeding each the earlier categories.
 
-    Text ``rows[i]`` has the mark ``telling[columns[i]]`` in ``counts[i]`` words.
+    The marks of all texts follow one another, ``sizes`` of them for each text: the mark
+    ``telling[columns[i]]`` is in ``counts[i]`` words. A fold is a run of texts, so they
+    should be in no telling order.
     """
-    texts, values = range(len(targets)), np.log1p(counts)
-    fold = np.arange(len(texts)) % folds
-    earlier = np.zeros((len(texts), 0))
+    table, width = MarkTable(sizes, columns.astype(np.intp), np.log1p(counts)), len(telling)
+    earlier = np.zeros((len(targets), 0))
+    cuts = [-(-len(targets) * k // folds) for k in range(folds + 1)]
     chain = []
     for target in targets.T.astype(float):
-        width = len(telling) + earlier.shape[1]
-        every = np.arange(len(texts))
-        all_rows = np.concatenate([rows, np.repeat(every, earlier.shape[1])])
-        all_columns = np.concatenate([columns, np.tile(np.arange(len(telling), width), len(texts))])
-        all_values = np.concatenate([values, earlier.ravel()])
-
-        def fit(used):
-            known = used[all_rows]
-            numbers = np.cumsum(used) - 1
-            return fit_logistic(numbers[all_rows[known]], all_columns[known], all_values[known], target[used], width)
-
-        unseen = np.zeros(len(texts))
-        for k in range(folds):
-            weights, bias = fit(fold != k)
-            raw = np.bincount(all_rows, weights=all_values * weights[all_columns], minlength=len(texts)) + bias
-            unseen[fold == k] = (1 / (1 + np.exp(-np.clip(raw, -30, 30))))[fold == k]
-        weights, bias = fit(np.ones(len(texts), dtype=bool))
+        unseen = np.zeros(len(targets))
+        for first, last in zip(cuts, cuts[1:]):
+            others = table.blocks(0, first) + table.blocks(last, len(targets))
+            weights, bias = fit_logistic(table, earlier, target, others, width)
+            for texts, marks in table.blocks(first, last):
+                raw = table.sums(texts, marks, weights) + earlier[texts] @ weights[width:] + bias
+                unseen[texts] = _probability(raw)
+        weights, bias = fit_logistic(table, earlier, target, table.blocks(0, len(targets)), width)
         marks = {m: w for m, w in zip(telling, weights) if abs(w) > 1e-3}
-        chain.append(Link(marks, weights[len(telling) :], bias))
+        chain.append(Link(marks, weights[width:], bias))
         earlier = np.column_stack([earlier, unseen])
     return chain
 
@@ -175,9 +207,11 @@ def train_chain(
             yield pa.RecordBatch.from_arrays([pa.array(columns), pa.array(counts), flags], names=["columns", "counts", "flags"])
 
     used = texts.mapInArrow(found, "columns binary, counts binary, flags array<long>").collect()  # at most the sample
+    used = [row for fold in range(3) for row in used[fold::3]]
     columns, counts = (np.frombuffer(b"".join([row[k] for row in used]), dtype=np.int32) for k in (0, 1))
-    rows = np.repeat(np.arange(len(used)), [len(row["columns"]) // 4 for row in used])
-    return fit_chain(rows, columns, counts, np.array([row["flags"] for row in used]), list(chosen_marks))
+    sizes, flags = np.array([len(row["columns"]) // 4 for row in used]), np.array([row["flags"] for row in used])
+    del used  # as large as the arrays made from it
+    return fit_chain(sizes, columns, counts, flags, list(chosen_marks))
 
 
 def score_toxicity(

@@ -6,9 +6,11 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,18 @@ def test_toxicity_trains_on_all_of_fifteen_thousand_labels(spark, monkeypatch):
     docs = spark.range(15_000).selectExpr("id as doc_id", "concat('text ', id) as text", "int(id % 5 = 0) as toxic")
     train_chain(docs, docs.select("doc_id", "toxic"), {"toxic": "toxic = 1"})
     assert used == [15_000]
+
+
+def test_fitting_the_toxicity_chain_takes_little_more_memory_than_its_marks(monkeypatch):
+    """A mark takes 8 bytes for its column and 8 for its value; the rest is for one block."""
+    texts, each = 8_000, 100
+    rng = np.random.default_rng(5)
+    columns = rng.integers(0, 500, texts * each, dtype=np.int32)
+    counts = np.ones(texts * each, dtype=np.int32)
+    targets = rng.integers(0, 2, (texts, 2))
+    monkeypatch.setattr(toxicity.fit_logistic, "__defaults__", (2.0, 2))  # two steps
+    tracemalloc.start()
+    chain = toxicity.fit_chain(np.full(texts, each), columns, counts, targets, [b"%d" % k for k in range(500)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(chain) == 2 and peak < 24 * len(columns)
