@@ -104,7 +104,8 @@ def drop_recurring_lines(
     enough = F.count_distinct("first_doc") >= F.when(F.max("tokens") >= long_line, 2).otherwise(min_template_docs)
     placed = wordings.select("wording", "first_doc", "tokens", F.explode("leaves").alias("leaf"))
     shared = placed.groupBy("leaf").agg(enough.alias("enough"), F.count(F.lit(1)).alias("wordings")).where("enough")
-    placed = scratch.save("placed", placed.join(shared.drop("enough"), "leaf"))
+    shared = scratch.save("shared", shared.drop("enough"))
+    placed = scratch.save("placed", likely_members(placed, shared, "leaf").join(shared, "leaf"))
     # Text is shuffled here once, and then only that of lines whose leaf may hold a recurring template.
     leaves = placed.groupBy("wording").agg(F.collect_list(F.struct("leaf", "wordings")).alias("in_leaves"))
     wanted = likely_members(lines.select("wording", "pattern"), leaves, "wording").join(leaves, "wording")
@@ -117,18 +118,26 @@ def drop_recurring_lines(
     by_wording = wordings.where("first_doc < last_doc").select("wording", F.col("first_doc").alias("kept_in"))
     recurring = by_template.unionByName(by_wording).groupBy("wording").agg(F.min("kept_in").alias("kept_in"))
     recurring = scratch.save("recurring", recurring)
+    for done in ("wordings", "shared", "placed", "patterns", "following"):
+        scratch.drop(done)
 
     dropped = (
-        keyed.select("doc_id", "line", "wording").join(recurring, "wording").where("doc_id != kept_in")
+        likely_members(keyed.select("doc_id", "line", "wording"), recurring, "wording")
+        .join(recurring, "wording").where("doc_id != kept_in")
         .groupBy("doc_id").agg(F.collect_set("line").alias("_drop"))
         .withColumnRenamed("doc_id", "_id")
     )
     dropped = scratch.save("dropped", dropped)
-    parts = F.split(text_col, "\n")
+    for done in ("lines", "recurring"):
+        scratch.drop(done)
+    # Only documents that lose a line meet the list of lines; the text of all others stays where it is read.
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("_hash"))
+    changed, same = split_by_members(texts, dropped.select(F.xxhash64("_id").alias("_hash")), "_hash")
+    changed = changed.join(dropped, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "_drop")
+    same = same.select("doc_id", "text", F.lit(None).cast(dropped.schema["_drop"].dataType).alias("_drop"))
+    parts = F.split("text", "\n")
     left = F.filter(parts, lambda _, k: ~F.array_contains("_drop", k))
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
-        dropped, F.col("doc_id") == F.col("_id"), "left"
-    ).select(
+    return changed.unionByName(same).select(
         "doc_id",
         F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
@@ -143,11 +152,19 @@ def likely_members(rows: DataFrame, wanted: DataFrame, col: str, slots: int = 1
     Every task gets a set of 64 bits in each of ``slots`` slots. That size is fixed; with more
     hashes than bits, more rows without a match stay.
     """
+    return split_by_members(rows, wanted, col, slots)[0]
+
+
+def split_by_members(
+    rows: DataFrame, wanted: DataFrame, col: str, slots: int = 1 << 19
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``likely_members`` returns, and all others."""
     slot, bit = F.pmod(F.col(col), F.lit(slots)), F.pmod(F.shiftright(col, 32), F.lit(64)).cast("int")
     mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     marked = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(mark).alias("_bits"))
-    found = rows.join(F.broadcast(marked), slot == F.col("_slot")).where(F.getbit("_bits", bit) == 1)
-    return found.select(*rows.columns)
+    marked = rows.join(F.broadcast(marked), slot == F.col("_slot"), "left")
+    likely = F.getbit("_bits", bit) == 1
+    return tuple(marked.where(part).select(*rows.columns) for part in (likely, ~F.coalesce(likely, F.lit(False))))
 
 
 def _followers(lines: DataFrame, likeness: float, min_fixed: float) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from headway.llm.licenses import scan_licences
-from headway.llm.line_templates import drop_recurring_lines, likely_members
+from headway.llm.line_templates import drop_recurring_lines, likely_members, split_by_members
 from headway.llm.mixing import mix_sources, poisson_steps
 
 
@@ -113,6 +113,14 @@ def test_few_lines_without_a_template_are_left_for_the_join(spark):
     assert {r.id for r in crowded} >= set(range(0, 20_000, 100))
 
 
+def test_rows_beside_the_join_are_exactly_the_others(spark):
+    rows = spark.range(2_000).select("id", F.when(F.col("id") > 4, F.xxhash64("id")).alias("hash"))
+    wanted = rows.where("id % 100 = 7").select("hash")
+    likely, others = (sorted(r.id for r in part.collect()) for part in split_by_members(rows, wanted, "hash"))
+    assert set(likely) >= set(range(7, 2_000, 100)) and len(likely) < 40
+    assert sorted(likely + others) == list(range(2_000))
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     files = {
         "LICENSE": "Released under the MIT License.",
