@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 import statistics
 
+from pyspark.sql import functions as F
+
 from headway.operators import hotspots as H
 from headway.operators import stops as S
+from headway.operators.positions import regional_positions, shared_stops
 from headway.operators.quantiles import group_medians
-from tests.builders import catalog
+from headway.sources.feeds import decode_pings
+from tests.builders import catalog, city_rows, ping, records
 
 
 def _nulls_first(row):
@@ -109,3 +113,19 @@ def test_pairs_at_keeps_rows_of_ranked_stops(spark):
     pairs = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3), (None, 4)], "stop_id string, n int")
     top = spark.createDataFrame([("a", 9)], "stop_id string, collision_count long")
     assert sorted(r.n for r in H.pairs_at(pairs, top).collect()) == [1, 3]
+
+
+def test_pairs_of_a_busy_shared_stop_are_spread(spark):
+    pings = [{"last_stop_id": "A", "bus_registr_num": k // 2} for k in range(200)]
+    city = city_rows(spark, [*pings, {"last_stop_id": None}, {"last_stop_id": "B"}])
+    stops = ["A", "A", "A", None, "C"]
+    regional = regional_positions(decode_pings(records(spark, [ping(last_stop=stop) for stop in stops])))
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        rows = shared_stops(city, regional).select("bus_registr_num", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(r.bus_registr_num for r in rows) == sorted(k // 2 for k in range(200) for _ in range(3))
+    assert max(sum(r.task == task for r in rows) for task in range(8)) < 450
